@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txnvault.operators.dedup import changed, keep_one, latest, with_previous
 from txnvault.operators.ingest import _parse, valid_event
 from txnvault.operators.vault import customer_hashdiff
-from txnvault.schemas import CUSTOMER_ATTRIBUTES, EVENT_COLUMNS, LANDING_ORDER
+from txnvault.schemas import CUSTOMER_ATTRIBUTES, EVENT_COLUMNS, LANDING_SORT_KEY
 
 
 def ingest_volume_by_hour(messages: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def hashdiff_collisions(landing: DataFrame) -> DataFrame:
 
 def transaction_current_state(landing: DataFrame) -> DataFrame:
     """Each transaction's values from its last landing row."""
-    return keep_one(landing, ["transaction_hash_key"], LANDING_ORDER, "last").select(
+    return keep_one(landing, ["transaction_hash_key"], LANDING_SORT_KEY, "last").select(
         "transaction_id",
         "transaction_hash_key",
         "amount",

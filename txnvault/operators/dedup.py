@@ -29,8 +29,9 @@ def keep_one(
 ) -> DataFrame:
     """One row per key: the first or last by ``order_by`` ascending with nulls first.
 
-    The remaining columns, in their DataFrame order, break ties, so the
-    surviving row is fully determined even when the sort keys tie.
+    The remaining columns, in their DataFrame order, break any tie left, so
+    the surviving row is fully determined. Pass the complete sort key in
+    ``order_by`` when the column order of ``df`` is not under your control.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")

@@ -21,7 +21,7 @@ from txnvault.schemas import (
     HUB_ACCOUNT_COLUMNS,
     HUB_CUSTOMER_COLUMNS,
     HUB_MERCHANT_COLUMNS,
-    LANDING_ORDER,
+    LANDING_SORT_KEY,
     LINK_COLUMNS,
     SAT_CUSTOMER_COLUMNS,
     SAT_DETAILS_COLUMNS,
@@ -57,7 +57,7 @@ def with_hashdiffs(landing: DataFrame) -> DataFrame:
 def hub(landing: DataFrame, key: str, columns: Sequence[str], keep: str = "last") -> DataFrame:
     """One row per hash key, its columns taken from the key's last (or first)
     landing row in landing order."""
-    return keep_one(landing, [key], LANDING_ORDER, keep).select(*columns)
+    return keep_one(landing, [key], LANDING_SORT_KEY, keep).select(*columns)
 
 
 def hub_customer(landing: DataFrame, keep: str = "last") -> DataFrame:
@@ -79,7 +79,7 @@ def link_transaction(landing: DataFrame) -> DataFrame:
     """One row per transaction tying it to its customer, merchant and account;
     when versions disagree, the last landing row wins."""
     keyed = landing.withColumn("link_hash_key", F.col("transaction_hash_key"))
-    return keep_one(keyed, ["link_hash_key"], LANDING_ORDER, "last").select(*LINK_COLUMNS)
+    return keep_one(keyed, ["link_hash_key"], LANDING_SORT_KEY, "last").select(*LINK_COLUMNS)
 
 
 def satellite_versions(
@@ -97,10 +97,10 @@ def satellite_versions(
     """
     rows = landing.withColumn("hashdiff", digest)
     if changes == "distinct":
-        first_seen = keep_one(rows, [parent_key, "hashdiff"], LANDING_ORDER, "first")
-        return keep_one(first_seen, [parent_key, "load_date"], LANDING_ORDER, "last")
+        first_seen = keep_one(rows, [parent_key, "hashdiff"], LANDING_SORT_KEY, "first")
+        return keep_one(first_seen, [parent_key, "load_date"], LANDING_SORT_KEY, "last")
     if changes == "consecutive":
-        per_load = keep_one(rows, [parent_key, "load_date"], LANDING_ORDER, "last")
+        per_load = keep_one(rows, [parent_key, "load_date"], LANDING_SORT_KEY, "last")
         return consecutive_changes(per_load, parent_key, "load_date", "hashdiff")
     raise ValueError("changes must be 'distinct' or 'consecutive'")
 
@@ -122,6 +122,6 @@ def first_seen_versions(landing: DataFrame) -> DataFrame:
     """First landing row of each (customer, attribute digest): when each
     customer version first appeared."""
     rows = landing.withColumn("hashdiff", customer_hashdiff())
-    return keep_one(rows, ["customer_hash_key", "hashdiff"], LANDING_ORDER, "first").select(
+    return keep_one(rows, ["customer_hash_key", "hashdiff"], LANDING_SORT_KEY, "first").select(
         "customer_hash_key", *CUSTOMER_ATTRIBUTES, "hashdiff", "load_date", "record_source"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txnvault.functions.hashing import null_safe_hash_key
 from txnvault.operators import audit, ingest, marts, vault
 from txnvault.operators.dedup import keep_one
-from txnvault.schemas import CUSTOMER_ATTRIBUTES, HASH_KEYS, LANDING_ORDER
+from txnvault.schemas import CUSTOMER_ATTRIBUTES, HASH_KEYS, LANDING_SORT_KEY
 from txnvault.sources.topic import CATALOG_TABLE, OUTBOX_TABLE, read_messages, table_path, to_messages
 
 
@@ -75,7 +75,7 @@ def stamp_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_first_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest landing row of each transaction, with all landing columns."""
-    return keep_one(landing(spark, data_dir), ["transaction_hash_key"], LANDING_ORDER, "first")
+    return keep_one(landing(spark, data_dir), ["transaction_hash_key"], LANDING_SORT_KEY, "first")
 
 
 # Vault

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from txnvault.operators import marts, vault
 from txnvault.operators.dedup import keep_one
 from txnvault.operators.ingest import load_month
-from txnvault.schemas import LANDING_ORDER, SAT_CUSTOMER_COLUMNS, SAT_DETAILS_COLUMNS
+from txnvault.schemas import LANDING_SORT_KEY, SAT_CUSTOMER_COLUMNS, SAT_DETAILS_COLUMNS
 from txnvault.sources import tables
 
 HUBS = ["hub_customer", "hub_account", "hub_merchant"]
@@ -198,10 +198,12 @@ def satellite_tables(
     """
     parent, _, columns = _SAT_SPECS[name]
     rows = _satellite_rows(landing, name)
-    first = keep_one(rows, [parent, "hashdiff"], LANDING_ORDER, "first")
+    first = keep_one(rows, [parent, "hashdiff"], LANDING_SORT_KEY, "first")
     if old_seen is not None:
-        first = first.join(old_seen.select(parent, "hashdiff"), [parent, "hashdiff"], "left_anti")
-    sat = keep_one(first, [parent, "load_date"], LANDING_ORDER, "last").select(*columns)
+        first = first.join(old_seen.select(parent, "hashdiff"), [parent, "hashdiff"], "left_anti").select(
+            *first.columns
+        )
+    sat = keep_one(first, [parent, "load_date"], LANDING_SORT_KEY, "last").select(*columns)
     seen = first.select(parent, "hashdiff", "load_date")
     if old_seen is not None:
         seen = old_seen.select(parent, "hashdiff", "load_date").unionByName(seen)

@@ -83,6 +83,9 @@ LANDING_SCHEMA = T.StructType(
 # the chosen row is fully determined.
 LANDING_ORDER = ["load_date", "event_timestamp", "transaction_id"]
 LANDING_TIE_BREAK = [c for c in LANDING_COLUMNS if c not in LANDING_ORDER]
+# The full sort key of a landing row. Builders pass it explicitly so the
+# winner never depends on the column order of an intermediate DataFrame.
+LANDING_SORT_KEY = LANDING_ORDER + LANDING_TIE_BREAK
 
 DETAIL_ATTRIBUTES = ["amount", "currency", "status", "category", "is_suspicious"]
 CUSTOMER_ATTRIBUTES = ["customer_name", "customer_email", "customer_country"]
