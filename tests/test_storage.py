@@ -129,3 +129,31 @@ def test_retry_gives_up_after_three(spark):
     with pytest.raises(RuntimeError):
         rf.with_retries(flaky, retries=3, wait_seconds=0)
     assert len(calls) == 4
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "hub_customer",
+        "hub_account",
+        "hub_merchant",
+        "link_transaction",
+        "sat_transaction_details",
+        "sat_customer_info",
+        "spending_by_category",
+        "top_merchants",
+        "anomaly_transactions",
+        "post_load_checks",
+        "rejected_events",
+    ],
+)
+def test_stored_tables_read_back_as_defined(spark, sf001, name):
+    from txnvault.plans import stored_jobs
+
+    stored = getattr(stored_jobs, name)(spark, sf001)
+    defined = getattr(jobs, name)(spark, sf001)
+    assert stored.columns == defined.columns
+    assert Counter(rows_of(stored)) == Counter(rows_of(defined))
+    if name in ("spending_by_category", "top_merchants"):
+        totals = [r.total_amount for r in stored.collect()]
+        assert totals == sorted(totals, reverse=True)

@@ -52,37 +52,39 @@ def latest(df: DataFrame, keys: Sequence[str], order_col: str = "load_date") ->
 
 def with_previous(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order_col: str,
     columns: Sequence[str],
     bucket: str = "day",
     prefix: str = "prev_",
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Add, for each row, the values of ``columns`` and ``order_col`` on the
-    previous row of the same key in ``order_col`` order (null on a key's first row).
-
-    Expects at most one row per (key, order_col). The look-back runs per
-    (key, time bucket); the previous row of a bucket's first row comes from a
-    summary holding the last row of each (key, bucket), whose per-key window
-    spans only the key's active buckets.
+    previous row of the same key in (``order_col``, ``tie_break``) order
+    (null on a key's first row).
+
+    The order must be total within a key: pass ``tie_break`` columns when
+    ``order_col`` can repeat. The look-back runs per (key, time bucket); the
+    previous row of a bucket's first row comes from a summary holding the
+    last row of each (key, bucket), whose per-key window spans only the key's
+    active buckets.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     columns = list(columns)
+    order = [order_col, *[c for c in tie_break if c != order_col]]
     b = "_bucket"
     prev_order = f"{prefix}{order_col}"
+    carried_cols = [*order, *[c for c in columns if c not in order]]
     rows = df.withColumn(b, F.date_trunc(bucket, F.col(order_col)))
 
-    local = Window.partitionBy(key, b).orderBy(order_col)
-    rows = rows.withColumns(
-        {f"{prefix}{c}": F.lag(c).over(local) for c in [order_col, *columns]}
-    )
+    local = Window.partitionBy(*keys, b).orderBy(*order)
+    rows = rows.withColumns({f"{prefix}{c}": F.lag(c).over(local) for c in [order_col, *columns]})
 
-    last_in_bucket = rows.groupBy(key, b).agg(
-        F.max(F.struct(F.col(order_col), *[F.col(c) for c in columns])).alias("_last")
-    )
-    buckets = Window.partitionBy(key).orderBy(b)
-    carried = last_in_bucket.select(key, b, F.lag("_last").over(buckets).alias("_carried"))
+    last_in_bucket = rows.groupBy(*keys, b).agg(F.max(F.struct(*[F.col(c) for c in carried_cols])).alias("_last"))
+    buckets = Window.partitionBy(*keys).orderBy(b)
+    carried = last_in_bucket.select(*keys, b, F.lag("_last").over(buckets).alias("_carried"))
 
-    joined = rows.join(carried, [key, b], "left")
+    joined = rows.join(carried, [*keys, b], "left")
     first_in_bucket = F.col(prev_order).isNull()
     filled = {
         f"{prefix}{c}": F.when(first_in_bucket, F.col("_carried")[c]).otherwise(F.col(f"{prefix}{c}"))

@@ -182,6 +182,11 @@ def with_anomaly_reason(details: DataFrame) -> DataFrame:
     return details.withColumn("anomaly_reason", anomaly_reason())
 
 
+def by_amount_desc(df: DataFrame) -> DataFrame:
+    """Anomaly rows by amount descending, then transaction id and load time."""
+    return df.orderBy(F.col("amount").desc(), F.col("transaction_id").asc_nulls_first(), F.col("load_date").asc())
+
+
 def anomaly_transactions(
     link: DataFrame,
     details: DataFrame,
@@ -208,9 +213,7 @@ def anomaly_transactions(
         "customer_hash_key", "customer_name", "customer_email", "customer_country"
     )
     joined = with_customer.join(info, "customer_hash_key", "inner")
-    return joined.orderBy(
-        F.col("amount").desc(), F.col("transaction_id").asc_nulls_first(), F.col("load_date").asc()
-    ).select(*ANOMALY_COLUMNS)
+    return by_amount_desc(joined).select(*ANOMALY_COLUMNS)
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:

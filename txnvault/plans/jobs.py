@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.functions.hashing import null_safe_hash_key
-from txnvault.operators import audit, ingest, marts, vault
+from txnvault.operators import audit, ingest, marts, monitoring, vault
 from txnvault.operators.dedup import keep_one
 from txnvault.schemas import CUSTOMER_ATTRIBUTES, HASH_KEYS, LANDING_SORT_KEY
 from txnvault.sources.topic import CATALOG_TABLE, OUTBOX_TABLE, read_messages, table_path, to_messages
@@ -273,3 +273,18 @@ def outbox_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbox messages parsed back into events (the publish law's left side)."""
     messages = publish_outbox(spark, data_dir).withColumn("load_date", F.current_timestamp())
     return ingest.parse_events(messages)
+
+
+# Feed health and fraud patterns
+
+
+def burst_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.burst_payments(landing(spark, data_dir))
+
+
+def outbox_reenqueued(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.outbox_reenqueued(spark.read.parquet(table_path(data_dir, OUTBOX_TABLE)))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.late_arrivals(landing(spark, data_dir))

@@ -544,3 +544,47 @@ STREAM_ANOMALY_ALERTS_SQL = _with(
 SELECT transaction_id, customer_id, merchant_id, amount, currency, status, {_REASON} AS anomaly_reason, load_date
 FROM landing WHERE {_ANOMALOUS}""",
 )
+
+_EVENT_TIME = (
+    "try_strptime(replace(regexp_replace(event_timestamp, 'Z$', ''), ' ', 'T'), "
+    "['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S'])"
+)
+BURST_PAYMENTS_SQL = _with(
+    LANDING_CTE
+    + f""",
+first_rows AS ({_pick('landing', 'transaction_hash_key', FIRST_ORDER)}),
+timed AS (
+  SELECT customer_hash_key, merchant_hash_key, customer_id, merchant_id, transaction_id, amount,
+         {_EVENT_TIME} AS event_time
+  FROM first_rows
+),
+paired AS (
+  SELECT *, lag(event_time) OVER w AS prev_time, lag(transaction_id) OVER w AS prev_id
+  FROM timed WHERE event_time IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_hash_key, merchant_hash_key ORDER BY event_time, transaction_id)
+)""",
+    """
+SELECT customer_id, merchant_id, transaction_id, amount, event_time, prev_id AS previous_transaction_id,
+       (epoch_us(event_time) - epoch_us(prev_time)) / 1000000.0 AS seconds_after_previous
+FROM paired
+WHERE prev_time IS NOT NULL AND epoch_us(event_time) - epoch_us(prev_time) <= 10000000""",
+)
+OUTBOX_REENQUEUED_SQL = """
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS entries,
+       timezone('UTC', min(created_at)) AS first_created_at, timezone('UTC', max(created_at)) AS last_created_at,
+       count(DISTINCT to_json(struct_pack(transaction_id, customer_id, account_id, merchant_id, amount, currency,
+             status, merchant_name, category, is_suspicious, customer_name, customer_email, customer_country,
+             event_timestamp, record_source))) = 1 AS identical
+FROM txn_outbox WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id HAVING count(*) > 1
+"""
+LATE_ARRIVALS_SQL = _with(
+    LANDING_CTE,
+    f"""
+SELECT date_trunc('hour', load_date) AS load_hour, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE _delay > 60) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE _delay IS NULL) AS BIGINT) AS unreadable_event_time,
+       max(_delay) AS max_delay_seconds
+FROM (SELECT *, (epoch_us(load_date) - epoch_us({_EVENT_TIME})) / 1000000.0 AS _delay FROM landing)
+GROUP BY 1""",
+)

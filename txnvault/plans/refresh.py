@@ -296,12 +296,12 @@ def refresh(
     return wh.row_counts(written)
 
 
-def publish_marts(wh: Warehouse, retries: int = 3) -> list[str]:
-    """Rebuild the three marts from the stored vault tables, replacing each in full."""
+def publish_marts(wh: Warehouse, retries: int = 3, names: Sequence[str] = MARTS) -> list[str]:
+    """Rebuild marts from the stored vault tables, replacing each in full."""
     built = build_marts(wh.vault())
-    for name in MARTS:
+    for name in names:
         with_retries(lambda n=name: wh.write(n, built[n]), retries)
-    return list(MARTS)
+    return list(names)
 
 
 def refresh_marts(spark: SparkSession, root: str, retries: int = 3) -> DataFrame:

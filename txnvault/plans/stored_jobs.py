@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnvault.operators import audit, ingest, marts
 from txnvault.operators.ingest import landing_rows
 from txnvault.plans import refresh as rf
 from txnvault.session import run_dir
-from txnvault.sources.tables import write_partitioned
+from txnvault.sources.tables import append_batch, read_appended, write_partitioned
 from txnvault.sources.topic import read_messages
 from txnvault.streaming.ingest import backfill
 
@@ -57,3 +58,80 @@ def partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("load_date").alias("first_load_date"),
         F.max("load_date").alias("last_load_date"),
     )
+
+
+def _loaded_warehouse(spark: SparkSession, data_dir: str, name: str, tables_to_load) -> rf.Warehouse:
+    work = run_dir(spark, name)
+    landing = backfill(read_messages(spark, data_dir), f"{work}/landing")
+    return rf.load_vault(spark, landing, f"{work}/warehouse", tables_to_load)
+
+
+def stored_vault_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One vault table loaded into a warehouse by key and read back."""
+    return _loaded_warehouse(spark, data_dir, name, [name]).read(name)
+
+
+def hub_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_vault_table(spark, data_dir, "hub_customer")
+
+
+def hub_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_vault_table(spark, data_dir, "hub_account")
+
+
+def hub_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_vault_table(spark, data_dir, "hub_merchant")
+
+
+def link_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_vault_table(spark, data_dir, "link_transaction")
+
+
+def sat_transaction_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_vault_table(spark, data_dir, "sat_transaction_details")
+
+
+def sat_customer_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_vault_table(spark, data_dir, "sat_customer_info")
+
+
+def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    wh = _loaded_warehouse(spark, data_dir, name, rf.VAULT_TABLES)
+    rf.publish_marts(wh, names=[name])
+    return wh.read(name)
+
+
+def spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spending mart as stored, in total order."""
+    stored = _stored_mart(spark, data_dir, "spending_by_category")
+    return marts.by_total_desc(stored, ["category"])
+
+
+def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant mart as stored, in total order."""
+    stored = _stored_mart(spark, data_dir, "top_merchants")
+    return marts.by_total_desc(stored, ["merchant_id", "merchant_name", "category"])
+
+
+def anomaly_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly mart as stored, by amount descending."""
+    return marts.by_amount_desc(_stored_mart(spark, data_dir, "anomaly_transactions"))
+
+
+def post_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key and parent checks over the vault tables of a completed refresh."""
+    work = run_dir(spark, "checks")
+    landing = backfill(read_messages(spark, data_dir), f"{work}/landing")
+    rf.refresh(spark, landing, f"{work}/warehouse")
+    return audit.post_load_checks(rf.Warehouse(spark, f"{work}/warehouse").vault())
+
+
+def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages written to a quarantine table, read back."""
+    work = run_dir(spark, "quarantine")
+    location = f"{work}/quarantine"
+    rejected = ingest.rejected_events(read_messages(spark, data_dir)).withColumn(
+        "load_month", ingest.load_month("load_date")
+    )
+    append_batch(rejected, location, sort_by=("load_date", "partition", "offset"))
+    return read_appended(spark, location).select("partition", "offset", "load_date", "reason")

@@ -160,9 +160,15 @@ def batch_committed(spark: SparkSession, location: str, name: str) -> bool:
     return exists(spark, f"{location}/{BATCH_COLUMN}={name}/{COMMIT_MARKER}")
 
 
-def append_raw(df: DataFrame, location: str, batch: str | None = None, skip_empty: bool = True) -> bool:
-    """Append landing rows as one batch, partitioned by load month and sorted
-    by load time and transaction hash key.
+def append_batch(
+    df: DataFrame,
+    location: str,
+    batch: str | None = None,
+    partition_by: Sequence[str] = ("load_month",),
+    sort_by: Sequence[str] = LANDING_SORT,
+    skip_empty: bool = True,
+) -> bool:
+    """Append ``df`` to an append-only table as one named batch.
 
     Returns False, writing nothing, when the batch name is already committed
     or the batch is empty. Earlier batches are never touched.
@@ -174,10 +180,22 @@ def append_raw(df: DataFrame, location: str, batch: str | None = None, skip_empt
         return False
     if skip_empty and df.isEmpty():
         return False
-    write_partitioned(df.select(*LANDING_COLUMNS), f"{location}/{BATCH_COLUMN}={name}", mode="append")
+    write_partitioned(df, f"{location}/{BATCH_COLUMN}={name}", partition_by, sort_by, mode="append")
     return True
 
 
+def append_raw(df: DataFrame, location: str, batch: str | None = None, skip_empty: bool = True) -> bool:
+    """Append landing rows as one batch, partitioned by load month and sorted
+    by load time and transaction hash key (see ``append_batch``)."""
+    return append_batch(df.select(*LANDING_COLUMNS), location, batch, skip_empty=skip_empty)
+
+
+def read_appended(spark: SparkSession, location: str) -> DataFrame:
+    """All committed batches of an append-only table, without the batch column."""
+    ensure_landing(spark, location)
+    return spark.read.option("basePath", location).parquet(location).drop(BATCH_COLUMN)
+
+
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
     """All committed landing rows, with the landing columns.
 
