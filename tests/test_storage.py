@@ -157,3 +157,50 @@ def test_stored_tables_read_back_as_defined(spark, sf001, name):
     if name in ("spending_by_category", "top_merchants"):
         totals = [r.total_amount for r in stored.collect()]
         assert totals == sorted(totals, reverse=True)
+
+
+def _three_parts(rows):
+    stamps = sorted({r[0] for r in rows.select("load_date").distinct().collect()})
+    a, b = stamps[len(stamps) // 3], stamps[2 * len(stamps) // 3]
+    d = F.col("load_date")
+    return [rows.filter(d < F.lit(a)), rows.filter((d >= F.lit(a)) & (d < F.lit(b))), rows.filter(d >= F.lit(b))]
+
+
+def test_loads_write_deltas_and_compaction_keeps_content(spark, sf001):
+    rows = jobs.landing(spark, sf001).cache()
+    work = _fresh()
+    location, root = f"{work}/landing", f"{work}/warehouse"
+    for part in _three_parts(rows):
+        tables.append_raw(part, location)
+        rf.load_vault(spark, tables.read_landing(spark, location), root, compact_after=100)
+    wh = rf.Warehouse(spark, root)
+    kinds = [v.kind for v in tables.committed(spark, wh.location("link_transaction"))]
+    assert kinds == ["full", "delta", "delta"]
+    before = _vault_rows(wh.vault())
+    rf.load_vault(spark, tables.read_landing(spark, location), root, compact_after=2)
+    assert tables.committed(spark, wh.location("link_transaction"))[-1].kind == "full"
+    assert _vault_rows(wh.vault()) == before == _vault_rows(rf.build_vault(rows))
+
+
+def test_recovers_when_a_load_stopped_between_satellite_and_seen(spark, sf001):
+    rows = jobs.landing(spark, sf001).cache()
+    first, second, third = _three_parts(rows)
+    work = _fresh()
+    location, root = f"{work}/landing", f"{work}/warehouse"
+    tables.append_raw(first, location)
+    rf.load_vault(spark, tables.read_landing(spark, location), root)
+    tables.append_raw(second, location)
+    rf.load_vault(spark, tables.read_landing(spark, location), root)
+    tables.append_raw(third, location)
+    # A load that wrote the satellite delta and then stopped.
+    wh = rf.Warehouse(spark, root)
+    landing = tables.read_landing(spark, location)
+    name = "sat_transaction_details"
+    mark = wh.mark(name)
+    end = rf.high_water_mark(landing)
+    fresh = rf._first_seen(rf.rows_since(landing, mark), name, wh.read(f"_seen/{name}").filter(
+        F.col("load_date") < rf.mark_timestamp(mark)
+    ))
+    wh.write_delta(name, rf._satellite_from_first(fresh, name), start=mark, end=end)
+    rf.load_vault(spark, landing, root)
+    assert _vault_rows(wh.vault()) == _vault_rows(rf.build_vault(rows))

@@ -12,9 +12,12 @@ fails part way leaves each table at its previous version, and a rerun on
 the same input writes the same content again.
 
 The incremental load reads only landing rows at or after each table's
-high-water mark (its greatest ``load_date``) and merges them by key. Rows at
-the mark itself are read again because two batches can share a load second;
-the merge rules below make the result equal to a full rebuild.
+high-water mark and writes what they change as a delta version: new and
+changed rows of hubs and the link (readers keep each key's newest row), and
+the satellite rows at or after the mark (readers take older versions only
+below it). Rows at the mark itself are read again because two batches can
+share a load second. The write cost follows the increment; every
+``compact_after`` deltas a full version is written so reads stay cheap.
 """
 
 from __future__ import annotations
@@ -61,6 +64,16 @@ _SORT = {
 }
 
 
+KEYED = {
+    "hub_customer": ["customer_hash_key"],
+    "hub_account": ["account_hash_key"],
+    "hub_merchant": ["merchant_hash_key"],
+    "link_transaction": ["link_hash_key"],
+}
+SLICED = SATELLITES + [f"_seen/{n}" for n in SATELLITES]
+COMPACT_AFTER = 48
+
+
 class Warehouse:
     """Table locations under one root folder."""
 
@@ -81,10 +94,32 @@ class Warehouse:
         return tables.has_table(self.spark, self.location(name))
 
     def read(self, name: str) -> DataFrame:
-        return tables.read_current(self.spark, self.location(name))
+        location = self.location(name)
+        if name in KEYED:
+            return tables.read_keyed(self.spark, location, KEYED[name])
+        if name in SLICED:
+            return tables.read_sliced(self.spark, location)
+        return tables.read_current(self.spark, location)
+
+    def write(self, name: str, df: DataFrame, end: int = 0) -> str:
+        """Replace the table with ``df`` (a full version)."""
+        return tables.write_version(df, self.location(name), _SORT.get(name, ()), end=end)
+
+    def write_delta(self, name: str, df: DataFrame, start: int, end: int) -> str:
+        """Add the changes of one load, made from landing rows at or after ``start``."""
+        return tables.write_version(
+            df, self.location(name), _SORT.get(name, ()), kind="delta", start=start, end=end
+        )
+
+    def mark(self, name: str) -> int | None:
+        """Greatest load time the table has seen (None before its first load)."""
+        return tables.high_water(self.spark, self.location(name))
 
-    def write(self, name: str, df: DataFrame) -> str:
-        return tables.write_version(df, self.location(name), _SORT.get(name, ()))
+    def compact(self, name: str, compact_after: int = COMPACT_AFTER) -> None:
+        """Fold deltas into a new full version once there are ``compact_after`` of them."""
+        location = self.location(name)
+        if tables.deltas_since_full(self.spark, location) >= compact_after:
+            self.write(name, self.read(name), end=self.mark(name) or 0)
 
     def vault(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in VAULT_TABLES}
@@ -174,65 +209,68 @@ def _satellite_rows(landing: DataFrame, name: str) -> DataFrame:
     return rows.withColumn("hashdiff", digest())
 
 
-def _load_hub(wh: Warehouse, landing: DataFrame, name: str) -> None:
-    key, build = _HUB_KEYS.get(name, ("link_hash_key", None))
-    builder = build if build is not None else vault.link_transaction
-    if not wh.has(name):
-        wh.write(name, builder(landing))
-        return
-    stored = wh.read(name)
-    increment = rows_since(landing, high_water_mark(stored))
-    wh.write(name, tables.upsert(stored, builder(increment), [key]))
+def _load_keyed(wh: Warehouse, rows: DataFrame, name: str, mark: int | None, end: int) -> None:
+    """Write the hub or link rows of the new landing rows; their key's newest
+    row replaces the stored one when read."""
+    _, build = _HUB_KEYS.get(name, (None, vault.link_transaction))
+    if mark is None:
+        wh.write(name, build(rows), end=end)
+    else:
+        wh.write_delta(name, build(rows), start=mark, end=end)
 
 
-def satellite_tables(
-    landing: DataFrame,
-    name: str,
-    old_seen: DataFrame | None = None,
-    old_sat: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """A distinct-version satellite and its first-seen side table.
-
-    Given the stored tables cut below a mark, and landing rows from that
-    mark on, it returns the merged tables; without them, a full build.
-    """
-    parent, _, columns = _SAT_SPECS[name]
+def _first_seen(landing: DataFrame, name: str, old_seen: DataFrame | None = None) -> DataFrame:
+    """First landing row of each (parent, hashdiff) not already seen."""
+    parent = _SAT_SPECS[name][0]
     rows = _satellite_rows(landing, name)
     first = keep_one(rows, [parent, "hashdiff"], LANDING_SORT_KEY, "first")
-    if old_seen is not None:
-        first = first.join(old_seen.select(parent, "hashdiff"), [parent, "hashdiff"], "left_anti").select(
-            *first.columns
-        )
-    sat = keep_one(first, [parent, "load_date"], LANDING_SORT_KEY, "last").select(*columns)
-    seen = first.select(parent, "hashdiff", "load_date")
-    if old_seen is not None:
-        seen = old_seen.select(parent, "hashdiff", "load_date").unionByName(seen)
-        sat = old_sat.select(*columns).unionByName(sat)
-    return sat, seen
+    if old_seen is None:
+        return first
+    fresh = first.join(old_seen.select(parent, "hashdiff"), [parent, "hashdiff"], "left_anti")
+    return fresh.select(*first.columns)
+
+
+def _satellite_from_first(first: DataFrame, name: str) -> DataFrame:
+    parent, _, columns = _SAT_SPECS[name]
+    return keep_one(first, [parent, "load_date"], LANDING_SORT_KEY, "last").select(*columns)
+
+
+def satellite_tables(landing: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """A distinct-version satellite and its first-seen side table, built from
+    all the given landing rows."""
+    first = _first_seen(landing, name)
+    return _satellite_from_first(first, name), first.select(_SAT_SPECS[name][0], "hashdiff", "load_date")
 
 
-def _load_satellite(wh: Warehouse, landing: DataFrame, name: str) -> None:
+def _load_satellite(wh: Warehouse, rows: DataFrame, name: str, mark: int | None, end: int) -> None:
     """Distinct-version satellite load.
 
     The first-seen pairs are kept in a side table, because a version that
     lost a same-second tie must still block a later return to its value.
     Seen pairs before the mark are final; pairs first seen at or after it,
-    and the satellite rows from them, are recomputed from the new rows.
+    and the satellite rows from them, are recomputed from the new rows and
+    written as deltas that replace both tables from the mark on.
     """
     seen_name = f"_seen/{name}"
-    if wh.has(seen_name) and wh.has(name):
-        seen = wh.read(seen_name)
-        mark = high_water_mark(seen)
-        below = F.col("load_date") < mark_timestamp(mark) if mark is not None else F.lit(False)
-        sat, new_seen = satellite_tables(
-            rows_since(landing, mark), name, seen.filter(below), wh.read(name).filter(below)
-        )
-    else:
-        sat, new_seen = satellite_tables(landing, name)
+    if mark is None:
+        sat, seen = satellite_tables(rows, name)
+        wh.write(name, sat, end=end)
+        wh.write(seen_name, seen, end=end)
+        return
+    old_seen = wh.read(seen_name).filter(F.col("load_date") < mark_timestamp(mark))
+    first = _first_seen(rows, name, old_seen)
+    sat = _satellite_from_first(first, name)
     # Write the satellite first: a seen table ahead of its satellite would
     # move the mark past rows the satellite never received.
-    wh.write(name, sat)
-    wh.write(seen_name, new_seen)
+    wh.write_delta(name, sat, start=mark, end=end)
+    wh.write_delta(seen_name, first.select(_SAT_SPECS[name][0], "hashdiff", "load_date"), start=mark, end=end)
+
+
+def _table_mark(wh: Warehouse, name: str) -> int | None:
+    if name in SATELLITES:
+        marks = [wh.mark(name), wh.mark(f"_seen/{name}")]
+        return None if None in marks else min(marks)
+    return wh.mark(name)
 
 
 def load_vault(
@@ -241,6 +279,7 @@ def load_vault(
     root: str,
     tables_to_load: Sequence[str] = VAULT_TABLES,
     retries: int = 3,
+    compact_after: int = COMPACT_AFTER,
 ) -> Warehouse:
     """Merge landing rows into the stored vault, table by table.
 
@@ -249,11 +288,19 @@ def load_vault(
     same rows again changes nothing.
     """
     wh = Warehouse(spark, root)
+    marks = {name: _table_mark(wh, name) for name in tables_to_load}
+    known = [m for m in marks.values() if m is not None]
+    lowest = None if len(known) < len(marks) else min(known)
+    end = high_water_mark(rows_since(landing, lowest))
+    if end is None:
+        return wh
     for name in tables_to_load:
-        if name in SATELLITES:
-            with_retries(lambda n=name: _load_satellite(wh, landing, n), retries)
-        else:
-            with_retries(lambda n=name: _load_hub(wh, landing, n), retries)
+        mark = marks[name]
+        rows = rows_since(landing, mark)
+        load = _load_satellite if name in SATELLITES else _load_keyed
+        with_retries(lambda n=name, r=rows, m=mark: load(wh, r, n, m, end), retries)
+        for table in [name, f"_seen/{name}"] if name in SATELLITES else [name]:
+            wh.compact(table, compact_after)
     return wh
 
 
@@ -280,16 +327,18 @@ def refresh(
         written.append("raw_transactions")
     snapshot = wh.read("raw_transactions") if wh.has("raw_transactions") else landing
     built = build_vault(snapshot)
+    vault_layers = [layer for layer in ("hubs", "links", "satellites") if layer in layers]
+    end = (high_water_mark(snapshot) or 0) if vault_layers else 0
     for layer, names in (("hubs", HUBS), ("links", LINKS)):
         if layer in layers:
             for name in names:
-                with_retries(lambda n=name: wh.write(n, built[n]), retries)
+                with_retries(lambda n=name: wh.write(n, built[n], end=end), retries)
                 written.append(name)
     if "satellites" in layers:
         for name in SATELLITES:
             sat, seen = satellite_tables(snapshot, name)
-            with_retries(lambda n=name, d=sat: wh.write(n, d), retries)
-            with_retries(lambda n=name, d=seen: wh.write(f"_seen/{n}", d), retries)
+            with_retries(lambda n=name, d=sat: wh.write(n, d, end=end), retries)
+            with_retries(lambda n=name, d=seen: wh.write(f"_seen/{n}", d, end=end), retries)
             written.append(name)
     if "marts" in layers:
         written += publish_marts(wh, retries)

@@ -2,12 +2,13 @@
 
 Two kinds of table cover every write the pipeline makes:
 
-* **Versioned tables** (hubs, link, satellites, marts, snapshots) are
-  replaced as a whole. Each write goes to a new ``version=N`` folder, and a
-  version is live once Spark has committed it (its ``_SUCCESS`` marker).
-  Readers take the newest committed version, so they see either the old or
-  the new content, and a failed write leaves the old version readable.
-  Old versions are kept; nothing is deleted.
+* **Versioned tables** (hubs, link, satellites, marts, snapshots). Each
+  write goes to a new ``version=N`` folder, and a version is live once Spark
+  has committed it (its ``_SUCCESS`` marker), so readers see either the old
+  or the new content and a failed write leaves the old version readable. A
+  version is either full or a delta of one incremental load, read together
+  with the full version before it (``read_keyed``, ``read_sliced``). Old
+  versions are kept; nothing is deleted.
 * **The landing table** is append-only and partitioned by ``load_month``.
   Each append lands in its own ``load_batch=<name>`` folder; a batch name
   that is already committed is skipped, which makes stream micro-batches
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnvault.sources.files import child_dirs, exists, make_dirs
+from txnvault.operators.dedup import keep_one
 from txnvault.schemas import LANDING_COLUMNS, LANDING_SCHEMA
+from txnvault.sources.files import child_dirs, exists, make_dirs
 
 VERSION_PREFIX = "version="
 BATCH_COLUMN = "load_batch"
@@ -51,54 +53,96 @@ def write_partitioned(
 
 
 # Versioned tables
-
-
-def _version_number(name: str) -> int | None:
-    if name.startswith(VERSION_PREFIX):
+#
+# A version folder is named ``version=<n>_<kind>_<from>_<to>``: ``kind`` is
+# ``full`` (complete content) or ``delta`` (rows of one incremental load);
+# ``from`` is the load-time mark at or after which a delta recomputed its
+# rows (0 for a full version) and ``to`` the greatest load time the version
+# has seen, both in microseconds since the epoch. Plain tables use full
+# versions only.
+
+
+class Version:
+    def __init__(self, number: int, kind: str = "full", start: int = 0, end: int = 0):
+        self.number, self.kind, self.start, self.end = number, kind, start, end
+
+    @property
+    def name(self) -> str:
+        return f"{VERSION_PREFIX}{self.number:08d}_{self.kind}_{self.start}_{self.end}"
+
+    @classmethod
+    def parse(cls, name: str) -> "Version | None":
+        if not name.startswith(VERSION_PREFIX):
+            return None
+        parts = name[len(VERSION_PREFIX) :].split("_")
         try:
-            return int(name[len(VERSION_PREFIX) :])
-        except ValueError:
+            if len(parts) == 1:
+                return cls(int(parts[0]))
+            return cls(int(parts[0]), parts[1], int(parts[2]), int(parts[3]))
+        except (ValueError, IndexError):
             return None
-    return None
 
 
-def committed_versions(spark: SparkSession, location: str) -> list[int]:
-    """Committed version numbers of a table, oldest first."""
+def committed(spark: SparkSession, location: str) -> list[Version]:
+    """Committed versions of a table, oldest first."""
     out = []
     for name in child_dirs(spark, location):
-        n = _version_number(name)
-        if n is not None and exists(spark, f"{location}/{name}/{COMMIT_MARKER}"):
-            out.append(n)
-    return sorted(out)
+        v = Version.parse(name)
+        if v is not None and exists(spark, f"{location}/{name}/{COMMIT_MARKER}"):
+            out.append(v)
+    return sorted(out, key=lambda v: v.number)
+
+
+def committed_versions(spark: SparkSession, location: str) -> list[int]:
+    """Committed version numbers of a table, oldest first."""
+    return [v.number for v in committed(spark, location)]
 
 
 def _next_version(spark: SparkSession, location: str) -> int:
-    numbers = [n for n in map(_version_number, child_dirs(spark, location)) if n is not None]
+    numbers = [v.number for v in map(Version.parse, child_dirs(spark, location)) if v is not None]
     return max(numbers, default=0) + 1
 
 
-def version_path(location: str, number: int) -> str:
-    return f"{location}/{VERSION_PREFIX}{number:08d}"
+def version_path(location: str, version: Version) -> str:
+    return f"{location}/{version.name}"
 
 
 def has_table(spark: SparkSession, location: str) -> bool:
-    return bool(committed_versions(spark, location))
+    return bool(committed(spark, location))
+
+
+def live_versions(spark: SparkSession, location: str) -> list[Version]:
+    """The newest full version and every delta committed after it."""
+    versions = committed(spark, location)
+    fulls = [i for i, v in enumerate(versions) if v.kind == "full"]
+    if not fulls:
+        raise FileNotFoundError(f"no committed full version of {location}")
+    return versions[fulls[-1] :]
 
 
 def read_current(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
-    """The newest committed version of a table."""
-    versions = committed_versions(spark, location)
+    """The newest committed full version of a table."""
+    versions = [v for v in committed(spark, location) if v.kind == "full"]
     if not versions:
         raise FileNotFoundError(f"no committed version of {location}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(version_path(location, versions[-1]))
 
 
+def high_water(spark: SparkSession, location: str) -> int | None:
+    """Greatest load time the table has seen, from its newest version's name."""
+    versions = committed(spark, location)
+    return versions[-1].end if versions else None
+
+
 def write_version(
     df: DataFrame,
     location: str,
     sort_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
+    kind: str = "full",
+    start: int = 0,
+    end: int = 0,
 ) -> str:
     """Write ``df`` completely as the next version of the table and return its path.
 
@@ -106,7 +150,7 @@ def write_version(
     and if it fails, readers keep seeing the previous version.
     """
     spark = df.sparkSession
-    path = version_path(location, _next_version(spark, location))
+    path = version_path(location, Version(_next_version(spark, location), kind, start, end))
     out = df.sortWithinPartitions(*partition_by, *sort_by) if (sort_by or partition_by) else df
     writer = out.write.mode("errorifexists")
     if partition_by:
@@ -115,6 +159,42 @@ def write_version(
     return path
 
 
+def read_keyed(spark: SparkSession, location: str, keys: Sequence[str]) -> DataFrame:
+    """A table of one row per key kept as a full version plus deltas: each
+    key's row comes from the newest version that has it."""
+    live = live_versions(spark, location)
+    base = spark.read.parquet(version_path(location, live[0]))
+    if len(live) == 1:
+        return base
+    parts = [base.withColumn("_version", F.lit(live[0].number))]
+    for v in live[1:]:
+        parts.append(spark.read.schema(base.schema).parquet(version_path(location, v)).withColumn("_version", F.lit(v.number)))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return keep_one(union, keys, ["_version"], "last").drop("_version")
+
+
+def read_sliced(spark: SparkSession, location: str, column: str = "load_date") -> DataFrame:
+    """A table kept as a full version plus deltas that each replace the rows
+    at or after their mark: every version contributes its rows below the
+    smallest mark of the deltas after it. No shuffle is needed."""
+    live = live_versions(spark, location)
+    base = spark.read.parquet(version_path(location, live[0]))
+    out = None
+    for i, v in enumerate(live):
+        rows = base if i == 0 else spark.read.schema(base.schema).parquet(version_path(location, v))
+        later = [w.start for w in live[i + 1 :]]
+        if later:
+            rows = rows.filter(F.col(column) < F.timestamp_micros(F.lit(min(later))))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def deltas_since_full(spark: SparkSession, location: str) -> int:
+    return len(live_versions(spark, location)) - 1
+
+
 def overwrite(df: DataFrame, location: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table with ``df`` and return the table as now stored."""
     path = write_version(df, location, sort_by)
