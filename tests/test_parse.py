@@ -192,3 +192,20 @@ def test_plain_number_text_on_every_amount(spark, folder):
         if math.isinf(r["amount"]):
             continue
         assert r["t"] == _python_plain(r["amount"]), r
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_outbox_messages_parse_back(spark, folder):
+    from txnvault.plans import jobs
+    from txnvault.sources.topic import to_messages
+
+    data_dir = scale_dir(folder)
+    outbox = spark.read.parquet(f"{data_dir}/txn_outbox.parquet")
+    messages = to_messages(outbox)
+    keys = Counter(None if r.key is None else bytes(r.key).decode("utf-8") for r in messages.collect())
+    assert keys == Counter(r.transaction_id for r in outbox.collect())
+    back = ingest.parse_events(messages.withColumn("load_date", F.current_timestamp())).drop("load_date")
+    assert Counter(_key(r.asDict()) for r in back.collect()) == Counter(
+        _key(r.asDict()) for r in outbox.select(*EVENT_COLUMNS).collect()
+    )
+    assert jobs.publish_outbox(spark, data_dir).count() == outbox.count()

@@ -97,3 +97,18 @@ def test_consecutive_changes_match_brute_force(spark, rows):
                 want.append((key, t * 3600, v))
             prev = v
     assert got == sorted(want)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from txnvault.operators.joins import hot_keys, salted_join
+
+    # Made-up rows: key "hot" owns most of the large side and has two rows on the small side.
+    large = spark.createDataFrame(
+        [("hot", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3)], "k string, v int"
+    )
+    small = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("a", "z"), ("c", "w")], "k string, s string")
+    assert hot_keys(large, "k") == ["hot"]
+    for how in ("inner", "left"):
+        plain = Counter(map(tuple, large.join(small, "k", how).collect()))
+        salted = Counter(map(tuple, salted_join(large, small, "k", how, salts=7).collect()))
+        assert salted == plain

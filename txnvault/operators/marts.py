@@ -1,9 +1,10 @@
 """Marts over the vault: spending, merchants, anomalies, and their building blocks.
 
-Join strategy is left to Spark: adaptive execution broadcasts a side whose
-runtime size is under the broadcast threshold and otherwise sort-merges,
-splitting skewed partitions. Nothing is forced to broadcast, because the
-customer tables grow with the data.
+Join strategy is mostly left to Spark: adaptive execution broadcasts a side
+whose runtime size is under the broadcast threshold and otherwise
+sort-merges, splitting skewed partitions. Nothing is forced to broadcast,
+because the customer tables grow with the data; the customer joins of the
+anomaly mart salt the few customers that own a large share of transactions.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from txnvault.functions.money import amount_measures, mean_amount
 from txnvault.functions.rules import anomaly_reason, is_anomalous
 from txnvault.operators.dedup import latest
+from txnvault.operators.joins import hot_keys, salted_join
 from txnvault.schemas import ANOMALY_COLUMNS, SPENDING_COLUMNS, TOP_MERCHANTS_COLUMNS
 
 
@@ -205,14 +207,18 @@ def anomaly_transactions(
             "link_hash_key", "amount", "currency", "status", "category", "load_date", "is_suspicious"
         )
     )
-    linked = flagged.join(
-        link.select("link_hash_key", "transaction_id", "customer_hash_key"), "link_hash_key", "inner"
-    )
-    with_customer = linked.join(customers.select("customer_hash_key", "customer_id"), "customer_hash_key", "inner")
+    link_keys = link.select("link_hash_key", "transaction_id", "customer_hash_key")
+    linked = flagged.join(link_keys, "link_hash_key", "inner")
+    # One customer may own a large share of all transactions; its rows are
+    # spread over several tasks for the two customer joins.
+    hot = hot_keys(link_keys, "customer_hash_key")
+    spread = ["link_hash_key", "load_date"]
+    customer_ids = customers.select("customer_hash_key", "customer_id")
+    with_customer = salted_join(linked, customer_ids, "customer_hash_key", hot=hot, spread_by=spread)
     info = versions(customer_info, "customer_hash_key", history).select(
         "customer_hash_key", "customer_name", "customer_email", "customer_country"
     )
-    joined = with_customer.join(info, "customer_hash_key", "inner")
+    joined = salted_join(with_customer, info, "customer_hash_key", hot=hot, spread_by=spread)
     return by_amount_desc(joined).select(*ANOMALY_COLUMNS)
 
 
