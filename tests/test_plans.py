@@ -7,6 +7,8 @@ import re
 import pytest
 
 from txnvault.plans import jobs
+from txnvault.plans.refresh import high_water_mark, rows_since
+from txnvault.sources.tables import append_raw, read_landing
 
 PLANNED = [
     "landing",
@@ -48,16 +50,24 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_month_bound_prunes_partitions(spark, tmp_path, sf001):
-    from txnvault.plans.refresh import rows_since
-    from txnvault.sources.tables import read_landing, append_raw
-
     location = str(tmp_path / "landing")
     append_raw(jobs.landing(spark, sf001), location)
     stored = read_landing(spark, location)
-    mark = stored.agg({"load_date": "max"}).first()[0]
-    from pyspark.sql import functions as F
+    mark = high_water_mark(stored)
+    plan = _plan(rows_since(stored, mark))
+    assert re.search(r"PartitionFilters: \[[^\]]*load_month", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["sat_customer_info_consecutive", "status_corrections", "burst_payments", "customer_current_profile"]
+)
+def test_windows_are_partitioned(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+    assert specs and all(s.strip() for s in specs)
+
 
-    micros = stored.agg(F.max(F.unix_micros("load_date"))).first()[0]
-    plan = _plan(rows_since(stored, micros))
-    assert "PartitionFilters: [isnotnull(load_month" in plan and "load_month" in plan
-    assert mark is not None
+def test_look_back_windows_split_keys_by_day(spark, sf001):
+    plan = _plan(jobs.sat_customer_info_consecutive(spark, sf001))
+    specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+    assert any("_bucket" in s for s in specs)
