@@ -17,7 +17,6 @@ from txnvault.functions.hashing import hashdiff
 from txnvault.operators.dedup import consecutive_changes, keep_one
 from txnvault.schemas import (
     CUSTOMER_ATTRIBUTES,
-    DETAIL_ATTRIBUTES,
     HUB_ACCOUNT_COLUMNS,
     HUB_CUSTOMER_COLUMNS,
     HUB_MERCHANT_COLUMNS,

@@ -41,11 +41,12 @@ VAULT_TABLES = HUBS + LINKS + SATELLITES
 MARTS = ["spending_by_category", "top_merchants", "anomaly_transactions"]
 LAYERS = ["raw", "hubs", "links", "satellites", "marts"]
 
-# How each table is keyed and built.
-_HUB_KEYS = {
-    "hub_customer": ("customer_hash_key", vault.hub_customer),
-    "hub_account": ("account_hash_key", vault.hub_account),
-    "hub_merchant": ("merchant_hash_key", vault.hub_merchant),
+# How the hubs and the link are built from landing rows.
+_BUILDERS = {
+    "hub_customer": vault.hub_customer,
+    "hub_account": vault.hub_account,
+    "hub_merchant": vault.hub_merchant,
+    "link_transaction": vault.link_transaction,
 }
 _SAT_SPECS = {
     "sat_transaction_details": ("link_hash_key", vault.details_hashdiff, SAT_DETAILS_COLUMNS),
@@ -212,7 +213,7 @@ def _satellite_rows(landing: DataFrame, name: str) -> DataFrame:
 def _load_keyed(wh: Warehouse, rows: DataFrame, name: str, mark: int | None, end: int) -> None:
     """Write the hub or link rows of the new landing rows; their key's newest
     row replaces the stored one when read."""
-    _, build = _HUB_KEYS.get(name, (None, vault.link_transaction))
+    build = _BUILDERS[name]
     if mark is None:
         wh.write(name, build(rows), end=end)
     else:
