@@ -34,8 +34,8 @@ def burst_payments(landing: DataFrame, seconds: int = BURST_SECONDS) -> DataFram
     merchant within ``seconds`` of event time.
 
     Each transaction counts once, with its first landing row. The look-back
-    runs per (customer, merchant, day), so a very active customer is spread
-    over many tasks.
+    runs per (customer, merchant, hour), so a very active customer is spread
+    over many tasks; hour boundaries are stitched exactly.
     """
     first = keep_one(landing, ["transaction_hash_key"], LANDING_SORT_KEY, "first")
     timed = first.select(
@@ -52,6 +52,7 @@ def burst_payments(landing: DataFrame, seconds: int = BURST_SECONDS) -> DataFram
         ["customer_hash_key", "merchant_hash_key"],
         "event_time",
         ["transaction_id"],
+        bucket="hour",
         tie_break=["transaction_id"],
     )
     gap = micros_between(F.col("event_time"), F.col("prev_event_time"))
