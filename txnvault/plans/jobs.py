@@ -41,18 +41,22 @@ def _vault(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message decoded into the 15 event fields plus its load stamp."""
     return ingest.parse_events(read_messages(spark, data_dir))
 
 
 def filter_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed events that pass validation, unchanged."""
     return ingest.filter_valid(ingest.parse_events(read_messages(spark, data_dir)))
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages validation drops, with partition, offset, load stamp and the first rule broken."""
     return ingest.rejected_events(read_messages(spark, data_dir))
 
 
 def add_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events with the MD5 keys of their transaction, customer, account and merchant ids."""
     valid = filter_valid(spark, data_dir)
     return ingest.add_hash_keys(valid).select(
         "transaction_id", "customer_id", "account_id", "merchant_id", *HASH_KEYS, "load_date"
@@ -60,6 +64,7 @@ def add_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_safe_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MD5 keys of the four ids of every parsed message, UNKNOWN standing in for a missing id."""
     parsed = parse_events(spark, data_dir)
     return parsed.select(
         *HASH_KEYS.values(),
@@ -68,6 +73,7 @@ def null_safe_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events with their load stamp, load month and a flag that is never null."""
     return ingest.stamp_load(filter_valid(spark, data_dir)).select(
         "transaction_id", "is_suspicious", "load_date", "load_month"
     )
@@ -82,62 +88,76 @@ def keep_first_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer hash key, from its last landing row."""
     return vault.hub_customer(landing(spark, data_dir))
 
 
 def hub_customer_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer hash key, from its first landing row."""
     return vault.hub_customer(landing(spark, data_dir), keep="first")
 
 
 def hub_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account hash key, missing accounts sharing the UNKNOWN key."""
     return vault.hub_account(landing(spark, data_dir))
 
 
 def hub_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per merchant hash key, with the name and category of its last landing row."""
     return vault.hub_merchant(landing(spark, data_dir))
 
 
 def link_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transaction with its customer, merchant and account keys."""
     return vault.link_transaction(landing(spark, data_dir))
 
 
 def landing_hashdiffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both change digests of every landing row."""
     return vault.with_hashdiffs(landing(spark, data_dir)).select(
         "transaction_hash_key", "customer_hash_key", "load_date", "details_hashdiff", "customer_hashdiff"
     )
 
 
 def customer_json_hashdiff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unambiguous JSON digest of every landing row's customer attributes."""
     return landing(spark, data_dir).select(
         "customer_hash_key", *CUSTOMER_ATTRIBUTES, vault.customer_hashdiff("json").alias("hashdiff")
     )
 
 
 def first_seen_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer attribute version first appeared."""
     return vault.first_seen_versions(landing(spark, data_dir))
 
 
 def distinct_account_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (account key, account id, load stamp, source) rows of the landing table."""
     return landing(spark, data_dir).select("account_hash_key", "account_id", "load_date", "record_source").distinct()
 
 
 def sat_transaction_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct detail versions per transaction, one per load stamp."""
     return vault.sat_transaction_details(landing(spark, data_dir))
 
 
 def sat_transaction_details_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail history as consecutive changes per transaction."""
     return vault.sat_transaction_details(landing(spark, data_dir), changes="consecutive")
 
 
 def sat_customer_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct attribute versions per customer, one per load stamp."""
     return vault.sat_customer_info(landing(spark, data_dir))
 
 
 def sat_customer_info_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute history as consecutive changes per customer."""
     return vault.sat_customer_info(landing(spark, data_dir), changes="consecutive")
 
 
 def customer_current_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's latest attributes from the consecutive history, with its id."""
     rows = landing(spark, data_dir)
     return audit.customer_current_profile(
         vault.hub_customer(rows), vault.sat_customer_info(rows, changes="consecutive")
@@ -145,10 +165,12 @@ def customer_current_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's values from its last landing row."""
     return audit.transaction_current_state(landing(spark, data_dir))
 
 
 def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status change between adjacent detail versions of a transaction."""
     rows = landing(spark, data_dir)
     return audit.status_corrections(
         vault.link_transaction(rows), vault.sat_transaction_details(rows, changes="consecutive")
@@ -159,16 +181,19 @@ def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_link_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link row with every stored detail version."""
     v = _vault(spark, data_dir)
     return marts.join_link_satellite(v["link_transaction"], v["sat_transaction_details"])
 
 
 def join_link_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link row with its merchant hub row."""
     v = _vault(spark, data_dir)
     return marts.join_link_hub(v["link_transaction"], v["hub_merchant"])
 
 
 def join_hub_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer hub row with every stored attribute version."""
     v = _vault(spark, data_dir)
     return marts.join_hub_satellite(v["hub_customer"], v["sat_customer_info"])
 
@@ -177,15 +202,18 @@ def join_hub_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spending_by_category(spark: SparkSession, data_dir: str, history: str = "all") -> DataFrame:
+    """Spending measures per category over linked detail versions, largest total first."""
     v = _vault(spark, data_dir)
     return marts.spending_by_category(v["link_transaction"], v["sat_transaction_details"], history)
 
 
 def spending_by_category_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending measures per category over current detail versions only."""
     return spending_by_category(spark, data_dir, history="current")
 
 
 def spending_by_category_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending measures per category and currency."""
     v = _vault(spark, data_dir)
     return marts.spending_by_category(
         v["link_transaction"], v["sat_transaction_details"], by=("category", "currency")
@@ -193,39 +221,47 @@ def spending_by_category_currency(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def top_merchants(spark: SparkSession, data_dir: str, history: str = "all") -> DataFrame:
+    """Merchant measures per (merchant, category), largest total first."""
     v = _vault(spark, data_dir)
     return marts.top_merchants(v["link_transaction"], v["sat_transaction_details"], v["hub_merchant"], history)
 
 
 def top_merchants_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant measures over current detail versions only."""
     return top_merchants(spark, data_dir, history="current")
 
 
 def merchant_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ranks of the merchant mart rows by total amount."""
     return marts.merchant_ranking(top_merchants(spark, data_dir))
 
 
 def amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total, mean and extremes per currency."""
     v = _vault(spark, data_dir)
     return marts.amount_stats(v["link_transaction"], v["sat_transaction_details"])
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed, pending, failed, other and suspicious counts per category."""
     v = _vault(spark, data_dir)
     return marts.status_counts(v["link_transaction"], v["sat_transaction_details"])
 
 
 def anomalous_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail versions that break an anomaly rule."""
     details = vault.sat_transaction_details(landing(spark, data_dir))
     return marts.anomaly_filter(details).select("link_hash_key", "amount", "status", "is_suspicious", "load_date")
 
 
 def details_anomaly_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first anomaly rule each detail version matches."""
     details = vault.sat_transaction_details(landing(spark, data_dir))
     return marts.with_anomaly_reason(details).select("link_hash_key", "load_date", "anomaly_reason")
 
 
 def anomaly_transactions(spark: SparkSession, data_dir: str, history: str = "all") -> DataFrame:
+    """Anomalous detail versions with customer attributes and the reason."""
     v = _vault(spark, data_dir)
     return marts.anomaly_transactions(
         v["link_transaction"], v["sat_transaction_details"], v["hub_customer"], v["sat_customer_info"], history
@@ -233,6 +269,7 @@ def anomaly_transactions(spark: SparkSession, data_dir: str, history: str = "all
 
 
 def anomaly_transactions_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies over current detail and customer versions only."""
     return anomaly_transactions(spark, data_dir, history="current")
 
 
@@ -240,23 +277,28 @@ def anomaly_transactions_current(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def ingest_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, valid and rejected rows and distinct transactions per load hour."""
     return audit.ingest_volume_by_hour(read_messages(spark, data_dir))
 
 
 def replayed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events delivered more than once with identical content."""
     return audit.replayed_messages(filter_valid(spark, data_dir))
 
 
 def merchant_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant name and category combinations in events that differ from the catalog."""
     catalog = spark.read.parquet(table_path(data_dir, CATALOG_TABLE))
     return audit.merchant_attribute_drift(landing(spark, data_dir), catalog)
 
 
 def hashdiff_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer digests that stand for more than one attribute triple."""
     return audit.hashdiff_collisions(landing(spark, data_dir))
 
 
 def post_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key and parent violations of the vault tables."""
     return audit.post_load_checks(_vault(spark, data_dir))
 
 
@@ -279,12 +321,15 @@ def outbox_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def burst_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments within seconds of the previous one of the same customer at the same merchant."""
     return monitoring.burst_payments(landing(spark, data_dir))
 
 
 def outbox_reenqueued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbox transactions enqueued more than once."""
     return monitoring.outbox_reenqueued(spark.read.parquet(table_path(data_dir, OUTBOX_TABLE)))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and unreadable event times per load hour."""
     return monitoring.late_arrivals(landing(spark, data_dir))

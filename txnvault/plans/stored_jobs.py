@@ -72,26 +72,32 @@ def stored_vault_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 
 def hub_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer hub as stored by the vault loader."""
     return stored_vault_table(spark, data_dir, "hub_customer")
 
 
 def hub_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account hub as stored by the vault loader."""
     return stored_vault_table(spark, data_dir, "hub_account")
 
 
 def hub_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant hub as stored by the vault loader."""
     return stored_vault_table(spark, data_dir, "hub_merchant")
 
 
 def link_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction link as stored by the vault loader."""
     return stored_vault_table(spark, data_dir, "link_transaction")
 
 
 def sat_transaction_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The details satellite as stored by the vault loader."""
     return stored_vault_table(spark, data_dir, "sat_transaction_details")
 
 
 def sat_customer_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer satellite as stored by the vault loader."""
     return stored_vault_table(spark, data_dir, "sat_customer_info")
 
 
