@@ -102,3 +102,16 @@ def test_broker_options():
     assert opts["subscribe"] == "transactions"
     out = publish_options("broker:9092", "transactions")
     assert out["kafka.acks"] == "all" and out["kafka.retries"] == "3"
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, sf001):
+    work = tempfile.mkdtemp(prefix="txnvault-live-")
+    q = ingest.start_ingest(
+        stream_jobs.message_stream(spark, sf001), f"{work}/landing", f"{work}/checkpoint", trigger="1 second"
+    )
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert Counter(rows_of(read_landing(spark, f"{work}/landing"))) == Counter(rows_of(jobs.landing(spark, sf001)))
