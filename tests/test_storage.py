@@ -204,3 +204,19 @@ def test_recovers_when_a_load_stopped_between_satellite_and_seen(spark, sf001):
     wh.write_delta(name, rf._satellite_from_first(fresh, name), start=mark, end=end)
     rf.load_vault(spark, landing, root)
     assert _vault_rows(wh.vault()) == _vault_rows(rf.build_vault(rows))
+
+
+def test_files_of_an_uncommitted_attempt_are_never_read(spark, sf001):
+    import pyarrow as pa
+
+    location = f"{_fresh()}/landing"
+    rows = jobs.landing(spark, sf001)
+    # Leftovers of an attempt that died while committing: data files, no marker.
+    partial = f"{location}/load_batch=stream-000000000007/attempt=a000/load_month=202602"
+    os.makedirs(partial)
+    sample = rows.limit(5).toPandas().drop(columns=["load_month"])
+    pq.write_table(pa.Table.from_pandas(sample, preserve_index=False), f"{partial}/part-0.parquet")
+    assert tables.read_landing(spark, location).count() == 0
+    assert tables.append_raw(rows, location, "stream-000000000007")
+    assert Counter(rows_of(tables.read_landing(spark, location))) == Counter(rows_of(rows))
+    assert not tables.append_raw(rows, location, "stream-000000000007")

@@ -140,4 +140,5 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "load_month", ingest.load_month("load_date")
     )
     append_batch(rejected, location, sort_by=("load_date", "partition", "offset"))
-    return read_appended(spark, location).select("partition", "offset", "load_date", "reason")
+    stored = read_appended(spark, location, rejected.schema)
+    return (stored if stored is not None else rejected.limit(0)).select("partition", "offset", "load_date", "reason")

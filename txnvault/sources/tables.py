@@ -10,9 +10,11 @@ Two kinds of table cover every write the pipeline makes:
   with the full version before it (``read_keyed``, ``read_sliced``). Old
   versions are kept; nothing is deleted.
 * **The landing table** is append-only and partitioned by ``load_month``.
-  Each append lands in its own ``load_batch=<name>`` folder; a batch name
-  that is already committed is skipped, which makes stream micro-batches
-  idempotent on their batch id.
+  Each append lands in its own ``load_batch=<name>/attempt=<id>`` folder. A
+  batch name with a committed attempt is skipped, which makes stream
+  micro-batches idempotent on their batch id, and readers take exactly one
+  committed attempt per batch, so files of an attempt that failed, even
+  during its commit, are never read.
 """
 
 from __future__ import annotations
@@ -27,10 +29,11 @@ from pyspark.sql import types as T
 
 from txnvault.operators.dedup import keep_one
 from txnvault.schemas import LANDING_COLUMNS, LANDING_SCHEMA
-from txnvault.sources.files import child_dirs, exists, make_dirs
+from txnvault.sources.files import child_dirs, exists, glob, make_dirs
 
 VERSION_PREFIX = "version="
 BATCH_COLUMN = "load_batch"
+ATTEMPT_COLUMN = "attempt"
 COMMIT_MARKER = "_SUCCESS"
 LANDING_SORT = ("load_date", "transaction_hash_key")
 
@@ -217,7 +220,11 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 # The landing table
 
 LANDING_READ_SCHEMA = T.StructType(
-    [*LANDING_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType(), True)]
+    [
+        *LANDING_SCHEMA.fields,
+        T.StructField(BATCH_COLUMN, T.StringType(), True),
+        T.StructField(ATTEMPT_COLUMN, T.StringType(), True),
+    ]
 )
 
 
@@ -237,7 +244,20 @@ def batch_name(batch_id: int | None = None, prefix: str = "stream") -> str:
 
 
 def batch_committed(spark: SparkSession, location: str, name: str) -> bool:
-    return exists(spark, f"{location}/{BATCH_COLUMN}={name}/{COMMIT_MARKER}")
+    """Whether some attempt of the named batch has committed."""
+    return bool(glob(spark, f"{location}/{BATCH_COLUMN}={name}/{ATTEMPT_COLUMN}=*/{COMMIT_MARKER}"))
+
+
+def committed_batches(spark: SparkSession, location: str) -> list[str]:
+    """Folder of one committed attempt per batch (the first by name), from a
+    single listing of commit markers."""
+    chosen: dict[str, str] = {}
+    for marker in glob(spark, f"{location}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*/{COMMIT_MARKER}"):
+        attempt_dir = marker.rsplit("/", 1)[0]
+        batch_dir = attempt_dir.rsplit("/", 1)[0]
+        if batch_dir not in chosen or attempt_dir < chosen[batch_dir]:
+            chosen[batch_dir] = attempt_dir
+    return sorted(chosen.values())
 
 
 def append_batch(
@@ -251,7 +271,9 @@ def append_batch(
     """Append ``df`` to an append-only table as one named batch.
 
     Returns False, writing nothing, when the batch name is already committed
-    or the batch is empty. Earlier batches are never touched.
+    or the batch is empty. Each try writes to a fresh attempt folder, so a
+    failed try leaves nothing that readers pick up. Earlier batches are
+    never touched.
     """
     spark = df.sparkSession
     ensure_landing(spark, location)
@@ -260,7 +282,9 @@ def append_batch(
         return False
     if skip_empty and df.isEmpty():
         return False
-    write_partitioned(df, f"{location}/{BATCH_COLUMN}={name}", partition_by, sort_by, mode="append")
+    attempt = f"a{uuid.uuid4().hex}"
+    target = f"{location}/{BATCH_COLUMN}={name}/{ATTEMPT_COLUMN}={attempt}"
+    write_partitioned(df, target, partition_by, sort_by)
     return True
 
 
@@ -270,19 +294,26 @@ def append_raw(df: DataFrame, location: str, batch: str | None = None, skip_empt
     return append_batch(df.select(*LANDING_COLUMNS), location, batch, skip_empty=skip_empty)
 
 
-def read_appended(spark: SparkSession, location: str) -> DataFrame:
-    """All committed batches of an append-only table, without the batch column."""
-    ensure_landing(spark, location)
-    return spark.read.option("basePath", location).parquet(location).drop(BATCH_COLUMN)
+def read_appended(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """Rows of every committed batch of an append-only table, without the
+    batch and attempt columns; None when nothing is committed yet.
+
+    The file list is fixed when this is called, so the DataFrame is a
+    snapshot: later appends never show in it.
+    """
+    paths = committed_batches(spark, location)
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", location)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """All committed landing rows, with the landing columns.
-
-    Files of an append still in progress are invisible: Spark moves them into
-    place only when the append commits.
-    """
-    ensure_landing(spark, location)
-    return spark.read.schema(LANDING_READ_SCHEMA).option("basePath", location).parquet(location).select(
-        *LANDING_COLUMNS
-    )
+    """All committed landing rows, with the landing columns, as a snapshot of
+    the batches committed when it is called."""
+    rows = read_appended(spark, location, LANDING_READ_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], LANDING_SCHEMA)
+    return rows.select(*LANDING_COLUMNS)
