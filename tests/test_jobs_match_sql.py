@@ -95,3 +95,14 @@ def test_job_matches_sql_medium(spark, name):
     job, reference, ordered_by = CASES[name]
     data_dir = scale_dir("sf0.01")
     assert_same(job(spark, data_dir), data_dir, reference, ordered_by)
+
+
+@pytest.mark.parametrize("name", ["landing", "ingest_volume_by_hour", "late_arrivals", "burst_payments"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    job, reference, ordered_by = CASES[name]
+    data_dir = scale_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(job(spark, data_dir), data_dir, reference, ordered_by)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

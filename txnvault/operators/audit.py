@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnvault.functions.times import utc_hour
 from txnvault.operators.dedup import changed, keep_one, latest, with_previous
 from txnvault.operators.ingest import _parse, valid_event
 from txnvault.operators.vault import customer_hashdiff
@@ -22,7 +23,7 @@ def ingest_volume_by_hour(messages: DataFrame) -> DataFrame:
     parsed = _parse(messages, ["load_date"])
     valid = F.coalesce(valid_event(), F.lit(False))
     return (
-        parsed.withColumn("load_hour", F.date_trunc("hour", "load_date"))
+        parsed.withColumn("load_hour", utc_hour("load_date"))
         .groupBy("load_hour")
         .agg(
             F.count(F.lit(1)).alias("messages"),

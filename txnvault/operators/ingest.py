@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnvault.functions.hashing import hash_key, null_safe_hash_key
+from txnvault.functions.times import utc_year_month
 from txnvault.schemas import EVENT_COLUMNS, EVENT_SCHEMA, HASH_KEYS, LANDING_COLUMNS, PARSED_COLUMNS
 
 REQUIRED_IDS = ["transaction_id", "customer_id", "merchant_id"]
@@ -129,9 +130,8 @@ def add_hash_keys(events: DataFrame, keys: dict[str, str] | None = None) -> Data
 
 
 def load_month(c: str | Column = "load_date") -> Column:
-    """Year times 100 plus month of a timestamp in the session time zone (UTC)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return (F.year(col) * 100 + F.month(col)).cast("int")
+    """Year times 100 plus month of the load stamp in UTC, such as 202602."""
+    return utc_year_month(c)
 
 
 def stamp_load(events: DataFrame, load_date: Column | None = None) -> DataFrame:

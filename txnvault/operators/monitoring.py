@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnvault.functions.times import parse_utc, utc_hour
 from txnvault.operators.dedup import keep_one, with_previous
 from txnvault.schemas import EVENT_COLUMNS, LANDING_SORT_KEY
 
@@ -22,7 +23,7 @@ def event_time(c: str | Column = "event_timestamp") -> Column:
     Anything else gives null."""
     col = F.col(c) if isinstance(c, str) else c
     text = F.regexp_replace(F.regexp_replace(col, "Z$", ""), " ", "T")
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
+    return parse_utc(text, "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
 
 
 def micros_between(later: Column, earlier: Column) -> Column:
@@ -91,7 +92,7 @@ def late_arrivals(landing: DataFrame, seconds: int = LATE_SECONDS) -> DataFrame:
     delay = micros_between(F.col("load_date"), event_time()) / F.lit(1_000_000.0)
     return (
         landing.withColumn("_delay", delay)
-        .groupBy(F.date_trunc("hour", "load_date").alias("load_hour"))
+        .groupBy(utc_hour("load_date").alias("load_hour"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col("_delay") > F.lit(seconds), F.lit(1))).alias("late_rows"),

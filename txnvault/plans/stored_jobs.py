@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnvault.functions.times import utc_year_month
 from txnvault.operators import audit, ingest, marts
 from txnvault.operators.ingest import landing_rows
 from txnvault.plans import refresh as rf
@@ -49,7 +50,7 @@ def partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "layout")
     location = f"{work}/landing"
     rows = landing_rows(read_messages(spark, data_dir)).drop("load_month").withColumn(
-        "load_month", F.date_format("load_date", "yyyyMM").cast("int")
+        "load_month", utc_year_month("load_date")
     )
     write_partitioned(rows, location)
     stored = spark.read.parquet(location)
