@@ -112,3 +112,20 @@ def test_salted_join_equals_plain_join(spark):
         plain = Counter(map(tuple, large.join(small, "k", how).collect()))
         salted = Counter(map(tuple, salted_join(large, small, "k", how, salts=7).collect()))
         assert salted == plain
+
+
+def test_json_digest_separates_exactly_the_different_triples(spark, odd):
+    rows = jobs.customer_json_hashdiff(spark, odd)
+    triple = F.to_json(F.array("customer_name", "customer_email", "customer_country"))
+    per_digest = rows.groupBy("hashdiff").agg(F.count_distinct(triple).alias("n")).agg(F.max("n")).first()[0]
+    per_triple = rows.groupBy(triple.alias("t")).agg(F.count_distinct("hashdiff").alias("n")).agg(F.max("n")).first()[0]
+    assert per_digest == 1 and per_triple == 1
+    # Made-up triples that the concatenated digest cannot tell apart.
+    df = spark.createDataFrame(
+        [("Ann", "aa@x", "NL"), ("Anna", "a@x", "NL"), (None, "a", "NL"), ("", "a", "NL")],
+        "customer_name string, customer_email string, customer_country string",
+    )
+    digests = df.select(
+        vault.customer_hashdiff("json").alias("j"), vault.customer_hashdiff("concat").alias("c")
+    ).collect()
+    assert len({r.j for r in digests}) == 4 and len({r.c for r in digests}) == 2

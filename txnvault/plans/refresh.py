@@ -87,8 +87,6 @@ class Warehouse:
             return f"{self.root}/raw/raw_transactions"
         if name in MARTS:
             return f"{self.root}/gold/{name}"
-        if name.startswith("_seen/"):
-            return f"{self.root}/vault/{name}"
         return f"{self.root}/vault/{name}"
 
     def has(self, name: str) -> bool:
