@@ -19,16 +19,6 @@ REQUIRED_IDS = ["transaction_id", "customer_id", "merchant_id"]
 # valid amount inside the exact decimal used for totals.
 MAX_AMOUNT = 1e16
 
-# Rejection reasons, in the order they are tested.
-REJECTION_REASONS = [
-    "unparsable",
-    "missing_transaction_id",
-    "missing_customer_id",
-    "missing_merchant_id",
-    "missing_amount",
-    "non_positive_amount",
-    "amount_out_of_range",
-]
 
 
 def _parse(messages: DataFrame, keep: list[str]) -> DataFrame:
@@ -80,27 +70,34 @@ def filter_valid(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.coalesce(valid_event(), F.lit(False)))
 
 
-def rejection_reason() -> Column:
-    """First validation rule a parsed message breaks, or null if it is valid.
+def rejection_rules() -> list[tuple[str, Column]]:
+    """(reason, condition) pairs in the order they are tested.
 
     Expects the parsed event fields plus the raw ``value``. A value is
-    ``unparsable`` when it is null or not a JSON object; the extra object
-    check runs only for rows whose fields all came back null.
+    ``unparsable`` when it is null or not a JSON object; that extra check
+    runs only for rows whose fields all came back null.
     """
     amount = F.col("amount")
     all_null = F.lit(True)
     for c in EVENT_COLUMNS:
         all_null = all_null & F.col(c).isNull()
     not_an_object = F.col("value").isNull() | F.json_object_keys(F.col("value").cast("string")).isNull()
-    return (
-        F.when(all_null & not_an_object, F.lit("unparsable"))
-        .when(F.col("transaction_id").isNull(), F.lit("missing_transaction_id"))
-        .when(F.col("customer_id").isNull(), F.lit("missing_customer_id"))
-        .when(F.col("merchant_id").isNull(), F.lit("missing_merchant_id"))
-        .when(amount.isNull(), F.lit("missing_amount"))
-        .when(amount <= F.lit(0.0), F.lit("non_positive_amount"))
-        .when(F.isnan(amount) | (amount >= F.lit(MAX_AMOUNT)), F.lit("amount_out_of_range"))
-    )
+    return [
+        ("unparsable", all_null & not_an_object),
+        *[(f"missing_{c}", F.col(c).isNull()) for c in REQUIRED_IDS],
+        ("missing_amount", amount.isNull()),
+        ("non_positive_amount", amount <= F.lit(0.0)),
+        ("amount_out_of_range", F.isnan(amount) | (amount >= F.lit(MAX_AMOUNT))),
+    ]
+
+
+def rejection_reason() -> Column:
+    """First validation rule a parsed message breaks, or null if it is valid."""
+    rules = rejection_rules()
+    expr = F.when(rules[0][1], F.lit(rules[0][0]))
+    for reason, cond in rules[1:]:
+        expr = expr.when(cond, F.lit(reason))
+    return expr
 
 
 def rejected_events(messages: DataFrame) -> DataFrame:
