@@ -62,10 +62,11 @@ def test_append_is_idempotent_and_skips_empty(spark, sf001):
     assert Counter(rows_of(stored)) == Counter(rows_of(rows))
 
 
-def test_partition_layout_sorted_files(spark, sf001):
+@pytest.mark.parametrize("clustered", [False, True])
+def test_partition_layout_sorted_files(spark, sf001, clustered):
     location = f"{_fresh()}/landing"
-    rows = jobs.landing(spark, sf001)
-    tables.write_partitioned(rows, location)
+    rows = jobs.landing(spark, sf001).repartition(4)
+    tables.write_partitioned(rows, location, clustered=clustered)
     months = sorted(os.path.basename(p) for p in glob.glob(f"{location}/load_month=*"))
     assert months == ["load_month=202601", "load_month=202602", "load_month=202603"]
     for path in glob.glob(f"{location}/load_month=*/*.parquet"):
@@ -74,6 +75,14 @@ def test_partition_layout_sorted_files(spark, sf001):
         assert keys == sorted(keys)
         month = int(path.split("load_month=")[1][:6])
         assert all(r["load_date"].year * 100 + r["load_date"].month == month for r in t)
+    if clustered:
+        for month_dir in glob.glob(f"{location}/load_month=*"):
+            ranges = []
+            for path in sorted(glob.glob(f"{month_dir}/*.parquet")):
+                t = pq.read_table(path, columns=["load_date", "transaction_hash_key"]).to_pylist()
+                keys = [(r["load_date"], r["transaction_hash_key"]) for r in t]
+                ranges.append((keys[0], keys[-1]))
+            assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
 def _vault_rows(v):

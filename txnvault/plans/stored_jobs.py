@@ -52,7 +52,7 @@ def partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landing_rows(read_messages(spark, data_dir)).drop("load_month").withColumn(
         "load_month", utc_year_month("load_date")
     )
-    write_partitioned(rows, location)
+    write_partitioned(rows, location, clustered=True)
     stored = spark.read.parquet(location)
     return stored.groupBy("load_month").agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -44,14 +44,20 @@ def write_partitioned(
     partition_by: Sequence[str] = ("load_month",),
     sort_by: Sequence[str] = LANDING_SORT,
     mode: str = "errorifexists",
+    clustered: bool = False,
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, each file sorted by ``sort_by``.
 
-    Rows are sorted inside each task with the partition columns leading, so
-    no data moves between tasks and every written file is ordered, which
-    keeps Parquet min/max statistics tight for later range filters.
+    By default rows are sorted inside each task with the partition columns
+    leading, so no data moves between tasks. ``clustered`` first
+    range-partitions on the same columns, so the files of one partition
+    cover consecutive, non-overlapping key ranges and Parquet min/max
+    statistics skip whole files; it costs one shuffle, worth it for large
+    batch loads.
     """
-    ordered = df.sortWithinPartitions(*partition_by, *sort_by)
+    keys = [*partition_by, *sort_by]
+    ordered = df.repartitionByRange(*keys) if clustered else df
+    ordered = ordered.sortWithinPartitions(*keys)
     ordered.write.mode(mode).partitionBy(*partition_by).parquet(location)
 
 
@@ -267,6 +273,7 @@ def append_batch(
     partition_by: Sequence[str] = ("load_month",),
     sort_by: Sequence[str] = LANDING_SORT,
     skip_empty: bool = True,
+    clustered: bool = False,
 ) -> bool:
     """Append ``df`` to an append-only table as one named batch.
 
@@ -284,14 +291,20 @@ def append_batch(
         return False
     attempt = f"a{uuid.uuid4().hex}"
     target = f"{location}/{BATCH_COLUMN}={name}/{ATTEMPT_COLUMN}={attempt}"
-    write_partitioned(df, target, partition_by, sort_by)
+    write_partitioned(df, target, partition_by, sort_by, clustered=clustered)
     return True
 
 
-def append_raw(df: DataFrame, location: str, batch: str | None = None, skip_empty: bool = True) -> bool:
+def append_raw(
+    df: DataFrame,
+    location: str,
+    batch: str | None = None,
+    skip_empty: bool = True,
+    clustered: bool = False,
+) -> bool:
     """Append landing rows as one batch, partitioned by load month and sorted
     by load time and transaction hash key (see ``append_batch``)."""
-    return append_batch(df.select(*LANDING_COLUMNS), location, batch, skip_empty=skip_empty)
+    return append_batch(df.select(*LANDING_COLUMNS), location, batch, skip_empty=skip_empty, clustered=clustered)
 
 
 def read_appended(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame | None:

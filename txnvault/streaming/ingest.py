@@ -87,8 +87,9 @@ def run_ingest(
 
 def backfill(messages: DataFrame, landing_path: str) -> DataFrame:
     """Load stored messages into the landing table in one batch append, by
-    the same rules as the stream, and return the landing table."""
-    append_raw(landing_rows(messages), landing_path)
+    the same rules as the stream, and return the landing table. The append
+    is clustered by load month, load time and transaction key."""
+    append_raw(landing_rows(messages), landing_path, clustered=True)
     return read_landing(messages.sparkSession, landing_path)
 
 
