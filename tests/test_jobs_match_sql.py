@@ -77,6 +77,7 @@ CASES = {
     "burst_payments": (jobs.burst_payments, sql.BURST_PAYMENTS_SQL, None),
     "outbox_reenqueued": (jobs.outbox_reenqueued, sql.OUTBOX_REENQUEUED_SQL, None),
     "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL, None),
+    "customer_country_moves": (jobs.customer_country_moves, sql.CUSTOMER_COUNTRY_MOVES_SQL, None),
 }
 
 

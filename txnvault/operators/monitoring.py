@@ -100,3 +100,24 @@ def late_arrivals(landing: DataFrame, seconds: int = LATE_SECONDS) -> DataFrame:
             F.max("_delay").alias("max_delay_seconds"),
         )
     )
+
+
+def customer_country_moves(customers: DataFrame, history: DataFrame) -> DataFrame:
+    """Every change of a customer's country between adjacent versions of the
+    consecutive customer history, null equal to null, with the customer id."""
+    paired = with_previous(
+        history.select("customer_hash_key", "load_date", "customer_country"),
+        "customer_hash_key",
+        "load_date",
+        ["customer_country"],
+    )
+    moves = paired.filter(
+        F.col("prev_load_date").isNotNull() & ~F.col("customer_country").eqNullSafe(F.col("prev_customer_country"))
+    )
+    return moves.join(customers.select("customer_hash_key", "customer_id"), "customer_hash_key").select(
+        "customer_id",
+        F.col("prev_customer_country").alias("from_country"),
+        F.col("customer_country").alias("to_country"),
+        F.col("prev_load_date").alias("from_load_date"),
+        F.col("load_date").alias("to_load_date"),
+    )

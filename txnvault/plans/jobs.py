@@ -333,3 +333,11 @@ def outbox_reenqueued(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and unreadable event times per load hour."""
     return monitoring.late_arrivals(landing(spark, data_dir))
+
+
+def customer_country_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a customer's country across its consecutive attribute history."""
+    rows = landing(spark, data_dir)
+    return monitoring.customer_country_moves(
+        vault.hub_customer(rows), vault.sat_customer_info(rows, changes="consecutive")
+    )

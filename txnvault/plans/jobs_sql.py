@@ -588,3 +588,16 @@ SELECT date_trunc('hour', load_date) AS load_hour, CAST(count(*) AS BIGINT) AS r
 FROM (SELECT *, (epoch_us(load_date) - epoch_us({_EVENT_TIME})) / 1000000.0 AS _delay FROM landing)
 GROUP BY 1""",
 )
+CUSTOMER_COUNTRY_MOVES_SQL = _with(
+    VAULT_CTE,
+    """
+SELECT h.customer_id, p.from_country, p.to_country, p.from_load_date, p.to_load_date
+FROM (
+  SELECT customer_hash_key,
+         lag(customer_country) OVER w AS from_country, customer_country AS to_country,
+         lag(load_date) OVER w AS from_load_date, load_date AS to_load_date
+  FROM sat_customer_info_consecutive
+  WINDOW w AS (PARTITION BY customer_hash_key ORDER BY load_date)
+) p JOIN hub_customer h USING (customer_hash_key)
+WHERE p.from_load_date IS NOT NULL AND p.from_country IS DISTINCT FROM p.to_country""",
+)
