@@ -134,6 +134,10 @@ CASES = [
     (json.dumps({**BASE, "channel": "web", "note": "x" * 5000}).encode(), None),
     (json.dumps({**BASE, "customer_id": None}).encode(), "missing_customer_id"),
     (json.dumps({k: v for k, v in BASE.items() if k != "merchant_id"}).encode(), "missing_merchant_id"),
+    (json.dumps({**BASE, "amount": "+INF"}).encode(), "missing_amount"),
+    (json.dumps({**BASE, "amount": "-INF"}).encode(), "missing_amount"),
+    (json.dumps({**BASE, "amount": "+Infinity"}).encode(), "missing_amount"),
+    (b'{"transaction_id": "t", "customer_id": "c", "merchant_id": "m", "amount": 1e400}', "amount_out_of_range"),
 ]
 
 

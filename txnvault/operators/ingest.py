@@ -21,17 +21,28 @@ MAX_AMOUNT = 1e16
 
 
 
+# Quoted spellings of infinity the JSON reader accepts but the event schema
+# does not: only "NaN", "Infinity" and "-Infinity" are read as numbers.
+REJECTED_INFINITY_TEXT = ["+INF", "-INF", "+Infinity"]
+
+
 def _parse(messages: DataFrame, keep: list[str]) -> DataFrame:
     """Parse ``value`` once and expand the event next to the ``keep`` columns.
 
     The parse sits inside a generator so the optimizer cannot copy it into
     each later filter or projection: every message is parsed exactly once.
+    An infinite amount is checked against its spelling, which reads the raw
+    text again for those rare rows only.
     """
     event = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
-    packed = F.struct(event.alias("_event"), *[F.col(c) for c in keep])
-    return messages.select(F.inline(F.array(packed))).select(
-        *[F.col("_event")[c].alias(c) for c in EVENT_COLUMNS], *keep
-    )
+    packed = F.struct(event.alias("_event"), F.col("value").alias("_raw"), *[F.col(c) for c in keep])
+    parsed = messages.select(F.inline(F.array(packed)))
+    amount = F.col("_event")["amount"]
+    infinite = (amount == F.lit(float("inf"))) | (amount == F.lit(float("-inf")))
+    spelled = F.get_json_object(F.col("_raw").cast("string"), "$.amount")
+    checked = F.when(infinite & spelled.isin(*REJECTED_INFINITY_TEXT), F.lit(None).cast("double")).otherwise(amount)
+    fields = [checked.alias(c) if c == "amount" else F.col("_event")[c].alias(c) for c in EVENT_COLUMNS]
+    return parsed.select(*fields, *keep)
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
