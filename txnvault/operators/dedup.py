@@ -64,7 +64,9 @@ def with_previous(
     (null on a key's first row).
 
     The order must be total within a key: pass ``tie_break`` columns when
-    ``order_col`` can repeat. The look-back runs per (key, time bucket); the
+    ``order_col`` can repeat. Key columns must not be null (hash keys never
+    are): the boundary lookup is a plain equi-join, so the rows keep the
+    partitioning of the look-back window and are not shuffled again. The look-back runs per (key, time bucket); the
     previous row of a bucket's first row comes from a summary holding the
     last row of each (key, bucket), whose per-key window spans only the key's
     active buckets.
