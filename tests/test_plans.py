@@ -71,3 +71,18 @@ def test_look_back_windows_split_keys_by_day(spark, sf001):
     plan = _plan(jobs.sat_customer_info_consecutive(spark, sf001))
     specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert any("_bucket" in s for s in specs)
+
+
+def test_boundary_join_keeps_the_look_back_partitioning(spark, sf001):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(jobs.sat_customer_info_consecutive(spark, sf001)).splitlines()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line and "_bucket" in line]
+    assert joins
+    # The rows side of the join is the look-back window itself, not a new exchange.
+    assert all("Window [lag" in lines[i + 1] for i in joins)
