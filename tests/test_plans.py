@@ -86,3 +86,15 @@ def test_boundary_join_keeps_the_look_back_partitioning(spark, sf001):
     assert joins
     # The rows side of the join is the look-back window itself, not a new exchange.
     assert all("Window [lag" in lines[i + 1] for i in joins)
+
+
+def test_keep_one_combines_on_the_map_side(spark, sf001):
+    plan = _plan(jobs.hub_customer(spark, sf001))
+    partial = plan.find("partial_max(struct(")
+    exchange = plan.rfind("Exchange hashpartitioning(customer_hash_key")
+    assert partial > exchange > 0
+
+
+def test_hot_customer_is_salted_in_the_anomaly_joins(spark, sf001):
+    plan = _plan(jobs.anomaly_transactions(spark, sf001))
+    assert "_salt" in plan and "xxhash64" in plan
