@@ -26,6 +26,7 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vault(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six vault tables, defined over the landing rows of the folder."""
     rows = landing(spark, data_dir)
     return {
         "hub_customer": vault.hub_customer(rows),
