@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.llm import bpe, host_quality, mixing, url_rules
+from txnvault.llm.near_duplicates import near_duplicate_groups
 
 #: Domains and paths the crawl must leave out, and the exceptions.
 CRAWL_RULES = [
@@ -56,3 +57,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of each document and whether it and its host pass the rules."""
     return host_quality.judge_documents(_documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep."""
+    return near_duplicate_groups(_documents(spark, data_dir))
