@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnvault.llm import bpe, host_quality, mixing, url_rules
+from txnvault.llm import bpe, host_quality, language, mixing, url_rules
+from txnvault.llm.embedding_duplicates import linked_embeddings
 from txnvault.llm.near_duplicates import near_duplicate_groups
 
 #: Domains and paths the crawl must leave out, and the exceptions.
@@ -62,3 +63,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one to keep."""
     return near_duplicate_groups(_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that a quarter of the documents had no part in."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train_languages(docs.where(~held_out))
+    return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vectors each embedding nearly equals, its group, and whether it is the one to keep."""
+    return linked_embeddings(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
