@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnvault.llm import bpe, host_quality, language, mixing, url_rules
 from txnvault.llm.embedding_duplicates import linked_embeddings
+from txnvault.llm.line_duplicates import repeated_lines
 from txnvault.llm.near_duplicates import near_duplicate_groups
 
 #: Domains and paths the crawl must leave out, and the exceptions.
@@ -76,3 +77,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vectors each embedding nearly equals, its group, and whether it is the one to keep."""
     return linked_embeddings(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document with a word, its number of lines and the places of those that repeat an earlier line."""
+    return repeated_lines(_documents(spark, data_dir))

@@ -60,6 +60,11 @@ def _ranges_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, power
     return (total[ends] - total[starts]) * down[starts]
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each range of bytes."""
+    return mix(_ranges_hash(_BYTE[data], starts, ends, _byte_powers))
+
+
 @dataclass
 class Words:
     """The words of consecutive texts, in order."""
@@ -123,8 +128,7 @@ def read_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         end[inner - 1] = solid[1:-1][inner - 1]
         starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
         texts = np.searchsorted(ends_at, starts, "right") - 1
-        hashes = mix(_ranges_hash(_BYTE[part], starts, ends, _byte_powers))
-        yield Words(first, last - first, part, starts, ends, texts, hashes)
+        yield Words(first, last - first, part, starts, ends, texts, hash_ranges(part, starts, ends))
 
 
 def signed(x: np.ndarray) -> pa.Array:
