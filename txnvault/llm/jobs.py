@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnvault.llm import bpe, host_quality, language, mixing, url_rules
+from txnvault.llm import bpe, host_quality, language, mixing, token_shards, url_rules
 from txnvault.llm.embedding_duplicates import linked_embeddings
 from txnvault.llm.line_duplicates import repeated_lines
 from txnvault.llm.near_duplicates import near_duplicate_groups
+from txnvault.session import run_dir
 
 #: Domains and paths the crawl must leave out, and the exceptions.
 CRAWL_RULES = [
@@ -26,6 +27,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def rank_file() -> str:
+    """The same vocabulary as ranks."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
@@ -82,3 +88,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document with a word, its number of lines and the places of those that repeat an earlier line."""
     return repeated_lines(_documents(spark, data_dir))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards in training order; return where each document lies in them."""
+    return token_shards.write_shards(_documents(spark, data_dir), f"{run_dir(spark, 'token-shards')}/shards", rank_file())
