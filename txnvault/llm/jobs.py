@@ -11,6 +11,7 @@ from txnvault.llm import bpe, host_quality, language, mixing, token_shards, url_
 from txnvault.llm.embedding_duplicates import linked_embeddings
 from txnvault.llm.line_duplicates import repeated_lines
 from txnvault.llm.near_duplicates import near_duplicate_groups
+from txnvault.llm.passage_duplicates import without_repeated_passages
 from txnvault.session import run_dir
 
 #: Domains and paths the crawl must leave out, and the exceptions.
@@ -93,3 +94,9 @@ def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards in training order; return where each document lies in them."""
     return token_shards.write_shards(_documents(spark, data_dir), f"{run_dir(spark, 'token-shards')}/shards", rank_file())
+
+
+def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat a passage of an earlier one, with a digest of the words left."""
+    left = without_repeated_passages(_documents(spark, data_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
