@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ MAX_LANGUAGES = 200
 #: Characters scored at a time; a longer text is scored on its own.
 RUN_CHARS = 1_000_000
 UNKNOWN = "und"
+LETTER = regex.compile(r"\p{L}")
 
 PREDICTED = "doc_id long, lang_pred string, score double"
 
@@ -73,16 +75,19 @@ class LanguageModel:
     buckets: np.ndarray
     prior: np.ndarray
 
-    def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the likeliest language of each text, and its probability."""
-        best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for run, buckets, starts in text_runs(texts):
-            total = np.tile(self.prior, (len(starts), 1))
-            for row in buckets:
-                total += np.add.reduceat(self.buckets[row], starts, dtype=np.float64)
-            best[run] = total.argmax(1)
-            score[run] = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
-        return best, score
+    def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest language of each text, and its probability; ``und`` and 0 for a text without a letter."""
+        names = np.array([*self.languages, UNKNOWN], object)
+        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        lettered = np.array([i for i, t in enumerate(texts) if t and LETTER.search(t)], np.int64)
+        if self.languages:
+            for run, buckets, starts in text_runs([texts[i] for i in lettered]):
+                total = np.tile(self.prior, (len(starts), 1))
+                for row in buckets:
+                    total += np.add.reduceat(self.buckets[row], starts, dtype=np.float64)
+                best[lettered[run]] = total.argmax(1)
+                score[lettered[run]] = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+        return names[best], score
 
 
 def train_languages(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> LanguageModel:
@@ -123,14 +128,24 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            texts, worded = batch.column(1).to_pylist(), np.array(batch.column(2).to_pylist(), bool)
-            best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-            if model.languages and worded.any():
-                best[worded], score[worded] = model.predict([t for t, has_letter in zip(texts, worded) if has_letter])
-            yield pa.record_batch([batch.column(0), pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
-
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(F.col("doc_id").cast("long"), "text", has_letter).mapInArrow(predict, PREDICTED)
+            names, score = shared.value.predict(batch.column(1).to_pylist())
+            yield pa.record_batch([batch.column(0), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, PREDICTED)
+
+
+def known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language of the model, by a score of at least ``min_score``.
+
+    All columns stay as they are, and no text is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, score = shared.value.predict(batch.column(text).to_pylist())
+            yield batch.filter(pa.array((names != UNKNOWN) & (score >= min_score), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
