@@ -18,9 +18,10 @@ comparisons, not n * n:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ LANES = np.uint64(0x5555555555555555)
 WIDE = 8  #: items from which on a region is also entered more deeply
 #: The next 4, 12 and 32 hashes of a label, as bits of a sketch word.
 DEEPER = (0xFF, 0xFFFFFF, -1)
+#: Hashes in the sketches that sort out the pairs of the second round.
+FINE_HASHES = 1024
 
 
 def minhashes(hashes: np.ndarray, starts: np.ndarray, n_hashes: int) -> np.ndarray:
@@ -80,16 +83,24 @@ def sketch_limit(n_hashes: int, similarity: float) -> int:
 
 
 def linked_components(
-    items: DataFrame, n_hashes: int, similarity: float, confirm: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
+    items: DataFrame,
+    n_hashes: int,
+    percent: int,
+    contents: Callable[[DataFrame], DataFrame],
+    shingles: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
     """``node`` and ``component`` of every item that is linked with another.
 
-    ``items`` has ``id``, ``keys`` (its region in each tree) and ``sketch``.
-    ``confirm`` takes the ids that share a region with others and returns a
-    function that keeps the true links of a table of pairs ``a``, ``b``.
+    Two items are linked if their shingle sets share at least ``percent``
+    hundredths of their union. ``items`` has ``id``, ``keys`` (its region in
+    each tree) and ``sketch``. ``contents`` takes the ids that share a region
+    with others and returns their ``id`` and ``content``; ``shingles`` turns the
+    bytes of a content into its distinct shingles.
     """
-    n_words = -(-n_hashes // 32)
-    close = differing_hashes(F.col("a_sketch"), F.col("b_sketch"), n_words) <= sketch_limit(n_hashes, similarity)
+
+    def close(n_hashes: int) -> Column:
+        differing = differing_hashes(F.col("a_sketch"), F.col("b_sketch"), -(-n_hashes // 32))
+        return differing <= sketch_limit(n_hashes, percent / 100)
 
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         return rows.select("key", *(F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "sketch", *more)))
@@ -98,21 +109,54 @@ def linked_components(
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("id").alias("n")).where("n > 1")
     members = keys.join(stored(shared, "regions"), "key").join(items.select("id", "sketch"), "id")
     members = stored(members, "region-items")
-    true_links = confirm(members.select("id").distinct())
+    full = stored(contents(members.select("id").distinct()), "contents")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        of = lambda side: full.select(F.col("id").alias(side), F.col("content").alias(f"{side}_content"))
+        both = pairs.select("a", "b").distinct().join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_content", "b_content")
+        return both.mapInArrow(_overlapping(percent, shingles), "a long, b long")
 
-    next_hashes = F.get("sketch", F.col("tree") % n_words)
+    next_hashes = F.get("sketch", F.col("tree") % -(-n_hashes // 32))
     deeper = members.where(F.col("n") > WIDE).select("*", F.explode(F.array(*(F.lit(m).cast("long") for m in DEEPER))).alias("depth"))
     deeper = deeper.select("id", F.xxhash64("key", "depth", next_hashes.bitwiseAND(F.col("depth"))).alias("key"), "sketch")
     inner = stored(deeper.groupBy("key").agg(F.min("id").alias("first")), "inner-regions")
     entered = members.select("id", "key", "sketch", "first").unionByName(deeper.join(inner, "key").select("id", "key", "sketch", "first"))
     pairs = side(entered.where("id > first"), "b").join(side(entered.where("id = first"), "a"), "key")
-    links = stored(true_links(pairs.where(close).select("a", "b").distinct()), "links")
+    links = stored(confirmed(pairs.where(close(n_hashes))), "links")
     components = stored(connected_components(links).withColumnRenamed("node", "id"), "first-components")
 
-    labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = members.select("id", "key").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    labelled = stored(labelled.join(stored(mixed.select("key"), "mixed-regions"), "key"), "mixed-items")
+    undecided = labelled.join(stored(mixed.select("key"), "mixed-regions"), "key")
+    undecided = stored(undecided.groupBy("id", "component").agg(F.collect_list("key").alias("regions")), "undecided")
+    sketches = full.join(undecided.select("id"), "id", "left_semi").mapInArrow(_fine_sketches(shingles), "id long, sketch array<long>")
+    undecided = stored(undecided.join(sketches, "id").select("*", F.explode("regions").alias("key")), "undecided-items")
     apart = (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component"))
-    pairs = side(labelled, "a", "component").join(side(labelled, "b", "component"), "key")
-    more = true_links(pairs.where(apart & close).select("a", "b").distinct())
-    return connected_components(links.unionByName(more))
+    once = F.array_min(F.array_intersect("a_regions", "b_regions")) == F.col("key")  # in one of the regions that both are in
+    pairs = side(undecided, "a", "component", "regions").join(side(undecided, "b", "component", "regions"), "key")
+    return connected_components(links.unionByName(confirmed(pairs.where(apart & close(FINE_HASHES) & once))))
+
+
+def _fine_sketches(shingles: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(np.frombuffer(x.as_buffer(), np.uint8)) for x in batch.column(1)]
+            found = [sketch(minhashes(mix(s), np.zeros(1, np.int64), FINE_HASHES))[0].view(np.int64) for s in sets]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "sketch"])
+
+    return make
+
+
+def _overlapping(percent: int, shingles: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps the pairs whose full sets overlap enough."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for a, b in zip(batch.column(2), batch.column(3)):
+                a, b = (shingles(np.frombuffer(x.as_buffer(), np.uint8)) for x in (a, b))
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return keep

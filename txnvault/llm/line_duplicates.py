@@ -9,7 +9,7 @@ union-find joins them. Of each component only the first line stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,19 +94,6 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["id", "keys", "sketch"])
 
 
-def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.unique(shingles(np.frombuffer(x.as_buffer(), np.uint8))) for x in (a, b))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return keep
-
-
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Find the lines that repeat an earlier line, exactly or with ``percent`` hundredths of their shingles in common.
 
@@ -123,7 +110,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     signatures = texts.mapInArrow(_signatures, "id long, keys array<long>, sketch array<long>")
     distinct = stored(signatures.groupBy("id").agg(F.any_value("keys").alias("keys"), F.any_value("sketch").alias("sketch")), "distinct-lines")
 
-    def confirm(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    def contents(ids: DataFrame) -> DataFrame:
         chosen = IdFilter(ids, "id")
 
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,16 +121,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                     yield pa.record_batch([signed(lines.hashes[hit]), pa.array(map(lines.text, hit), pa.binary())], ["id", "line"])
 
         picked = texts.select("text").mapInArrow(pick, "id long, line binary").join(ids, "id", "left_semi")
-        full = stored(picked.groupBy("id").agg(F.any_value("line").alias("line")), "line-texts")
-        of = lambda side: full.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line"))
-
-        def true_links(pairs: DataFrame) -> DataFrame:
-            both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_line", "b_line")
-            return both.mapInArrow(_similar(percent), "a long, b long")
-
-        return true_links
+        return picked.groupBy("id").agg(F.any_value("line").alias("content"))
 
-    components = stored(forest.linked_components(distinct, N_HASHES, percent / 100, confirm), "line-components")
+    distinct_shingles = lambda line: np.unique(shingles(line))
+    linked = forest.linked_components(distinct, N_HASHES, percent, contents, distinct_shingles)
+    components = stored(linked, "line-components")
     places = stored(texts.mapInArrow(_occurrences, "doc_id long, number int, line long"), "lines")
     place = F.struct("doc_id", "number")
     firsts = places.groupBy("line").agg(F.min(place).alias("first"), F.count("line").alias("n"))

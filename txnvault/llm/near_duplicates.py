@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,22 +75,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, bounds = shingle_sets(words)
             ids = batch.column(0)[words.first_text : words.first_text + words.n_texts]
             sets = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.record_batch([ids, pa.array(sets, pa.binary())], ["id", "shingles"])
-
-
-def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keeps the pairs whose sets have at least ``percent`` hundredths of their union in common."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return keep
+            yield pa.record_batch([ids, pa.array(sets, pa.binary())], ["id", "content"])
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -116,18 +101,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     items = worded.where("n_shingles > 1").join(equal.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
     items = items.select(F.col("doc_id").alias("id"), "keys", "sketch").dropDuplicates(["id"])
 
-    def confirm(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    def contents(ids: DataFrame) -> DataFrame:
         chosen = texts.join(ids, F.col("doc_id") == F.col("id"), "left_semi")
-        sets = stored(chosen.mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
-        of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_shingles"))
-
-        def true_links(pairs: DataFrame) -> DataFrame:
-            full = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_shingles", "b_shingles")
-            return full.mapInArrow(_similar(percent), "a long, b long")
-
-        return true_links
+        return chosen.mapInArrow(_sets, "id long, content binary")
 
-    linked = forest.linked_components(items, N_HASHES, percent / 100, confirm)
+    linked = forest.linked_components(items, N_HASHES, percent, contents, lambda content: content.view(np.uint64))
     groups = equal.join(linked, F.col("id") == F.col("node"), "left").select(
         "set_1", "set_2", F.coalesce("component", "id").alias("component_id")
     )
