@@ -54,6 +54,8 @@ def _host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("depth", F.size(F.split("key", r"\.")) - 1)
     )
     depths = [r.depth for r in begins.select("depth").distinct().orderBy("depth").collect()]  # a host name has at most 127 labels
+    if not depths:
+        return begins.select("key", "rules")
     slots = [f"slot_{d}" for d in depths]
     events = begins.select("key", F.lit(False).alias("is_host"), *(F.when(F.col("depth") == d, F.struct("key", "rules")).alias(s) for d, s in zip(depths, slots)))
     events = events.unionByName(hosts.select("key", F.lit(True).alias("is_host")), allowMissingColumns=True)
