@@ -107,10 +107,11 @@ def test_salted_join_equals_plain_join(spark):
         [("hot", i) for i in range(200)] + [("a", 1), ("b", 2), (None, 3)], "k string, v int"
     )
     small = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("a", "z"), ("c", "w")], "k string, s string")
-    assert hot_keys(large, "k") == ["hot"]
+    hot = hot_keys(large, "k", min_rows=100)
+    assert [r.k for r in hot.collect()] == ["hot"]
     for how in ("inner", "left"):
         plain = Counter(map(tuple, large.join(small, "k", how).collect()))
-        salted = Counter(map(tuple, salted_join(large, small, "k", how, salts=7).collect()))
+        salted = Counter(map(tuple, salted_join(large, small, "k", how, hot, salts=7).collect()))
         assert salted == plain
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
@@ -61,6 +62,17 @@ def test_redelivered_batch_adds_nothing(spark, sf001):
     assert read_landing(spark, f"{work}/landing").count() == rows.count()
 
 
+def test_a_new_checkpoint_adds_its_rows(spark, sf001):
+    work = tempfile.mkdtemp(prefix="txnvault-streams-")
+    messages = read_messages(spark, sf001)
+    late = F.col("load_date") >= F.lit(dt.datetime(2026, 2, 22))
+    messages.where(~late).write.parquet(f"{work}/first")
+    messages.where(late).write.parquet(f"{work}/second")
+    for name in ("first", "second", "first"):  # the first stream comes back with nothing new
+        stored = ingest.run_ingest(read_message_stream(spark, f"{work}/{name}"), f"{work}/landing", f"{work}/checkpoint-{name}")
+    assert Counter(rows_of(stored)) == Counter(rows_of(landing_rows(messages)))
+
+
 def test_alerts_match_rules(spark, sf001):
     alerts = stream_jobs.stream_anomaly_alerts(spark, sf001)
     reasons = Counter(r.anomaly_reason for r in alerts.collect())
@@ -72,16 +84,16 @@ def test_alerts_match_rules(spark, sf001):
     assert sum(reasons.values()) == expected
 
 
-def test_stream_vault_load_equals_rebuild(spark, sf001):
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_stream_vault_load_equals_rebuild(spark, sf001, latest_first):
     work = tempfile.mkdtemp(prefix="txnvault-svault-")
     topic = f"{work}/topic"
     messages = read_messages(spark, sf001)
-    # The landing side stamps loads in arrival order, so publish in that order.
     d = F.col("load_date")
     cuts = [dt.datetime(2026, 2, 5), dt.datetime(2026, 2, 22)]
-    messages.filter(d < F.lit(cuts[0])).write.mode("append").parquet(topic)
-    messages.filter((d >= F.lit(cuts[0])) & (d < F.lit(cuts[1]))).write.mode("append").parquet(topic)
-    messages.filter(d >= F.lit(cuts[1])).write.mode("append").parquet(topic)
+    chunks = [d < F.lit(cuts[0]), (d >= F.lit(cuts[0])) & (d < F.lit(cuts[1])), d >= F.lit(cuts[1])]
+    for chunk in reversed(chunks) if latest_first else chunks:
+        messages.filter(chunk).coalesce(1).write.mode("append").parquet(topic)
     q = ingest.start_vault_load(
         read_message_stream(spark, topic, max_files_per_trigger=1),
         f"{work}/landing",

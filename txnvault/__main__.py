@@ -7,11 +7,13 @@
     python -m txnvault refresh  --landing /data/landing --warehouse /data/warehouse [--layers raw,hubs,...]
     python -m txnvault marts    --warehouse /data/warehouse
     python -m txnvault checks   --warehouse /data/warehouse
+    python -m txnvault publish  --outbox /data/txn_outbox.parquet --brokers host:9092
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +21,7 @@ from txnvault.operators.audit import post_load_checks
 from txnvault.plans import refresh as rf
 from txnvault.session import configure
 from txnvault.sources.tables import read_landing
-from txnvault.sources.topic import read_message_stream, read_messages, read_topic
+from txnvault.sources.topic import publish, read_message_stream, read_messages, read_topic, to_messages
 from txnvault.streaming.ingest import DEFAULT_TRIGGER, backfill, start_ingest
 
 
@@ -44,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("load", help="merge new landing rows into the vault")
     p.add_argument("--landing", required=True)
     p.add_argument("--warehouse", required=True)
+    p.add_argument("--since", help="earliest load time to read again, such as 2026-02-05T00:00:00 (UTC), after a late backfill")
 
     p = sub.add_parser("refresh", help="full refresh: snapshot, vault, marts")
     p.add_argument("--landing", required=True)
@@ -53,8 +56,13 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("marts", help="rebuild the marts from the stored vault")
     p.add_argument("--warehouse", required=True)
 
-    p = sub.add_parser("checks", help="count key and parent violations of the stored vault")
+    p = sub.add_parser("checks", help="count key and parent violations of the stored vault; fail if there are any")
     p.add_argument("--warehouse", required=True)
+
+    p = sub.add_parser("publish", help="send outbox records to a topic as keyed JSON messages")
+    p.add_argument("--outbox", required=True, help="Parquet table of outbox records")
+    p.add_argument("--brokers", required=True, help="broker servers")
+    p.add_argument("--topic", default="transactions")
     return parser
 
 
@@ -76,14 +84,21 @@ def main(argv: list[str] | None = None) -> None:
         query = start_ingest(messages, args.landing, args.checkpoint, args.trigger, args.available_now)
         query.awaitTermination()
     elif args.command == "load":
-        rf.load_vault(spark, read_landing(spark, args.landing), args.warehouse)
+        since = args.since and int(dt.datetime.fromisoformat(args.since).replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)
+        rf.load_vault(spark, read_landing(spark, args.landing), args.warehouse, since=since)
     elif args.command == "refresh":
         layers = [s.strip() for s in args.layers.split(",") if s.strip()]
         rf.refresh(spark, read_landing(spark, args.landing), args.warehouse, layers).show(truncate=False)
     elif args.command == "marts":
         rf.refresh_marts(spark, args.warehouse).show(truncate=False)
     elif args.command == "checks":
-        post_load_checks(rf.Warehouse(spark, args.warehouse).vault()).show(50, truncate=False)
+        found = post_load_checks(rf.Warehouse(spark, args.warehouse).vault()).collect()  # a row per check
+        for r in found:
+            print(f"{r.check_name:14} {r.table_name:26} {r.column_name:34} {r.violations}")
+        if any(r.violations for r in found):
+            raise SystemExit("the stored vault breaks its checks")
+    elif args.command == "publish":
+        publish(to_messages(spark.read.parquet(args.outbox)), args.brokers, args.topic)
 
 
 if __name__ == "__main__":

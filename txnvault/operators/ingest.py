@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnvault.functions.hashing import hash_key, null_safe_hash_key
 from txnvault.functions.times import utc_year_month
@@ -19,30 +20,38 @@ REQUIRED_IDS = ["transaction_id", "customer_id", "merchant_id"]
 # valid amount inside the exact decimal used for totals.
 MAX_AMOUNT = 1e16
 
-
-
-# Quoted spellings of infinity the JSON reader accepts but the event schema
-# does not: only "NaN", "Infinity" and "-Infinity" are read as numbers.
-REJECTED_INFINITY_TEXT = ["+INF", "-INF", "+Infinity"]
+# Quoted amounts that count as numbers; strict parsing reads them as null.
+NON_FINITE_TEXT = {"NaN": "nan", "Infinity": "inf", "-Infinity": "-inf"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _parse(messages: DataFrame, keep: list[str]) -> DataFrame:
-    """Parse ``value`` once and expand the event next to the ``keep`` columns.
+    """Parse ``value`` once and expand the event next to the ``keep`` columns and ``_valid``.
+
+    ``_valid`` says whether the value is exactly one JSON object in valid UTF-8;
+    if not, all event fields are null. The JSON reader stops after the first
+    object, so the text is read as the only element of an array that has a field
+    after it: anything behind the object breaks the reading.
 
     The parse sits inside a generator so the optimizer cannot copy it into
-    each later filter or projection: every message is parsed exactly once.
-    An infinite amount is checked against its spelling, which reads the raw
-    text again for those rare rows only.
+    each later filter or projection: every message is parsed exactly once. Only
+    where no amount was read is its raw text looked at again.
     """
-    event = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
-    packed = F.struct(event.alias("_event"), F.col("value").alias("_raw"), *[F.col(c) for c in keep])
+    text = F.col("value").cast("string")
+    framed_schema = T.StructType([T.StructField("only", T.ArrayType(EVENT_SCHEMA)), T.StructField("closed", T.IntegerType())])
+    framed = F.from_json(F.concat(F.lit('{"only":['), text, F.lit('],"closed":1}')), framed_schema, STRICT_JSON)
+    packed = F.struct(framed.alias("_framed"), F.col("value").alias("_raw"), *[F.col(c) for c in keep])
     parsed = messages.select(F.inline(F.array(packed)))
-    amount = F.col("_event")["amount"]
-    infinite = (amount == F.lit(float("inf"))) | (amount == F.lit(float("-inf")))
+    event = F.get(F.col("_framed")["only"], F.lit(0))
+    alone = (F.col("_framed")["closed"] == 1) & (F.size(F.col("_framed")["only"]) == 1) & event.isNotNull()
+    valid = F.coalesce(alone & F.is_valid_utf8(F.col("_raw").cast("string")), F.lit(False))
     spelled = F.get_json_object(F.col("_raw").cast("string"), "$.amount")
-    checked = F.when(infinite & spelled.isin(*REJECTED_INFINITY_TEXT), F.lit(None).cast("double")).otherwise(amount)
-    fields = [checked.alias(c) if c == "amount" else F.col("_event")[c].alias(c) for c in EVENT_COLUMNS]
-    return parsed.select(*fields, *keep)
+    non_finite = F.lit(None).cast("double")
+    for spelling, number in NON_FINITE_TEXT.items():
+        non_finite = F.when(spelled == spelling, F.lit(float(number))).otherwise(non_finite)
+    amount = F.when(event["amount"].isNull(), non_finite).otherwise(event["amount"])
+    fields = [F.when(valid, amount if c == "amount" else event[c]).alias(c) for c in EVENT_COLUMNS]
+    return parsed.select(*fields, *keep, valid.alias("_valid"))
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
@@ -84,17 +93,12 @@ def filter_valid(parsed: DataFrame) -> DataFrame:
 def rejection_rules() -> list[tuple[str, Column]]:
     """(reason, condition) pairs in the order they are tested.
 
-    Expects the parsed event fields plus the raw ``value``. A value is
-    ``unparsable`` when it is null or not a JSON object; that extra check
-    runs only for rows whose fields all came back null.
+    Expects the parsed event fields plus ``_valid``: a value is ``unparsable``
+    when it is null or not exactly one JSON object.
     """
     amount = F.col("amount")
-    all_null = F.lit(True)
-    for c in EVENT_COLUMNS:
-        all_null = all_null & F.col(c).isNull()
-    not_an_object = F.col("value").isNull() | F.json_object_keys(F.col("value").cast("string")).isNull()
     return [
-        ("unparsable", all_null & not_an_object),
+        ("unparsable", ~F.col("_valid")),
         *[(f"missing_{c}", F.col(c).isNull()) for c in REQUIRED_IDS],
         ("missing_amount", amount.isNull()),
         ("non_positive_amount", amount <= F.lit(0.0)),
@@ -115,7 +119,7 @@ def rejected_events(messages: DataFrame) -> DataFrame:
     """Messages that validation drops, named by partition, offset and load stamp,
     with the first rule each breaks. Together with ``filter_valid`` they
     account for every message."""
-    parsed = _parse(messages, ["partition", "offset", "load_date", "value"])
+    parsed = _parse(messages, ["partition", "offset", "load_date"])
     return (
         parsed.withColumn("reason", rejection_reason())
         .filter(F.col("reason").isNotNull())

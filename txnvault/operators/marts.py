@@ -19,6 +19,7 @@ from txnvault.functions.rules import anomaly_reason, is_anomalous
 from txnvault.operators.dedup import latest
 from txnvault.operators.joins import hot_keys, salted_join
 from txnvault.schemas import ANOMALY_COLUMNS, SPENDING_COLUMNS, TOP_MERCHANTS_COLUMNS
+from txnvault.session import run_dir
 
 
 def current_versions(sat: DataFrame, key: str) -> DataFrame:
@@ -209,9 +210,9 @@ def anomaly_transactions(
     )
     link_keys = link.select("link_hash_key", "transaction_id", "customer_hash_key")
     linked = flagged.join(link_keys, "link_hash_key", "inner")
-    # One customer may own a large share of all transactions; its rows are
+    # One customer may own a large share of all anomalies; its rows are
     # spread over several tasks for the two customer joins.
-    hot = hot_keys(link_keys, "customer_hash_key")
+    hot = hot_keys(linked, "customer_hash_key")
     spread = ["link_hash_key", "load_date"]
     customer_ids = customers.select("customer_hash_key", "customer_id")
     with_customer = salted_join(linked, customer_ids, "customer_hash_key", hot=hot, spread_by=spread)
@@ -225,12 +226,14 @@ def anomaly_transactions(
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number rows 1..n in a total order without moving them into one task.
 
-    Rows are range-partitioned and sorted by ``order``; each partition numbers
-    its rows, and a table of partition sizes (one row per partition) gives the
-    offset of each partition.
+    Rows are range-partitioned by ``order``; each range numbers its rows, and a
+    table of range sizes (one row per range) gives the offset of each. The ranges
+    are stored first: planned twice, they could be cut at different rows.
     """
     pid = "_pid"
-    sorted_df = df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id())
+    path = f"{run_dir(df.sparkSession, 'ranges')}/rows"
+    df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id()).write.parquet(path)
+    sorted_df = df.sparkSession.read.parquet(path)
     local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy(pid).orderBy(*order)))
     sizes = local.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

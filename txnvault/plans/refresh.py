@@ -189,15 +189,25 @@ def build_vault(landing: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+#: Each mart's builder and the vault tables that it reads, in order.
+MART_SOURCES = {
+    "spending_by_category": (marts.spending_by_category, ["link_transaction", "sat_transaction_details"]),
+    "top_merchants": (marts.top_merchants, ["link_transaction", "sat_transaction_details", "hub_merchant"]),
+    "anomaly_transactions": (
+        marts.anomaly_transactions,
+        ["link_transaction", "sat_transaction_details", "hub_customer", "sat_customer_info"],
+    ),
+}
+
+
+def build_mart(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    """One mart, from the vault tables that ``read`` returns by name."""
+    build, sources = MART_SOURCES[name]
+    return build(*map(read, sources))
+
+
 def build_marts(v: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    link, details = v["link_transaction"], v["sat_transaction_details"]
-    return {
-        "spending_by_category": marts.spending_by_category(link, details),
-        "top_merchants": marts.top_merchants(link, details, v["hub_merchant"]),
-        "anomaly_transactions": marts.anomaly_transactions(
-            link, details, v["hub_customer"], v["sat_customer_info"]
-        ),
-    }
+    return {name: build_mart(name, v.__getitem__) for name in MARTS}
 
 
 def _satellite_rows(landing: DataFrame, name: str) -> DataFrame:
@@ -279,15 +289,20 @@ def load_vault(
     tables_to_load: Sequence[str] = VAULT_TABLES,
     retries: int = 3,
     compact_after: int = COMPACT_AFTER,
+    since: int | None = None,
+    wait_seconds: float = 1.0,
 ) -> Warehouse:
     """Merge landing rows into the stored vault, table by table.
 
     Each table reads only rows at or after its own high-water mark, so a
     table whose last load failed catches up on the next run, and loading the
-    same rows again changes nothing.
+    same rows again changes nothing. When rows with earlier load times have
+    landed since, ``since`` (microseconds since the epoch) names the earliest.
     """
     wh = Warehouse(spark, root)
     marks = {name: _table_mark(wh, name) for name in tables_to_load}
+    if since is not None:
+        marks = {name: mark if mark is None else min(mark, since) for name, mark in marks.items()}
     known = [m for m in marks.values() if m is not None]
     lowest = None if len(known) < len(marks) else min(known)
     end = high_water_mark(rows_since(landing, lowest))
@@ -297,7 +312,7 @@ def load_vault(
         mark = marks[name]
         rows = rows_since(landing, mark)
         load = _load_satellite if name in SATELLITES else _load_keyed
-        with_retries(lambda n=name, r=rows, m=mark: load(wh, r, n, m, end), retries)
+        with_retries(lambda n=name, r=rows, m=mark: load(wh, r, n, m, end), retries, wait_seconds)
         for table in [name, f"_seen/{name}"] if name in SATELLITES else [name]:
             wh.compact(table, compact_after)
     return wh
@@ -346,9 +361,8 @@ def refresh(
 
 def publish_marts(wh: Warehouse, retries: int = 3, names: Sequence[str] = MARTS) -> list[str]:
     """Rebuild marts from the stored vault tables, replacing each in full."""
-    built = build_marts(wh.vault())
     for name in names:
-        with_retries(lambda n=name: wh.write(n, built[n]), retries)
+        with_retries(lambda n=name: wh.write(n, build_mart(n, wh.read)), retries)
     return list(names)
 
 

@@ -103,7 +103,7 @@ def sat_customer_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    wh = _loaded_warehouse(spark, data_dir, name, rf.VAULT_TABLES)
+    wh = _loaded_warehouse(spark, data_dir, name, rf.MART_SOURCES[name][1])
     rf.publish_marts(wh, names=[name])
     return wh.read(name)
 

@@ -7,7 +7,7 @@ and splits skewed partitions at run time.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -33,30 +33,24 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (a local
-    session in tests or on a laptop) is a fresh temporary folder set.
+    Read from ``spark.checkpoint.dir``. A session that runs in a single process
+    (master ``local``) gets a fresh temporary folder if it has none; on a cluster
+    each machine would write to its own disk, so there it is an error.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        try:
-            conf = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            conf = None
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="txnvault-")
-    spark.sparkContext.setCheckpointDir(conf)
-    return spark.sparkContext.getCheckpointDir() or conf
+    context = spark.sparkContext
+    current = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
+    if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="txnvault-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(current)
+    return context.getCheckpointDir() or current
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base.rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:") :], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{shared_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -240,11 +240,12 @@ def ensure_landing(spark: SparkSession, location: str) -> None:
         make_dirs(spark, location)
 
 
-def batch_name(batch_id: int | None = None, prefix: str = "stream") -> str:
-    """Folder name of one append: the stream's batch id, or a unique name for
-    a one-off batch append."""
+def batch_name(batch_id: int | None = None, stream: str = "stream") -> str:
+    """Folder name of one append: the stream's own id with its batch id, or a
+    unique name for a one-off batch append. Batch ids restart at 0 with a new
+    checkpoint, so they name a batch only together with the stream."""
     if batch_id is not None:
-        return f"{prefix}-{batch_id:012d}"
+        return f"{stream}-{batch_id:012d}"
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"batch-{stamp}-{uuid.uuid4().hex[:8]}"
 

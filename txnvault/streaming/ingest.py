@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnvault.functions.rules import anomaly_reason, is_anomalous
@@ -21,6 +22,8 @@ from txnvault.plans.refresh import VAULT_TABLES, Warehouse, load_vault
 from txnvault.sources.tables import append_raw, batch_name, ensure_landing, read_landing
 
 DEFAULT_TRIGGER = "10 seconds"
+#: Where Spark keeps the id of the streaming query that runs a callback.
+STREAM_ID = "sql.streaming.queryId"
 ALERT_COLUMNS = [
     "transaction_id",
     "customer_id",
@@ -41,12 +44,17 @@ def _start(writer, trigger: str | None, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def batch_sink(landing_path: str) -> Callable[[DataFrame, int], None]:
+def batch_sink(landing_path: str, stream: str | None = None) -> Callable[[DataFrame, int], None]:
     """Callback for ``foreachBatch``: append a micro-batch of landing rows
-    under its batch id; an id already written and empty batches are skipped."""
+    under its stream and batch id; one already written and empty ones are skipped.
+
+    ``stream`` defaults to the running query's id, which its checkpoint keeps:
+    a restart continues the stream's batches, and a new checkpoint begins others.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        append_raw(batch, landing_path, batch_name(batch_id))
+        running = batch.sparkSession.sparkContext.getLocalProperty(STREAM_ID)
+        append_raw(batch, landing_path, batch_name(batch_id, stream or running or "stream"))
 
     return sink
 
@@ -126,15 +134,17 @@ def start_vault_load(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Per micro-batch: append its landing rows, then merge them into the
-    six vault tables by key. The vault loader reads landing rows at or after
-    each table's high-water mark, so a re-delivered batch changes nothing."""
+    six vault tables by key. The vault loader reads landing rows from the
+    batch's earliest load time or each table's high-water mark on, whichever is
+    earlier, so late-stamped batches count and a re-delivered one changes nothing."""
     spark = messages.sparkSession
     ensure_landing(spark, landing_path)
     append = batch_sink(landing_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         append(batch, batch_id)
-        load_vault(spark, read_landing(spark, landing_path), warehouse_root)
+        since = batch.agg(F.min(F.unix_micros("load_date"))).first()[0]
+        load_vault(spark, read_landing(spark, landing_path), warehouse_root, since=since)
 
     writer = landing_rows(messages).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _start(writer, trigger, available_now)
