@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnvault import session
-from txnvault.operators import ingest, marts
+from txnvault.operators import ingest, marts, monitoring
 from txnvault.operators.audit import VAULT_KEYS, post_load_checks
 from txnvault.plans import jobs
 from txnvault.plans import refresh as rf
@@ -57,6 +57,16 @@ def test_what_is_not_one_json_object_is_unparsable(spark, value):
     assert [r.reason for r in ingest.rejected_events(message).collect()] == ["unparsable"]
 
 
+def test_lost_offsets_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(monitoring, "OFFSET_BLOCK", 10)
+    # Made-up offsets: a gap within a block, one over two blocks, a repeated row, and a partition without gaps.
+    offsets = [(0, o) for o in (3, 4, 4, 7, 9, 31, 32)] + [(1, o) for o in (9, 10, 11)]
+    rows = spark.createDataFrame([("t", p, o) for p, o in offsets], "topic string, partition int, offset long")
+    rows = rows.withColumn("load_date", F.timestamp_seconds("offset"))
+    found = monitoring.lost_offsets(rows).withColumns({c: F.unix_seconds(c) for c in ("load_date_before", "load_date_after")})
+    assert sorted(map(tuple, found.collect())) == [("t", 0, 5, 6, 2, 4, 7), ("t", 0, 8, 8, 1, 7, 9), ("t", 0, 10, 30, 21, 9, 31)]
+
+
 def test_checks_count_planted_violations(spark, sf001):
     tables = rf.build_vault(jobs.landing(spark, sf001))
     tables = {name: spark.createDataFrame(df.limit(40).collect(), df.schema) for name, df in tables.items()}

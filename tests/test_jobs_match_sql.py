@@ -6,12 +6,14 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, scale_dir
-from txnvault.plans import jobs
+from txnvault.plans import jobs, stored_jobs
 from txnvault.plans import jobs_sql as sql
 
 # (job, reference SQL, column the rows must be sorted by descending, if any)
 CASES = {
     "parse_events": (jobs.parse_events, sql.PARSE_EVENTS_SQL, None),
+    "settlement_times": (jobs.settlement_times, sql.SETTLEMENT_TIMES_SQL, None),
+    "payment_facts": (stored_jobs.payment_facts, sql.PAYMENT_FACTS_SQL, None),
     "filter_valid": (jobs.filter_valid, sql.FILTER_VALID_SQL, None),
     "rejected_events": (jobs.rejected_events, sql.REJECTED_EVENTS_SQL, None),
     "add_hash_keys": (jobs.add_hash_keys, sql.ADD_HASH_KEYS_SQL, None),

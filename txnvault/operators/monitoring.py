@@ -3,7 +3,7 @@ re-enqueued outbox entries and late arrivals."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnvault.functions.times import parse_utc, utc_hour
@@ -121,3 +121,33 @@ def customer_country_moves(customers: DataFrame, history: DataFrame) -> DataFram
         F.col("prev_load_date").alias("from_load_date"),
         F.col("load_date").alias("to_load_date"),
     )
+
+
+# Offsets of a topic partition that are compared together.
+OFFSET_BLOCK = 100_000
+
+
+def lost_offsets(messages: DataFrame) -> DataFrame:
+    """Runs of offsets that are missing between received ones, per topic partition.
+
+    A topic has few partitions, so offsets are compared in blocks; a block's first
+    offset is compared with the last one of the block before it. Offsets below the
+    first and above the last received one are no gap; repeated rows change nothing.
+    """
+    part = ["topic", "partition"]
+    seen = messages.groupBy(*part, "offset").agg(F.min("load_date").alias("load_date"))
+    seen = seen.withColumn("block", F.floor(F.col("offset") / OFFSET_BLOCK)).withColumn("at", F.struct("offset", "load_date"))
+    in_block = Window.partitionBy(*part, "block").orderBy("offset")
+    blocks = seen.groupBy(*part, "block").agg(F.max("at").alias("last"))
+    blocks = blocks.select(*part, "block", F.lag("last").over(Window.partitionBy(*part).orderBy("block")).alias("last_before"))
+    paired = seen.withColumn("before", F.lag("at").over(in_block)).join(blocks, [*part, "block"])
+    before = F.coalesce("before", "last_before")
+    gaps = paired.withColumn("before", before).where(F.col("offset") > F.col("before")["offset"] + 1)
+    return gaps.select(
+        *part,
+        (F.col("before")["offset"] + 1).alias("first_missing"),
+        (F.col("offset") - 1).alias("last_missing"),
+        (F.col("offset") - F.col("before")["offset"] - 1).alias("missing_count"),
+        F.col("before")["load_date"].alias("load_date_before"),
+        F.col("load_date").alias("load_date_after"),
+    )

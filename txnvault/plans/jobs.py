@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.functions.hashing import null_safe_hash_key
-from txnvault.operators import audit, ingest, marts, monitoring, vault
+from txnvault.operators import audit, ingest, marts, monitoring, payments, vault
 from txnvault.operators.dedup import keep_one
 from txnvault.schemas import CUSTOMER_ATTRIBUTES, HASH_KEYS, LANDING_SORT_KEY
 from txnvault.sources.topic import CATALOG_TABLE, OUTBOX_TABLE, read_messages, table_path, to_messages
@@ -318,6 +318,15 @@ def outbox_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.parse_events(messages)
 
 
+# Payments
+
+
+def settlement_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: settled and open pending payments, and how long settlement took."""
+    rows = landing(spark, data_dir)
+    return payments.settlement_times(rows, vault.link_transaction(rows), vault.hub_merchant(rows))
+
+
 # Feed health and fraud patterns
 
 

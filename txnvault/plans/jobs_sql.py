@@ -601,3 +601,32 @@ FROM (
 ) p JOIN hub_customer h USING (customer_hash_key)
 WHERE p.from_load_date IS NOT NULL AND p.from_country IS DISTINCT FROM p.to_country""",
 )
+
+SETTLEMENT_TIMES_SQL = _with(
+    VAULT_CTE,
+    """SELECT merchant_id, count(seconds) AS settled_count, count(*) - count(seconds) AS open_count,
+  CAST(quantile_disc(seconds, 0.5) AS BIGINT) AS median_seconds, CAST(quantile_disc(seconds, 0.95) AS BIGINT) AS p95_seconds
+FROM (
+  SELECT p.transaction_hash_key, date_diff('second', p.pending, min(l.load_date)) AS seconds
+  FROM (SELECT transaction_hash_key, min(load_date) AS pending FROM landing WHERE status = 'pending' GROUP BY 1) p
+  LEFT JOIN landing l ON l.transaction_hash_key = p.transaction_hash_key AND l.load_date >= p.pending
+    AND l.status IN ('completed', 'failed')
+  GROUP BY p.transaction_hash_key, p.pending
+) t
+JOIN link_transaction k ON k.link_hash_key = t.transaction_hash_key
+JOIN hub_merchant m USING (merchant_hash_key)
+GROUP BY merchant_id""",
+)
+
+_FIRST_ROW = _pick("landing", "transaction_hash_key", FIRST_ORDER)
+_LAST_ROW = _pick("landing", "transaction_hash_key", LAST_ORDER)
+PAYMENT_FACTS_SQL = _with(
+    VAULT_CTE,
+    f"""SELECT f.transaction_hash_key, f.transaction_id, f.customer_id, f.account_id, f.merchant_id,
+  s.amount, s.currency, s.status, s.category, s.is_suspicious,
+  c.customer_name, c.customer_email, c.customer_country, c.load_date AS customer_since, f.load_date AS first_load_date
+FROM ({_FIRST_ROW}) f
+JOIN ({_LAST_ROW}) s USING (transaction_hash_key)
+ASOF JOIN sat_customer_info_consecutive c
+  ON f.customer_hash_key = c.customer_hash_key AND f.load_date >= c.load_date""",
+)

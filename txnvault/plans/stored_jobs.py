@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.functions.times import utc_year_month
-from txnvault.operators import audit, ingest, marts
+from txnvault.operators import audit, ingest, marts, payments, vault
 from txnvault.operators.ingest import landing_rows
 from txnvault.plans import refresh as rf
 from txnvault.session import run_dir
-from txnvault.sources.tables import append_batch, read_appended, write_partitioned
+from txnvault.sources.tables import append_batch, overwrite, read_appended, write_partitioned
 from txnvault.sources.topic import read_messages
 from txnvault.streaming.ingest import backfill
 
@@ -143,3 +143,11 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     append_batch(rejected, location, sort_by=("load_date", "partition", "offset"))
     stored = read_appended(spark, location, rejected.schema)
     return (stored if stored is not None else rejected.limit(0)).select("partition", "offset", "load_date", "reason")
+
+
+def payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment mart as stored: each payment once, with the customer as of its first landing."""
+    work = run_dir(spark, "payment-facts")
+    rows = backfill(read_messages(spark, data_dir), f"{work}/landing")
+    facts = payments.payment_facts(rows, vault.sat_customer_info(rows, changes="consecutive"))
+    return overwrite(facts, f"{work}/warehouse/gold/payment_facts", ["transaction_hash_key"])
