@@ -24,6 +24,9 @@ from txnvault.llm.id_filter import IdFilter
 from txnvault.llm.store import stored
 from txnvault.llm.words import Words, read_words, signed
 
+#: Texts written back at a time.
+OUTPUT_ROWS = 500
+
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` consecutive values."""
@@ -94,7 +97,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     repeats = repeated_windows(texts, length)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, OUTPUT_ROWS) for b in batches for i in range(0, len(b), OUTPUT_ROWS)):
             n_words, n_removed, left = [], [], []
             for text, starts in zip(batch.column(1), batch.column(2)):
                 words = (text.as_py() or "").encode().split()  # at the same bytes as everywhere here
