@@ -98,3 +98,8 @@ def test_keep_one_combines_on_the_map_side(spark, sf001):
 def test_hot_customer_is_salted_in_the_anomaly_joins(spark, sf001):
     plan = _plan(jobs.anomaly_transactions(spark, sf001))
     assert "_salt" in plan and "xxhash64" in plan
+
+
+def test_status_changes_read_the_messages_at_most_twice(spark, sf001):
+    plan = _plan(jobs.status_corrections(spark, sf001))
+    assert len(re.findall(r"FileScan parquet", plan)) <= 2

@@ -108,7 +108,8 @@ def customer_current_profile(customers: DataFrame, history: DataFrame) -> DataFr
 
 def status_corrections(link: DataFrame, details_history: DataFrame) -> DataFrame:
     """Every status change between adjacent details versions of a transaction."""
-    paired = with_previous(details_history.select("link_hash_key", "load_date", "status"), "link_hash_key", "load_date", ["status"])
+    history = details_history.select("link_hash_key", "load_date", "status")
+    paired = with_previous(history, "link_hash_key", "load_date", ["status"], bucket=None)
     moves = paired.filter(F.col("prev_load_date").isNotNull() & changed("status", "prev_status"))
     return moves.join(link.select("link_hash_key", "transaction_id"), "link_hash_key").select(
         "transaction_id",

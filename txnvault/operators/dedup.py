@@ -55,7 +55,7 @@ def with_previous(
     key: str | Sequence[str],
     order_col: str,
     columns: Sequence[str],
-    bucket: str = "day",
+    bucket: str | None = "day",
     prefix: str = "prev_",
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
@@ -66,10 +66,13 @@ def with_previous(
     The order must be total within a key: pass ``tie_break`` columns when
     ``order_col`` can repeat. Key columns must not be null (hash keys never
     are): the boundary lookup is a plain equi-join, so the rows keep the
-    partitioning of the look-back window and are not shuffled again. The look-back runs per (key, time bucket); the
+    partitioning of the look-back window and are not shuffled again.
+
+    The look-back runs per (key, time bucket); the
     previous row of a bucket's first row comes from a summary holding the
     last row of each (key, bucket), whose per-key window spans only the key's
-    active buckets.
+    active buckets. With ``bucket=None`` the look-back runs per key at once,
+    which is cheaper where no key has many rows.
     """
     keys = [key] if isinstance(key, str) else list(key)
     columns = list(columns)
@@ -77,6 +80,9 @@ def with_previous(
     b = "_bucket"
     prev_order = f"{prefix}{order_col}"
     carried_cols = [*order, *[c for c in columns if c not in order]]
+    if bucket is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumns({f"{prefix}{c}": F.lag(c).over(whole) for c in [order_col, *columns]})
     rows = df.withColumn(b, F.date_trunc(bucket, F.col(order_col)))
 
     local = Window.partitionBy(*keys, b).orderBy(*order)
@@ -102,9 +108,9 @@ def changed(current: str | Column, previous: str | Column) -> Column:
     return ~cur.eqNullSafe(prev)
 
 
-def consecutive_changes(df: DataFrame, key: str, order_col: str, value_col: str) -> DataFrame:
+def consecutive_changes(df: DataFrame, key: str, order_col: str, value_col: str, bucket: str | None = "day") -> DataFrame:
     """Keep a key's first row and every row whose ``value_col`` differs from
     the row just before it, so A, B, A keeps three rows and A, A keeps one."""
-    with_prev = with_previous(df, key, order_col, [value_col])
+    with_prev = with_previous(df, key, order_col, [value_col], bucket)
     keep = F.col(f"prev_{order_col}").isNull() | changed(value_col, f"prev_{value_col}")
     return with_prev.filter(keep).select(*df.columns)

@@ -86,13 +86,15 @@ def satellite_versions(
     parent_key: str,
     digest,
     changes: str = "distinct",
+    bucket: str | None = "day",
 ) -> DataFrame:
     """Versions of a parent's attributes, as full landing rows plus ``hashdiff``.
 
     ``distinct``: the first row of each (parent, hashdiff), then the last of
     those per (parent, load_date); a return to an earlier value is not stored
     again. ``consecutive``: the last row per (parent, load_date), then only
-    rows whose digest differs from the previous load's.
+    rows whose digest differs from the previous load's; ``bucket`` spreads a
+    parent with very many versions (see ``with_previous``).
     """
     rows = landing.withColumn("hashdiff", digest)
     if changes == "distinct":
@@ -100,14 +102,14 @@ def satellite_versions(
         return keep_one(first_seen, [parent_key, "load_date"], LANDING_SORT_KEY, "last")
     if changes == "consecutive":
         per_load = keep_one(rows, [parent_key, "load_date"], LANDING_SORT_KEY, "last")
-        return consecutive_changes(per_load, parent_key, "load_date", "hashdiff")
+        return consecutive_changes(per_load, parent_key, "load_date", "hashdiff", bucket)
     raise ValueError("changes must be 'distinct' or 'consecutive'")
 
 
 def sat_transaction_details(landing: DataFrame, changes: str = "distinct") -> DataFrame:
     """Details satellite keyed by (link_hash_key, load_date)."""
     keyed = landing.withColumn("link_hash_key", F.col("transaction_hash_key"))
-    versions = satellite_versions(keyed, "link_hash_key", details_hashdiff(), changes)
+    versions = satellite_versions(keyed, "link_hash_key", details_hashdiff(), changes, bucket=None)
     return versions.select(*SAT_DETAILS_COLUMNS)
 
 
