@@ -8,9 +8,9 @@ key, so items that are alone in a region drop out early.
 Links are confirmed in two rounds, so a group of n similar items costs about n
 comparisons, not n * n:
 
-1. Every item is compared with the first item of each of its regions. In a wide
-   region that item tells little, so there the labels are followed deeper, and
-   the item is compared with its neighbours of longer common prefixes as well.
+1. Every item looks at the first item of each of its regions. In a wide region
+   that item tells little, so there the labels are followed deeper, to neighbours
+   of longer common prefixes. It is compared with the likeliest of them all.
 2. In the regions whose items are still in different components, every pair from
    different components is compared. So no link that matters for the components
    is lost to the first round.
@@ -88,6 +88,7 @@ def linked_components(
     percent: int,
     contents: Callable[[DataFrame], DataFrame],
     shingles: Callable[[np.ndarray], np.ndarray],
+    fine_hashes: int = FINE_HASHES,
 ) -> DataFrame:
     """``node`` and ``component`` of every item that is linked with another.
 
@@ -95,16 +96,16 @@ def linked_components(
     hundredths of their union. ``items`` has ``id``, ``keys`` (its region in
     each tree) and ``sketch``. ``contents`` takes the ids that share a region
     with others and returns their ``id`` and ``content``; ``shingles`` turns the
-    bytes of a content into its distinct shingles.
+    bytes of a content into its distinct shingles. ``fine_hashes`` is the size
+    of the sketches that sort out the pairs of the second round.
     """
-
-    def close(n_hashes: int) -> Column:
-        differing = differing_hashes(F.col("a_sketch"), F.col("b_sketch"), -(-n_hashes // 32))
-        return differing <= sketch_limit(n_hashes, percent / 100)
+    differing = lambda n_hashes: differing_hashes(F.col("a_sketch"), F.col("b_sketch"), -(-n_hashes // 32))
+    close = lambda n_hashes: differing(n_hashes) <= sketch_limit(n_hashes, percent / 100)
 
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         return rows.select("key", *(F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "sketch", *more)))
 
+    # The regions that hold more than one item.
     keys = items.select("id", F.posexplode("keys").alias("tree", "key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("id").alias("n")).where("n > 1")
     members = keys.join(stored(shared, "regions"), "key").join(items.select("id", "sketch"), "id")
@@ -116,32 +117,35 @@ def linked_components(
         both = pairs.select("a", "b").distinct().join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_content", "b_content")
         return both.mapInArrow(_overlapping(percent, shingles), "a long, b long")
 
+    # First round: each item with the likeliest of the first ones in its regions, and in the deeper ones inside wide regions.
     next_hashes = F.get("sketch", F.col("tree") % -(-n_hashes // 32))
-    deeper = members.where(F.col("n") > WIDE).select("*", F.explode(F.array(*(F.lit(m).cast("long") for m in DEEPER))).alias("depth"))
-    deeper = deeper.select("id", F.xxhash64("key", "depth", next_hashes.bitwiseAND(F.col("depth"))).alias("key"), "sketch")
+    deeper = members.where(F.col("n") > WIDE).select("*", F.explode(F.array(*(F.lit(m).cast("long") for m in DEEPER))).alias("bits"))
+    deeper = deeper.select("id", F.xxhash64("key", "bits", next_hashes.bitwiseAND(F.col("bits"))).alias("key"), "sketch")
     inner = stored(deeper.groupBy("key").agg(F.min("id").alias("first")), "inner-regions")
     entered = members.select("id", "key", "sketch", "first").unionByName(deeper.join(inner, "key").select("id", "key", "sketch", "first"))
     pairs = side(entered.where("id > first"), "b").join(side(entered.where("id = first"), "a"), "key")
-    links = stored(confirmed(pairs.where(close(n_hashes))), "links")
+    links = confirmed(pairs.where(close(n_hashes)).groupBy("b").agg(F.min_by("a", differing(n_hashes)).alias("a")))
     components = stored(connected_components(links).withColumnRenamed("node", "id"), "first-components")
 
+    # Second round: pairs from different components, in the regions that still hold several.
     labelled = members.select("id", "key").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     undecided = labelled.join(stored(mixed.select("key"), "mixed-regions"), "key")
     undecided = stored(undecided.groupBy("id", "component").agg(F.collect_list("key").alias("regions")), "undecided")
-    sketches = full.join(undecided.select("id"), "id", "left_semi").mapInArrow(_fine_sketches(shingles), "id long, sketch array<long>")
+    sketches = full.join(undecided.select("id"), "id", "left_semi").mapInArrow(_fine_sketches(shingles, fine_hashes), "id long, sketch array<long>")
     undecided = stored(undecided.join(sketches, "id").select("*", F.explode("regions").alias("key")), "undecided-items")
     apart = (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component"))
     once = F.array_min(F.array_intersect("a_regions", "b_regions")) == F.col("key")  # in one of the regions that both are in
     pairs = side(undecided, "a", "component", "regions").join(side(undecided, "b", "component", "regions"), "key")
-    return connected_components(links.unionByName(confirmed(pairs.where(apart & close(FINE_HASHES) & once))))
+    more = confirmed(pairs.where(apart & close(128) & close(fine_hashes) & once))
+    return connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
-def _fine_sketches(shingles: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _fine_sketches(shingles: Callable[[np.ndarray], np.ndarray], n_hashes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(np.frombuffer(x.as_buffer(), np.uint8)) for x in batch.column(1)]
-            found = [sketch(minhashes(mix(s), np.zeros(1, np.int64), FINE_HASHES))[0].view(np.int64) for s in sets]
+            found = [sketch(minhashes(mix(s), np.zeros(1, np.int64), n_hashes))[0].view(np.int64) for s in sets]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "sketch"])
 
     return make
@@ -152,9 +156,12 @@ def _overlapping(percent: int, shingles: Callable[[np.ndarray], np.ndarray]) ->
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (shingles(np.frombuffer(x.as_buffer(), np.uint8)) for x in (a, b))
+            linked, last_id, last_set = [], None, None
+            for b_id, a, b in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+                a = shingles(np.frombuffer(a.as_buffer(), np.uint8))
+                if b_id != last_id:  # the pairs of an item follow one another
+                    last_id, last_set = b_id, shingles(np.frombuffer(b.as_buffer(), np.uint8))
+                b = last_set
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(linked, pa.bool_()))

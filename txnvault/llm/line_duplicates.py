@@ -26,6 +26,8 @@ from txnvault.llm.words import SPACE, column_bytes, hash_ranges, mix, runs, sign
 SHINGLE = 8
 #: Eight bands of three hashes: a pair of similarity 0.8 is found 997 times in 1,000, one of 0.9 always.
 N_HASHES, BAND_HASHES = 24, 3
+#: Lines can be long, so the sketches of doubtful ones are shorter than those of documents.
+FINE_HASHES = 256
 
 
 @dataclass
@@ -124,7 +126,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return picked.groupBy("id").agg(F.any_value("line").alias("content"))
 
     distinct_shingles = lambda line: np.unique(shingles(line))
-    linked = forest.linked_components(distinct, N_HASHES, percent, contents, distinct_shingles)
+    linked = forest.linked_components(distinct, N_HASHES, percent, contents, distinct_shingles, FINE_HASHES)
     components = stored(linked, "line-components")
     places = stored(texts.mapInArrow(_occurrences, "doc_id long, number int, line long"), "lines")
     place = F.struct("doc_id", "number")
