@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import components
+from txnvault.llm import embedding_duplicates
 from txnvault.llm.embedding_duplicates import linked_embeddings
 from txnvault.llm.url_rules import judge_urls
 
@@ -58,5 +59,21 @@ def test_links_equal_brute_force(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("block", [10_000, 900])
+def test_every_link_of_a_large_group_is_found(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", block)
+    rng = np.random.default_rng(4)
+    # Made-up vectors: a third lie about one direction, and some of the rest in pairs.
+    group = rng.normal(size=64) + 0.2 * rng.normal(size=(4_000, 64))
+    others = rng.normal(size=(7_000, 64))
+    vectors = np.concatenate([group, others, others[:1_000] + 0.2 * rng.normal(size=(1_000, 64))]).astype(np.float32)
+    rows = [(i, v) for i, v in enumerate(vectors.tolist())]
+    found = {r.vec_id: r for r in linked_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)).collect()}
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    times = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert [found[i].n_links for i in range(len(rows))] == times.tolist()
+    assert {found[i].component_id for i in range(4_000)} == {0}
+
+
 def test_no_vectors(spark):
     assert linked_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

@@ -1,15 +1,20 @@
-"""Near-duplicate embeddings, found with a forest of random-projection trees.
-
-A tree splits the vectors in two by their projection on a random direction,
-again and again. The vectors about a split go to both sides, so close vectors
-are seldom parted, and many trees are grown. The vectors of a leaf are all
-compared, in double precision.
-
-The splits are fitted on a sample, and every vector is then led to its leaves.
-A leaf returns a row for each of its vectors, never its pairs: how many links it
-has there, and the smallest vector it hangs together with. A link seen in
-several leaves counts in the first one only, which the vectors' lists of leaves
-show.
+"""Near-duplicate embeddings: dense regions compared whole, the rest found with random-projection trees.
+
+A vector with many others near it is a pivot, found on a sample. The vectors
+linked with a pivot form its region, and their own links all lie within twice
+the linking angle of the pivot, so comparing a region with that surrounding
+finds every one of them, once.
+
+The vectors of no region go through a forest. A tree splits them in two by their
+projection on a random direction, again and again. The vectors about a split go
+to both sides, so close vectors are seldom parted, and many trees are grown. A
+link seen in several leaves counts in the first one only, which the vectors'
+lists of leaves show.
+
+Regions and leaves are cut into blocks by their estimated size, and each task
+compares two blocks, in double precision. It returns a row for each of its
+vectors, never its pairs: how many links it has there, and the smallest vector
+it hangs together with.
 """
 
 from __future__ import annotations
@@ -30,7 +35,10 @@ LEAF_VECTORS = 800  #: vectors that a leaf should have
 SPILL = 0.1  #: share of a node's vectors that go to both sides
 SAMPLE_VECTORS = 40_000  #: vectors that the splits are fitted on
 MIN_SAMPLE = 20  #: sampled vectors from which on a node is split
-BLOCK = 512  #: rows of a leaf compared at a time
+STRIP = 512  #: rows compared with a block at a time
+BLOCK_VECTORS = 10_000  #: vectors that a task compares with as many others
+PIVOT_SAMPLE = 20_000  #: vectors among which pivots are looked for
+PIVOT_LINKS = 100  #: vectors that a pivot should bring into its region
 
 
 @dataclass
@@ -43,7 +51,7 @@ class Forest:
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and leaf of every place that a vector is led to."""
-        rows, found = [], []
+        rows, found = [np.zeros(0, int)], [np.zeros(0, int)]
         for tree, directions in enumerate(self.directions):
             at = [(tree, np.arange(len(vectors)))]
             for direction in directions:
@@ -90,6 +98,74 @@ def grow_forest(sample: np.ndarray, n_vectors: int, n_trees: int = N_TREES, seed
     return Forest(directions, np.array(bounds), np.array(children))
 
 
+def find_pivots(sample: np.ndarray, n_vectors: int, cosine: float) -> np.ndarray:
+    """Sampled unit vectors that each link with many of all ``n_vectors`` that no earlier one links with."""
+    sample = sample[:PIVOT_SAMPLE]
+    least = max(MIN_SAMPLE, PIVOT_LINKS * len(sample) / max(n_vectors, 1))
+    strips = range(0, len(sample), STRIP)
+    near = np.concatenate([np.zeros(0, int), *((sample[i : i + STRIP] @ sample.T >= cosine).sum(1) for i in strips)])
+    free, pivots = np.ones(len(sample), bool), []
+    for i in np.argsort(-near, kind="stable")[: (near >= least).sum()]:
+        if free[i]:
+            linked = free & (sample @ sample[i] >= cosine)
+            if linked.sum() >= least:
+                free &= ~linked
+                pivots.append(i)
+    return sample[pivots]
+
+
+@dataclass
+class Places:
+    """Where vectors are compared: regions come first, then the forest's nodes, each cut into blocks."""
+
+    pivots: np.ndarray
+    forest: Forest
+    cosine: float
+    blocks: np.ndarray  # place: number of its blocks
+    first_tile: np.ndarray  # place: number of its first pair of blocks
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_vectors: int, cosine: float) -> Places:
+        pivots = find_pivots(sample, n_vectors, cosine)
+        rest = sample[(sample @ pivots.T < cosine).all(1)]
+        forest = grow_forest(rest, round(n_vectors * len(rest) / max(len(sample), 1)))
+        n_places = len(pivots) + len(forest.children)
+        places = cls(pivots, forest, cosine, np.ones(n_places, np.int64), np.arange(n_places))
+        sizes = np.zeros(n_places)
+        for start in range(0, len(sample), 2000):
+            sizes += np.bincount(places.find(sample[start : start + 2000])[2], minlength=n_places)
+        places.blocks = np.maximum(1, np.ceil(sizes * n_vectors / max(len(sample), 1) / BLOCK_VECTORS)).astype(np.int64)
+        places.first_tile = np.cumsum(places.blocks**2) - places.blocks**2
+        return places
+
+    def find(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's region (-1 for none), and row and place of every place that a vector is led to."""
+        region, inside, at = np.full(len(vectors), -1), np.zeros(0, int), np.zeros(0, int)
+        if len(self.pivots):
+            near = vectors @ self.pivots.T
+            region = np.where(near.max(1) >= self.cosine, near.argmax(1), -1)
+            reach = 2 * self.cosine**2 - 1 if self.cosine > 0 else -1.0  # cosine of twice the angle
+            # Two regions are compared where the first one is.
+            wanted = (region[:, None] < 0) | (np.arange(len(self.pivots)) <= region[:, None])
+            inside, at = np.nonzero(wanted & (near >= reach - 1e-9))
+        free = np.flatnonzero(region < 0)
+        rows, leaves = self.forest.leaves(vectors[free])
+        return region, np.concatenate([inside, free[rows]]), np.concatenate([at, leaves + len(self.pivots)])
+
+    def block(self, ids: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+        """The block of a place that each vector falls into."""
+        mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return ((mixed >> np.uint64(33)) % self.blocks[place].astype(np.uint64)).astype(np.int64)
+
+    def tiles(self, ids: np.ndarray, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and number of every pair of blocks that has the row's block in it."""
+        n = self.blocks[places]
+        own = np.repeat(self.block(ids[rows], places), n)
+        other = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        first = np.repeat(self.first_tile[places], n)
+        return np.repeat(rows, n), first + np.minimum(own, other) * np.repeat(n, n) + np.maximum(own, other)
+
+
 def unit_vectors(column: pa.Array, width: int) -> np.ndarray:
     """Rows of length one, in double precision; shorter vectors are filled up with zeros."""
     lengths = np.diff(column.offsets.to_numpy())
@@ -113,26 +189,71 @@ def _lowest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = new
 
 
-def _links_in_leaf(leaf: int, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, leaves: list[np.ndarray], cosine: float):
-    """Copies linked with each vector in its first common leaf, and the smallest vector each hangs together with."""
-    member = np.full((len(ids), max(map(len, leaves))), -1)
-    for row, own in zip(member, leaves):
-        earlier = own[own < leaf]
-        row[: len(earlier)] = earlier
-    n_links, found = np.zeros(len(ids), np.int64), []
-    for start in range(0, len(ids), BLOCK):
-        a, b = np.nonzero(vectors[start : start + BLOCK] @ vectors[start:].T >= cosine)
-        a, b = a[a < b] + start, b[a < b] + start
-        found.append((a, b))
-        for i in range(0, len(a), 100_000):
-            x, y = a[i : i + 100_000], b[i : i + 100_000]
-            seen = np.zeros(len(x), bool)
-            for column in member.T:
-                seen |= ((member[y] == column[x][:, None]) & (column[x] >= 0)[:, None]).any(1)
-            np.add.at(n_links, x[~seen], copies[y[~seen]])
-            np.add.at(n_links, y[~seen], copies[x[~seen]])
-    a, b = (np.concatenate(x) for x in zip(*found))
-    return n_links, ids[_lowest_reachable(len(ids), a, b)]
+def _common(leaves: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether vectors ``x`` and ``y`` have a leaf in common; -1 stands for none."""
+    common = np.zeros(len(x), bool)
+    for column in leaves.T:
+        common |= ((leaves[y] == column[x][:, None]) & (column[x] >= 0)[:, None]).any(1)
+    return common
+
+
+def _links(vectors: np.ndarray, copies: np.ndarray, compared: list[tuple[slice, slice]], earlier: np.ndarray | None, cosine: float):
+    """Copies linked with each vector, and a number that the vectors hanging together share.
+
+    Each pair of slices is compared; equal starts mean every later vector of the
+    second slice. Pairs with a leaf of ``earlier`` in common don't count.
+    """
+    n_links, low = np.zeros(len(vectors)), np.arange(len(vectors))
+    for left, right in compared:
+        for start in range(left.start, left.stop, STRIP):
+            rows, columns = slice(start, min(start + STRIP, left.stop)), slice(max(start, right.start), right.stop)
+            met = vectors[rows] @ vectors[columns].T >= cosine
+            if columns.start == start:
+                met = np.triu(met, 1)
+            if earlier is not None:
+                a, b = np.nonzero(met)
+                for i in range(0, len(a), 100_000):
+                    x, y = a[i : i + 100_000], b[i : i + 100_000]
+                    met[x, y] = ~_common(earlier, x + start, y + columns.start)
+            if not met.any():
+                continue
+            weights = met.astype(np.float64)
+            n_links[rows] += weights @ copies[columns]
+            n_links[columns] += copies[rows] @ weights
+            a, b = np.nonzero(met & (low[rows][:, None] != low[columns]))
+            low = _lowest_reachable(len(low), low[rows][a], low[columns][b])[low]
+    return n_links.astype(np.int64), low
+
+
+def compare_tile(places: Places, tile: int, group: pa.Table, width: int) -> pa.Table:
+    """Links between two blocks of a place, or within one."""
+    place = int(np.searchsorted(places.first_tile, tile, "right")) - 1
+    first, second = divmod(tile - places.first_tile[place], places.blocks[place])
+    column = lambda name: group.column(name).combine_chunks()
+    ids = column("id").to_numpy()
+    in_region = place < len(places.pivots)
+    guest = column("region").to_numpy() != place if in_region else np.zeros(len(ids), bool)
+    later = places.block(ids, place) != first
+    order = np.lexsort((ids, guest, later))
+    ids, vectors = ids[order], unit_vectors(column("embedding"), width)[order]
+    # The order is: own vectors of the first block, its guests, own vectors of the second block, its guests.
+    ends = np.cumsum([0, *np.bincount(2 * later + guest, minlength=4)])
+    if first == second:
+        compared = [(slice(0, ends[1]), slice(0, ends[2]))]
+    else:
+        compared = [(slice(0, ends[1]), slice(ends[2], ends[4])), (slice(ends[1], ends[2]), slice(ends[2], ends[3]))]
+    earlier = None
+    if not in_region:
+        leaves = [np.array([x for x in own if x < place], int) for own in column("leaves").take(pa.array(order)).to_pylist()]
+        earlier = np.full((len(ids), max(map(len, leaves))), -1)
+        for row, own in zip(earlier, leaves):
+            row[: len(own)] = own
+    n_links, together = _links(vectors, column("copies").to_numpy()[order], compared, earlier, cosine=places.cosine)
+    low = ids.copy()
+    np.minimum.at(low, together, ids)
+    low = low[together]
+    linked = (n_links > 0) | (low != ids)
+    return pa.table({"id": ids[linked], "n": n_links[linked], "low": low[linked]})
 
 
 def linked_embeddings(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -145,7 +266,7 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     Returns one row per row of ``embeddings``: ``vec_id``, ``n_links`` (other
     vectors linked with it), ``component_id`` (the smallest vec_id that a chain
     of links reaches) and ``kept`` (true for that vector). No link is below
-    ``cosine``; trees may miss a few of those barely above it. Columns other
+    ``cosine``; outside dense regions, trees may miss a few of those barely above it. Columns other
     than ``vec_id`` and ``embedding`` are ignored.
     """
     spark = embeddings.sparkSession
@@ -164,31 +285,28 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     share = SAMPLE_VECTORS / max(n_vectors, 1)
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * SAMPLE_VECTORS)
     sample = sample.select("embedding").toArrow().column(0).combine_chunks()
-    forest = spark.sparkContext.broadcast(grow_forest(unit_vectors(sample, width), n_vectors))
+    places = spark.sparkContext.broadcast(Places.fit(unit_vectors(sample, width), n_vectors, cosine))
+
+    def lists(n: int, rows: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
+        order = np.lexsort((values, rows))
+        return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(n + 1)).astype(np.int32), pa.array(values[order], kind))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                rows, leaves = forest.value.leaves(unit_vectors(part.column(2), width))
-                order = np.lexsort((leaves, rows))
-                rows, leaves = rows[order], leaves[order]
-                own = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32), pa.array(leaves, pa.int32()))
-                yield pa.record_batch([*part.columns, own], ["id", "copies", "embedding", "leaves"])
+                region, rows, found = places.value.find(unit_vectors(part.column(2), width))
+                leaf = found >= len(places.value.pivots)
+                own = lists(len(part), rows[leaf], found[leaf], pa.int32())
+                tiles = lists(len(part), *places.value.tiles(part.column(0).to_numpy(), rows, found), pa.int64())
+                yield pa.record_batch([*part.columns, pa.array(region, pa.int32()), own, tiles], ["id", "copies", "embedding", "region", "leaves", "tiles"])
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks().sort_by("id")
-        column = lambda name: group.column(name).combine_chunks()
-        ids = column("id").to_numpy()
-        leaves = [np.array(x) for x in column("leaves").to_pylist()]
-        unit = unit_vectors(column("embedding"), width)
-        n_links, low = _links_in_leaf(column("leaf")[0].as_py(), ids, column("copies").to_numpy(), unit, leaves, cosine)
-        linked = (n_links > 0) | (low != ids)
-        return pa.table({"id": ids[linked], "n": n_links[linked], "low": low[linked]})
-
-    placed = vectors.mapInArrow(place, "id long, copies long, embedding array<float>, leaves array<int>")
-    spread = placed.select("*", F.explode("leaves").alias("leaf"))
-    found = stored(spread.groupBy("leaf").applyInArrow(compare, "id long, n long, low long"), "leaf-links")
+        return compare_tile(places.value, group.column("tile")[0].as_py(), group, width)
+
+    placed = vectors.mapInArrow(place, "id long, copies long, embedding array<float>, region int, leaves array<int>, tiles array<long>")
+    spread = placed.select("id", "copies", "embedding", "region", "leaves", F.explode("tiles").alias("tile"))
+    found = stored(spread.groupBy("tile").applyInArrow(compare, "id long, n long, low long"), "leaf-links")
     linked = found.groupBy("id").agg(F.sum("n").alias("n"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
     groups = equal.join(linked, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left").select(
