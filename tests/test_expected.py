@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnvault import session
-from txnvault.operators import ingest, marts, monitoring
+from txnvault.operators import ingest, marts, monitoring, payments
 from txnvault.operators.audit import VAULT_KEYS, post_load_checks
 from txnvault.plans import jobs
 from txnvault.plans import refresh as rf
@@ -110,3 +110,15 @@ def test_a_cluster_needs_a_shared_folder():
     cluster = type("Session", (), {"sparkContext": _Context()})()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_dir(cluster)
+
+
+def test_each_payment_has_the_customer_of_its_time(spark, sf001):
+    # Made-up history: one customer makes all payments and changes their name at some of them, with days between.
+    hour = F.timestamp_seconds(F.lit(1_770_000_000) + F.col("id") * 3600)
+    landing = jobs.landing(spark, sf001).limit(1)
+    same = [c for c in landing.columns if c not in ("transaction_hash_key", "load_date")]
+    rows = landing.crossJoin(spark.range(200)).select(*same, F.col("id").cast("string").alias("transaction_hash_key"), hour.alias("load_date"))
+    changes = [0, 1, 2, 5, 23, 24, 100, 101, 199]
+    history = rows.where(F.col("transaction_hash_key").isin([str(i) for i in changes])).withColumn("customer_name", F.col("transaction_hash_key"))
+    found = {int(r.transaction_hash_key): int(r.customer_name) for r in payments.payment_facts(rows, history).collect()}
+    assert found == {i: max(c for c in changes if c <= i) for i in range(200)}

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from txnvault.operators import payments
 from txnvault.plans import jobs
 from txnvault.plans.refresh import high_water_mark, rows_since
 from txnvault.sources.tables import append_raw, read_landing
@@ -73,6 +74,12 @@ def test_look_back_windows_split_keys_by_day(spark, sf001):
     assert any("_bucket" in s for s in specs)
 
 
+def test_payments_find_their_customer_without_gathering_versions(spark, sf001):
+    plan = _plan(payments.payment_facts(jobs.landing(spark, sf001), jobs.sat_customer_info_consecutive(spark, sf001)))
+    assert "collect_list" not in plan and "collect_set" not in plan
+    assert any("_day" in s for s in re.findall(r"Window \[last.*?\], \[(.*?)\], \[", plan))
+
+
 def test_boundary_join_keeps_the_look_back_partitioning(spark, sf001):
     before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
     spark.conf.set("spark.sql.adaptive.enabled", "false")
