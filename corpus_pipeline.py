@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from txnvault.llm.bpe import encode_documents
 from txnvault.llm.jobs import tokenizer_file
-from txnvault.llm.language import known_languages, train_languages
+from txnvault.llm.language import known_languages
 from txnvault.llm.line_duplicates import repeated_lines, without_lines
 from txnvault.llm.mixing import mix_documents
 from txnvault.llm.near_duplicates import near_duplicate_groups
@@ -30,7 +30,7 @@ from txnvault.llm.store import stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that no language of the labelled ones explains."""
-    return known_languages(docs, train_languages(docs))
+    return known_languages(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import pytest
 from tests.llm.corpus import SCHEMA, components, documents, frame, words
 from txnvault.llm.components import connected_components
 from txnvault.llm.host_quality import judge_documents
-from txnvault.llm.language import predict_languages, train_languages
+from txnvault.llm.language import known_languages, predict_languages, train_languages
 from txnvault.llm.line_duplicates import repeated_lines, without_lines
 from txnvault.llm.mixing import mix_documents, share_budget
 from txnvault.llm.near_duplicates import near_duplicate_groups
@@ -164,6 +165,27 @@ def test_languages_are_told_apart(spark):
     assert [r.lang_pred for r in predict_languages(frame(spark, rows[:2]), nothing).collect()] == ["und", "und"]
 
 
+def test_texts_in_other_languages_go(spark):
+    # Made-up texts: sentences of random words of each labelled language.
+    words_of = {
+        "en": "the people of this house were born free and they have a right to live with their children in the old town near a river",
+        "es": "las personas de esta casa nacen libres y tienen derecho a vivir con sus hijos en el viejo pueblo cerca del gran río",
+    }
+    rng = random.Random(3)
+    sentence = lambda lang, n: " ".join(rng.choices(words_of[lang].split(), k=n))
+    rows = [(i, sentence(lang, rng.randint(20, 60)), None, lang) for i, lang in enumerate(["en", "es"] * 300)]
+    foreign = [
+        "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan heille on annettu järki ja omatunto",
+        "wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw są oni obdarzeni rozumem i sumieniem",
+        "все люди рождаются свободными и равными в своем достоинстве и правах они наделены разумом и совестью",
+    ]
+    clean = [(1_000, "the river", None, None), (1_001, sentence("es", 30) + " 0f3a9c77de21" * 9, None, None)]
+    asked = clean + [(2_000 + i, text, None, None) for i, text in enumerate(foreign)] + [(3_000, "12 + 34", None, None)]
+    assert set(by_id(known_languages(frame(spark, rows + asked)))) == {r[0] for r in rows + clean}
+    unlabelled = [(i, text, source, None) for i, text, source, _ in rows[:20] + asked]
+    assert set(by_id(known_languages(frame(spark, unlabelled)))) == {r[0] for r in unlabelled} - {3_000}
+
+
 @pytest.mark.parametrize(
     "operator",
     [near_duplicate_groups, without_repeated_passages, repeated_lines, judge_documents, lambda d: mix_documents(d)[0], lambda d: mix_documents(d)[1]],

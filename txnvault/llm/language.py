@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,12 @@ TRAINING_DOCS = 5_000
 MAX_LANGUAGES = 200
 #: Characters scored at a time; a longer text is scored on its own.
 RUN_CHARS = 1_000_000
+#: A text's fit counts as many typical n-grams besides its own, so that a short one isn't judged by a few rare words.
+TYPICAL_GRAMS = 50
+#: How far a text's mean log-probability may lie below that of the lowest thousandth of known texts.
+FLOOR_MARGIN = 1.5
+#: One labelled document in so many is kept out of training, to set the floors.
+HELD_OUT = 10
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 
@@ -54,6 +62,12 @@ def text_runs(texts: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]
         start = end
 
 
+@cache
+def _letters() -> np.ndarray:
+    """For each code point, whether it is a letter or a mark on one."""
+    return np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)])
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(N_BUCKETS + 1, np.int64))
     for batch in batches:
@@ -75,20 +89,44 @@ class LanguageModel:
     buckets: np.ndarray
     prior: np.ndarray
 
+    def _totals(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of the texts with a letter: which they are, their buckets and starts, and each one's log-probability in each language."""
+        lettered = np.array([i for i, t in enumerate(texts) if t and LETTER.search(t)], np.int64)
+        for run, buckets, starts in text_runs([texts[i] for i in lettered]) if self.languages else ():
+            total = np.tile(self.prior, (len(starts), 1))
+            for row in buckets:
+                total += np.add.reduceat(self.buckets[row], starts, dtype=np.float64)
+            yield lettered[run], buckets, starts, total
+
     def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text, and its probability; ``und`` and 0 for a text without a letter."""
         names = np.array([*self.languages, UNKNOWN], object)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        lettered = np.array([i for i, t in enumerate(texts) if t and LETTER.search(t)], np.int64)
-        if self.languages:
-            for run, buckets, starts in text_runs([texts[i] for i in lettered]):
-                total = np.tile(self.prior, (len(starts), 1))
-                for row in buckets:
-                    total += np.add.reduceat(self.buckets[row], starts, dtype=np.float64)
-                best[lettered[run]] = total.argmax(1)
-                score[lettered[run]] = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+        for at, _, _, total in self._totals(texts):
+            best[at] = total.argmax(1)
+            score[at] = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
         return names[best], score
 
+    def fit(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest language of each text, and number and summed log-probability of its n-grams there.
+
+        Only the longest n-grams count, and only those all of letters: numbers,
+        addresses and markup say nothing about the language.
+        """
+        names = np.array([*self.languages, UNKNOWN], object)
+        best, n_grams, fit = np.full(len(texts), len(self.languages)), np.zeros(len(texts)), np.zeros(len(texts))
+        for at, buckets, starts, total in self._totals(texts):
+            best[at] = total.argmax(1)
+            lowered = "".join(texts[i].lower() + "\n\n" for i in at)
+            letter = _letters()[np.frombuffer(lowered.encode("utf-32-le", "replace"), np.uint32)]
+            whole = letter.copy()
+            for n in range(1, max(N_GRAMS)):
+                whole[:-n] &= letter[n:]
+            language = np.repeat(best[at], np.diff([*starts, len(letter)]))
+            n_grams[at] = np.add.reduceat(whole, starts, dtype=np.float64)
+            fit[at] = np.add.reduceat(np.where(whole, self.buckets[buckets[-1], language], 0), starts, dtype=np.float64)
+        return names[best], n_grams, fit
+
 
 def train_languages(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> LanguageModel:
     """Learn a model from ``doc_id``, ``text`` and ``lang``; rows without a text or a language are passed over.
@@ -135,17 +173,43 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, PREDICTED)
 
 
-def known_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language of the model, by a score of at least ``min_score``.
+def language_floors(labelled: DataFrame, model: LanguageModel) -> dict[str, tuple[float, float]]:
+    """Typical and lowest fit of texts in each language, from labelled documents that the model didn't learn from."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
 
-    All columns stay as they are, and no text is shuffled.
+    def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, n, total = shared.value.fit(batch.column(0).to_pylist())
+            told = (names == np.array(batch.column(1).to_pylist(), object)) & (n >= TYPICAL_GRAMS)
+            yield pa.record_batch([pa.array(names[told], pa.string()), pa.array(total[told] / n[told])], ["lang", "fit"])
+
+    found = labelled.where("lang is not null and text is not null").select("text", "lang").mapInArrow(fits, "lang string, fit double")
+    rows = found.groupBy("lang").agg(F.percentile_approx("fit", [0.001, 0.5], 10_000).alias("fit")).collect()
+    return {r.lang: (r.fit[1], r.fit[0] - FLOOR_MARGIN) for r in rows}
+
+
+def in_known_language(texts: list[str | None], model: LanguageModel, floors: dict[str, tuple[float, float]]) -> np.ndarray:
+    """Whether each text has a letter and fits its likeliest language; a language without a floor fits every text."""
+    names, n, total = model.fit(texts)
+    typical, lowest = np.array([floors.get(name, (0.0, -np.inf)) for name in names]).reshape(-1, 2).T
+    lettered = np.array([bool(t and LETTER.search(t)) for t in texts], bool)
+    return lettered & ((total + TYPICAL_GRAMS * typical) / (n + TYPICAL_GRAMS) >= lowest)
+
+
+def known_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language that some of them are labelled with.
+
+    A text goes if it has no letter, or if its n-grams are far less likely in
+    its likeliest language than those of labelled texts. Without labels, every
+    text with a letter stays. All columns stay as they are, and no text is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT)) == 0
+    model = train_languages(docs.where(~held_out))
+    shared = docs.sparkSession.sparkContext.broadcast((model, language_floors(docs.where(held_out), model)))
     text = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, score = shared.value.predict(batch.column(text).to_pylist())
-            yield batch.filter(pa.array((names != UNKNOWN) & (score >= min_score), pa.bool_()))
+            yield batch.filter(pa.array(in_known_language(batch.column(text).to_pylist(), *shared.value), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
