@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.llm import bpe, host_quality, language, mixing, token_shards, url_rules
+from txnvault.llm.centroids import cluster_vectors, with_inertia
 from txnvault.llm.embedding_duplicates import linked_embeddings
 from txnvault.llm.line_duplicates import repeated_lines
 from txnvault.llm.near_duplicates import near_duplicate_groups
@@ -100,3 +101,8 @@ def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a passage of an earlier one, with a digest of the words left."""
     left = without_repeated_passages(_documents(spark, data_dir))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding, its distance from the centroid, and how tight the clusters are."""
+    return with_inertia(cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet")))

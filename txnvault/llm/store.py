@@ -13,6 +13,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that outlive any executor, and every
     reader sees the same rows in the same partitions' order.
     """
-    path = f"{run_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return StepTable(df, name).rows
+
+
+class StepTable:
+    """The stored result of one step of an iteration, which the next step replaces."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self._folder = run_dir(df.sparkSession, name)
+        path = f"{self._folder}/rows"
+        df.write.parquet(path)
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete the files, once nothing that reads them will run again."""
+        spark = self.rows.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
