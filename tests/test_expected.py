@@ -57,6 +57,28 @@ def test_what_is_not_one_json_object_is_unparsable(spark, value):
     assert [r.reason for r in ingest.rejected_events(message).collect()] == ["unparsable"]
 
 
+def test_text_fields_keep_numbers_as_written(spark):
+    # Made-up messages whose text fields hold numbers, objects and texts that look like them.
+    written = {
+        "1.50": "1.50",
+        "1e5": "1e5",
+        "-0": "-0",
+        "7": "7",
+        "12345678901234567890123": "12345678901234567890123",
+        '"1.50"': "1.50",
+        '"say \\"2.0\\" \\u00e9 "': 'say "2.0" \u00e9 ',
+        '{"a": 1.50, "b": ["2.50", 3E1, true, null], "c": "x\\"4.0"}': '{"a":1.50,"b":["2.50",3E1,true,null],"c":"x\\"4.0"}',
+        "[1.0]": "[1.0]",
+        "true": "true",
+        "null": None,
+    }
+    values = [f'{{"note":"\\"category\\": 1.0","category" : {json_text},"amount":2.50,"currency":"3.0"}}' for json_text in written]
+    rows = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate(values)], "id int, value binary")
+    parsed = ingest.parse_events(rows.withColumn("load_date", F.timestamp_seconds("id"))).orderBy("load_date")
+    found = parsed.select("category", "amount", "currency").collect()
+    assert [tuple(r) for r in found] == [(text, 2.5, "3.0") for text in written.values()]
+
+
 def test_lost_offsets_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(monitoring, "OFFSET_BLOCK", 10)
     # Made-up offsets: a gap within a block, one over two blocks, a repeated row, and a partition without gaps.

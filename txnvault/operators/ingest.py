@@ -24,6 +24,29 @@ MAX_AMOUNT = 1e16
 NON_FINITE_TEXT = {"NaN": "nan", "Infinity": "inf", "-Infinity": "-inf"}
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+TEXT_FIELDS = [f for f in EVENT_SCHEMA if f.dataType == T.StringType()]
+# A field other than the amount that seems to hold a number, an object or an array.
+UNQUOTED_VALUE = r'"(?<!"amount")\s*:\s*[-0-9{\[]'
+JSON_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][-+.0-9eE]*+)'
+MARKED_NUMBER = r'"?(?:\x01|\\u0001)([-+.0-9eE]+)(?:\x02|\\u0002)"?'
+
+
+def _as_written(text: Column) -> Column:
+    """The text fields of a JSON object, with every number as it is spelled there.
+
+    The JSON reader respells numbers (``1.50`` as ``1.5``) but no strings. So each
+    number is read as a string between two control characters, which a valid
+    message never holds; ``_number_text`` takes them out again.
+    """
+    # Of a string and of a number, one is empty: strings get an empty mark, which goes.
+    marked = F.regexp_replace(text, JSON_STRING_OR_NUMBER, "$1\x01$2\x02")
+    marked = F.replace(F.replace(F.replace(marked, F.lit("\x01\x02"), F.lit("")), F.lit("\x01"), F.lit('"\x01')), F.lit("\x02"), F.lit('\x02"'))
+    return F.from_json(marked, T.StructType(TEXT_FIELDS), STRICT_JSON | {"allowUnquotedControlChars": "true"})
+
+
+def _number_text(field: Column) -> Column:
+    return F.regexp_replace(field, MARKED_NUMBER, "$1")
+
 
 def _parse(messages: DataFrame, keep: list[str]) -> DataFrame:
     """Parse ``value`` once and expand the event next to the ``keep`` columns and ``_valid``.
@@ -33,14 +56,16 @@ def _parse(messages: DataFrame, keep: list[str]) -> DataFrame:
     object, so the text is read as the only element of an array that has a field
     after it: anything behind the object breaks the reading.
 
-    The parse sits inside a generator so the optimizer cannot copy it into
-    each later filter or projection: every message is parsed exactly once. Only
-    where no amount was read is its raw text looked at again.
+    Both the parse and the finished fields sit inside a generator, so the
+    optimizer cannot copy them into each later filter or projection: every message
+    is parsed exactly once. Only where no amount was read, or where a text field
+    holds something else than a string, is the raw text looked at again.
     """
     text = F.col("value").cast("string")
     framed_schema = T.StructType([T.StructField("only", T.ArrayType(EVENT_SCHEMA)), T.StructField("closed", T.IntegerType())])
     framed = F.from_json(F.concat(F.lit('{"only":['), text, F.lit('],"closed":1}')), framed_schema, STRICT_JSON)
-    packed = F.struct(framed.alias("_framed"), F.col("value").alias("_raw"), *[F.col(c) for c in keep])
+    as_written = F.when(text.rlike(UNQUOTED_VALUE), _as_written(text))
+    packed = F.struct(framed.alias("_framed"), as_written.alias("_written"), F.col("value").alias("_raw"), *[F.col(c) for c in keep])
     parsed = messages.select(F.inline(F.array(packed)))
     event = F.get(F.col("_framed")["only"], F.lit(0))
     alone = (F.col("_framed")["closed"] == 1) & (F.size(F.col("_framed")["only"]) == 1) & event.isNotNull()
@@ -50,8 +75,13 @@ def _parse(messages: DataFrame, keep: list[str]) -> DataFrame:
     for spelling, number in NON_FINITE_TEXT.items():
         non_finite = F.when(spelled == spelling, F.lit(float(number))).otherwise(non_finite)
     amount = F.when(event["amount"].isNull(), non_finite).otherwise(event["amount"])
-    fields = [F.when(valid, amount if c == "amount" else event[c]).alias(c) for c in EVENT_COLUMNS]
-    return parsed.select(*fields, *keep, valid.alias("_valid"))
+    written = F.col("_written")
+    values = {c: event[c] for c in EVENT_COLUMNS} | {"amount": amount}
+    for f in TEXT_FIELDS:
+        values[f.name] = F.when(written.isNotNull(), _number_text(written[f.name])).otherwise(event[f.name])
+    fields = [F.when(valid, value).alias(c) for c, value in values.items()]
+    finished = parsed.select(*fields, *keep, valid.alias("_valid"))
+    return finished.select(F.inline(F.array(F.struct("*"))))
 
 
 def parse_events(messages: DataFrame) -> DataFrame:
