@@ -76,6 +76,8 @@ CASES = {
     "merchant_attribute_drift": (jobs.merchant_attribute_drift, sql.MERCHANT_ATTRIBUTE_DRIFT_SQL, None),
     "hashdiff_collisions": (jobs.hashdiff_collisions, sql.HASHDIFF_COLLISIONS_SQL, None),
     "post_load_checks": (jobs.post_load_checks, sql.POST_LOAD_CHECKS_SQL, None),
+    "fraud_features": (jobs.fraud_features, sql.FRAUD_FEATURES_SQL, None),
+    "payment_sessions": (jobs.payment_sessions, sql.PAYMENT_SESSIONS_SQL, None),
     "burst_payments": (jobs.burst_payments, sql.BURST_PAYMENTS_SQL, None),
     "outbox_reenqueued": (jobs.outbox_reenqueued, sql.OUTBOX_REENQUEUED_SQL, None),
     "late_arrivals": (jobs.late_arrivals, sql.LATE_ARRIVALS_SQL, None),

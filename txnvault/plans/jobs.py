@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.functions.hashing import null_safe_hash_key
-from txnvault.operators import audit, ingest, marts, monitoring, payments, vault
+from txnvault.operators import activity, audit, ingest, marts, monitoring, payments, vault
 from txnvault.operators.dedup import keep_one
 from txnvault.schemas import CUSTOMER_ATTRIBUTES, HASH_KEYS, LANDING_SORT_KEY
 from txnvault.sources.topic import CATALOG_TABLE, OUTBOX_TABLE, read_messages, table_path, to_messages
@@ -327,6 +327,16 @@ def settlement_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.settlement_times(rows, vault.link_transaction(rows), vault.hub_merchant(rows))
 
 
+def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each payment's customer did in the 24 hours before it."""
+    return activity.fraud_features(landing(spark, data_dir))
+
+
+def payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's payments in sessions without a pause of over half an hour."""
+    return activity.payment_sessions(landing(spark, data_dir))
+
+
 # Feed health and fraud patterns
 
 

@@ -630,3 +630,41 @@ JOIN ({_LAST_ROW}) s USING (transaction_hash_key)
 ASOF JOIN sat_customer_info_consecutive c
   ON f.customer_hash_key = c.customer_hash_key AND f.load_date >= c.load_date""",
 )
+
+_TIMED_CTE = (
+    LANDING_CTE
+    + f""",
+first_rows AS ({_pick('landing', 'transaction_hash_key', FIRST_ORDER)}),
+timed AS (SELECT * FROM (SELECT *, {_EVENT_TIME} AS event_time FROM first_rows) WHERE event_time IS NOT NULL)"""
+)
+_CENTS = "CAST(CAST(amount AS VARCHAR) AS DECIMAL(20, 2))"
+FRAUD_FEATURES_SQL = _with(
+    _TIMED_CTE,
+    f"""
+SELECT transaction_id, customer_id, event_time,
+       CAST(count(*) OVER day_before AS BIGINT) AS payments_before,
+       CAST(count(*) FILTER (status = 'failed') OVER day_before AS BIGINT) AS failed_before,
+       CAST(count(DISTINCT merchant_id) OVER day_before AS BIGINT) AS merchants_before,
+       CAST(coalesce(sum({_CENTS}) OVER day_before, 0) AS DOUBLE) AS amount_before,
+       event_time = min(event_time) OVER (PARTITION BY customer_id, merchant_id) AS new_merchant
+FROM timed
+WINDOW day_before AS (PARTITION BY customer_id ORDER BY event_time
+  RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)""",
+)
+PAYMENT_SESSIONS_SQL = _with(
+    _TIMED_CTE
+    + """,
+starts AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTES, true) AS starts
+  FROM timed WINDOW w AS (PARTITION BY customer_id ORDER BY event_time, transaction_id)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY customer_id ORDER BY event_time, transaction_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM starts
+)""",
+    f"""
+SELECT customer_id, min(event_time) AS session_start, max(event_time) AS session_end, CAST(count(*) AS BIGINT) AS payment_count,
+       CAST(count(*) FILTER (status = 'failed') AS BIGINT) AS failed_count,
+       CAST(count(DISTINCT merchant_id) AS BIGINT) AS merchant_count, CAST(sum({_CENTS}) AS DOUBLE) AS total_amount
+FROM numbered GROUP BY customer_id, session""",
+)
