@@ -48,7 +48,7 @@ obj AS (
 ),
 parsed_all AS (
   SELECT
-    "partition", "offset", value, _j,
+    topic, "partition", "offset", timezone('UTC', "timestamp") AS broker_time, value, _j,
     {_text('transaction_id')}, {_text('customer_id')}, {_text('account_id')}, {_text('merchant_id')},
     CASE
       WHEN json_type(_j, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
@@ -668,3 +668,17 @@ SELECT customer_id, min(event_time) AS session_start, max(event_time) AS session
        CAST(count(DISTINCT merchant_id) AS BIGINT) AS merchant_count, CAST(sum({_CENTS}) AS DOUBLE) AS total_amount
 FROM numbered GROUP BY customer_id, session""",
 )
+STREAM_MERCHANT_FAILURES_SQL = _with(
+    PARSED_CTE
+    + """,
+messages AS (
+  SELECT DISTINCT topic, "partition", "offset", merchant_id, status, time_bucket(INTERVAL 30 MINUTES, broker_time) AS window_start
+  FROM parsed_all
+  WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND merchant_id IS NOT NULL
+    AND amount IS NOT NULL AND NOT isnan(amount) AND amount > 0 AND amount < 1e16
+)""",
+    """
+SELECT merchant_id, window_start, CAST(count(*) AS BIGINT) AS payment_count,
+       CAST(count(*) FILTER (status = 'failed') AS BIGINT) AS failed_count
+FROM messages GROUP BY merchant_id, window_start""",
+)
