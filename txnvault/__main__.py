@@ -5,6 +5,7 @@
     python -m txnvault stream   --brokers host:9092 --topic transactions --landing ... --checkpoint ...
     python -m txnvault load     --landing /data/landing --warehouse /data/warehouse
     python -m txnvault refresh  --landing /data/landing --warehouse /data/warehouse [--layers raw,hubs,...]
+    python -m txnvault run      --landing /data/landing --warehouse /data/warehouse [--wait 3600]
     python -m txnvault marts    --warehouse /data/warehouse
     python -m txnvault checks   --warehouse /data/warehouse
     python -m txnvault publish  --outbox /data/txn_outbox.parquet --brokers host:9092
@@ -19,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from txnvault.operators.audit import post_load_checks
 from txnvault.plans import refresh as rf
+from txnvault.plans.tasks import HOUR, refresh_tasks, run_tasks
 from txnvault.session import configure
 from txnvault.sources.tables import read_landing
 from txnvault.sources.topic import publish, read_message_stream, read_messages, read_topic, to_messages
@@ -53,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--warehouse", required=True)
     p.add_argument("--layers", default=",".join(rf.LAYERS))
 
+    p = sub.add_parser("run", help="full refresh task by task, with retries, that fails on any violation")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--retries", type=int, default=3)
+    p.add_argument("--wait", type=float, default=HOUR, help="seconds between the tries of a task")
+
     p = sub.add_parser("marts", help="rebuild the marts from the stored vault")
     p.add_argument("--warehouse", required=True)
 
@@ -89,6 +97,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         layers = [s.strip() for s in args.layers.split(",") if s.strip()]
         rf.refresh(spark, read_landing(spark, args.landing), args.warehouse, layers).show(truncate=False)
+    elif args.command == "run":
+        tasks = refresh_tasks(spark, read_landing(spark, args.landing), args.warehouse)
+        for o in run_tasks(tasks, args.retries, args.wait):
+            print(f"{o.task:12} {o.state:8} {o.tries}")
     elif args.command == "marts":
         rf.refresh_marts(spark, args.warehouse).show(truncate=False)
     elif args.command == "checks":

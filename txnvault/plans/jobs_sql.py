@@ -682,3 +682,16 @@ SELECT merchant_id, window_start, CAST(count(*) AS BIGINT) AS payment_count,
        CAST(count(*) FILTER (status = 'failed') AS BIGINT) AS failed_count
 FROM messages GROUP BY merchant_id, window_start""",
 )
+OUTBOX_DELIVERY_SQL = """
+WITH judged AS (
+  SELECT outbox_id, transaction_id,
+         CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id' WHEN customer_id IS NULL THEN 'missing_customer_id'
+              WHEN merchant_id IS NULL THEN 'missing_merchant_id' WHEN amount IS NULL THEN 'missing_amount'
+              WHEN amount <= 0 THEN 'non_positive_amount' WHEN isnan(amount) OR amount >= 1e16 THEN 'amount_out_of_range'
+              ELSE 'landed' END AS outcome
+  FROM txn_outbox
+)
+SELECT outbox_id, transaction_id, outcome,
+       CAST(CASE WHEN transaction_id IS NULL THEN 0
+                 ELSE count(*) FILTER (outcome = 'landed') OVER (PARTITION BY transaction_id) END AS BIGINT) AS landing_rows
+FROM judged"""

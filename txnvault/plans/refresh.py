@@ -5,7 +5,7 @@ Layout under a warehouse root::
     raw/raw_transactions      frozen copy of the landing rows one refresh used
     vault/<table>             the six vault tables
     vault/_seen/<table>       first-seen (parent, hashdiff) pairs of each satellite
-    gold/<mart>               the three marts
+    gold/<mart>               the three marts, and the payment mart if asked for
 
 Every table is versioned (see ``txnvault.sources.tables``), so a refresh that
 fails part way leaves each table at its previous version, and a rerun on
@@ -28,7 +28,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnvault.operators import marts, vault
+from txnvault.operators import marts, payments, vault
 from txnvault.operators.dedup import keep_one
 from txnvault.operators.ingest import load_month
 from txnvault.schemas import LANDING_SORT_KEY, SAT_CUSTOMER_COLUMNS, SAT_DETAILS_COLUMNS
@@ -39,6 +39,8 @@ LINKS = ["link_transaction"]
 SATELLITES = ["sat_transaction_details", "sat_customer_info"]
 VAULT_TABLES = HUBS + LINKS + SATELLITES
 MARTS = ["spending_by_category", "top_merchants", "anomaly_transactions"]
+#: One row per payment; not among the marts that every refresh writes.
+PAYMENT_MART = "payment_facts"
 LAYERS = ["raw", "hubs", "links", "satellites", "marts"]
 
 # How the hubs and the link are built from landing rows.
@@ -62,6 +64,7 @@ _SORT = {
     "spending_by_category": ["category"],
     "top_merchants": ["merchant_id", "merchant_name", "category"],
     "anomaly_transactions": ["transaction_id"],
+    PAYMENT_MART: ["transaction_hash_key"],
 }
 
 
@@ -85,7 +88,7 @@ class Warehouse:
     def location(self, name: str) -> str:
         if name == "raw_transactions":
             return f"{self.root}/raw/raw_transactions"
-        if name in MARTS:
+        if name in MARTS or name == PAYMENT_MART:
             return f"{self.root}/gold/{name}"
         return f"{self.root}/vault/{name}"
 
@@ -366,6 +369,13 @@ def publish_marts(wh: Warehouse, retries: int = 3, names: Sequence[str] = MARTS)
     return list(names)
 
 
+def publish_payment_facts(wh: Warehouse) -> DataFrame:
+    """Rebuild the payment mart from the stored snapshot, replace it in full and return it."""
+    rows = wh.read("raw_transactions")
+    wh.write(PAYMENT_MART, payments.payment_facts(rows, vault.sat_customer_info(rows, changes="consecutive")))
+    return wh.read(PAYMENT_MART)
+
+
 def refresh_marts(spark: SparkSession, root: str, retries: int = 3) -> DataFrame:
     """Only the marts, from the stored vault; the vault tables are not changed."""
     wh = Warehouse(spark, root)
@@ -382,6 +392,7 @@ __all__ = [
     "high_water_mark",
     "load_vault",
     "publish_marts",
+    "publish_payment_facts",
     "refresh",
     "refresh_marts",
     "rows_since",

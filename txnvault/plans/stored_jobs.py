@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.functions.times import utc_year_month
-from txnvault.operators import audit, ingest, marts, payments, vault
+from txnvault.operators import audit, delivery, ingest, marts
 from txnvault.operators.ingest import landing_rows
 from txnvault.plans import refresh as rf
 from txnvault.session import run_dir
-from txnvault.sources.tables import append_batch, overwrite, read_appended, write_partitioned
-from txnvault.sources.topic import read_messages
-from txnvault.streaming.ingest import backfill
+from txnvault.schemas import MESSAGE_SCHEMA
+from txnvault.sources.tables import append_batch, read_appended, write_partitioned
+from txnvault.sources.topic import OUTBOX_TABLE, publish_to_folder, read_message_stream, read_messages, table_path, to_messages
+from txnvault.streaming.ingest import backfill, run_ingest
 
 
 def backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +149,16 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment mart as stored: each payment once, with the customer as of its first landing."""
     work = run_dir(spark, "payment-facts")
-    rows = backfill(read_messages(spark, data_dir), f"{work}/landing")
-    facts = payments.payment_facts(rows, vault.sat_customer_info(rows, changes="consecutive"))
-    return overwrite(facts, f"{work}/warehouse/gold/payment_facts", ["transaction_hash_key"])
+    landing = backfill(read_messages(spark, data_dir), f"{work}/landing")
+    rf.refresh(spark, landing, f"{work}/warehouse", ["raw"])
+    return rf.publish_payment_facts(rf.Warehouse(spark, f"{work}/warehouse"))
+
+
+def outbox_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the outbox to a topic folder, ingest it, and say what became of every entry."""
+    work = run_dir(spark, "outbox")
+    outbox = spark.read.parquet(table_path(data_dir, OUTBOX_TABLE))
+    publish_to_folder(to_messages(outbox), f"{work}/topic")
+    landing = run_ingest(read_message_stream(spark, f"{work}/topic"), f"{work}/landing", f"{work}/checkpoint")
+    quarantine = delivery.quarantine(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/topic"), f"{work}/quarantine")
+    return delivery.account(outbox, landing, quarantine)

@@ -7,7 +7,7 @@ only needed on the classpath when a broker is actually used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.schemas import EVENT_COLUMNS, MESSAGE_COLUMNS, MESSAGE_SCHEMA
@@ -90,8 +90,12 @@ def to_messages(events: DataFrame, key: str = "transaction_id") -> DataFrame:
     nulls written as JSON null. Non-finite amounts are written as the quoted
     strings the parser reads back.
     """
-    payload = F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]), {"ignoreNullFields": "false"})
-    return events.select(F.col(key).cast("binary").alias("key"), payload.cast("binary").alias("value"))
+    return events.select(F.col(key).cast("binary").alias("key"), message_value().alias("value"))
+
+
+def message_value() -> Column:
+    """The message value of an event row."""
+    return F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]), {"ignoreNullFields": "false"}).cast("binary")
 
 
 def publish_options(servers: str, topic: str, retries: int = 3) -> dict[str, str]:
@@ -108,3 +112,20 @@ def publish_options(servers: str, topic: str, retries: int = 3) -> dict[str, str
 def publish(messages: DataFrame, servers: str, topic: str, retries: int = 3) -> None:
     """Send keyed messages to a broker topic from the executors."""
     messages.write.format("kafka").options(**publish_options(servers, topic, retries)).save()
+
+
+def publish_to_folder(messages: DataFrame, directory: str, topic: str = "transactions") -> None:
+    """Write keyed messages as a new topic in a folder, for runs without a broker.
+
+    Each task fills one topic partition, with offsets from 0.
+    """
+    partition = F.spark_partition_id()
+    numbered = messages.withColumns({
+        "topic": F.lit(topic),
+        "partition": partition,
+        "offset": F.monotonically_increasing_id() - F.shiftleft(partition.cast("long"), 33),
+        "timestamp": F.current_timestamp(),
+        "timestampType": F.lit(0),
+        "load_date": F.date_trunc("second", F.current_timestamp()),
+    })
+    numbered.select(*MESSAGE_COLUMNS).write.parquet(directory)
