@@ -11,11 +11,15 @@ same columns, and the last one returns their tokens:
    their target weights, in training order.
 5. ``tokens``: the texts become token ids.
 
-``run`` writes every stage's result as Parquet and reads it for the next one.
+``run`` writes every stage's result as Parquet and reads it for the next one. Rows
+without an id and rows that repeat one are documents of their own in every stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,22 +32,43 @@ from txnvault.llm.near_duplicates import near_duplicate_groups
 from txnvault.llm.store import stored
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_own_ids(stage: Stage) -> Stage:
+    """Run a stage that needs a unique ``doc_id``; if ids are missing or repeated, on rows numbered in the order of their ids."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+            return stage(spark, docs, sf_dir)
+        ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+        numbered = ordered.withColumns({"__given_id": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()})
+        done = stage(spark, stored(numbered, "numbered-documents"), sf_dir)
+        return done.withColumn("doc_id", F.col("__given_id")).select(docs.columns)
+
+    return run_stage
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that no language of the labelled ones explains."""
     return known_languages(docs)
 
 
+@with_own_ids
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that repeat an earlier one; a document made of nothing else goes."""
     return without_lines(docs, repeated_lines(docs))
 
 
+@with_own_ids
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
 
 
+@with_own_ids
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each copy that the mix takes, in training order."""
     _, mix = mix_documents(docs)
