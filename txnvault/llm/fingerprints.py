@@ -123,6 +123,7 @@ def add_fingerprints(docs: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def likeness(one: str | Column, other: str | Column) -> Column:
     """The share of samples that two fingerprints have in common: 1 for equal texts, 0 if only one has words."""
     one, other = (F.col(c) if isinstance(c, str) else c for c in (one, other))
-    sample = lambda text, i: F.substring(text, i * DIGITS + 1, F.lit(DIGITS))
+    # Bytes are found by their place; characters would be counted from the start each time.
+    sample = lambda text, i: F.substring(text.cast("binary"), i * DIGITS + 1, F.lit(DIGITS))
     same = F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: sample(one, i) == sample(other, i))
     return F.when(one == other, 1.0).when((one == "") | (other == ""), 0.0).otherwise(F.size(same) / SAMPLES)
