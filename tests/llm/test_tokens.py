@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import glob
 import os
 import random
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, frame
 from txnvault.llm.bpe import MergeAutomaton, encode_documents, read_vocabulary
-from txnvault.llm.token_shards import permute, read_shard, write_shards
+from txnvault.llm.token_shards import WIDE, permute, read_shard, write_shards
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +89,19 @@ def test_shards_hold_every_token_in_its_slot(spark, folder, tmp_path):
         assert slots[r.last_slot][(r.offset + len(ids) - 1) % length] == 50256
 
 
+def test_large_vocabularies_get_wide_tokens(spark, tmp_path):
+    # A made-up vocabulary of all bytes and all pairs of bytes: 65,792 tokens.
+    tokens = [bytes([a]) for a in range(256)] + [bytes([a, b]) for a in range(256) for b in range(256)]
+    ranks = tmp_path / "pairs.tiktoken"
+    ranks.write_text("".join(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens)))
+    spark.createDataFrame([(1, "ÿé the end")], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    write_shards(spark.read.parquet(f"{tmp_path}/docs"), f"{tmp_path}/shards", str(ranks), 16)
+    (file,) = glob.glob(f"{tmp_path}/shards/shard=0/part*")
+    ids = read_shard(open(file, "rb").read(), 16, WIDE)[0].tolist()
+    assert max(ids) == len(tokens) > 65_535
+    assert b"".join(tokens[i] for i in ids if i < len(tokens)).decode() == "ÿé the end"
+
+
 def test_no_documents_give_no_shard(spark, folder, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert write_shards(docs, f"{tmp_path}/none", f"{folder}/byte_bpe_50k.tiktoken").count() == 0

@@ -27,7 +27,8 @@ from txnvault.llm.words import mix
 
 #: How the byte-level rank files split text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TOKEN = np.dtype("<u2")
+#: Tokens have 16 bits, or 32 where the vocabulary needs them.
+NARROW, WIDE = np.dtype("<u2"), np.dtype("<u4")
 ROUNDS = 6
 MAX_WRITERS = 20_000
 
@@ -52,9 +53,8 @@ class Ranks:
     def __init__(self, spark: SparkSession, path: str):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        if len(ranks) > np.iinfo(TOKEN).max:
-            raise ValueError("the vocabulary doesn't fit in 16 bits")
-        self.end = len(ranks)
+        self.end = max(ranks.values()) + 1
+        self.token = NARROW if self.end <= np.iinfo(NARROW).max else WIDE
         self.ranks = spark.sparkContext.broadcast(ranks)
 
     def encoder(self) -> tiktoken.Encoding:
@@ -68,11 +68,12 @@ def _encoder(ranks) -> tiktoken.Encoding:
 
 def _token_runs(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
     """Each document's id and tokens, with the end token."""
-    encoder, end = ranks.encoder(), np.array([ranks.end], TOKEN)
+    encoder = ranks.encoder()
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
-            tokens = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
-            yield doc_id.as_py(), np.concatenate([tokens.astype(TOKEN), end])
+            tokens = encoder.encode_ordinary(text.as_py() or "")
+            tokens.append(ranks.end)
+            yield doc_id.as_py(), np.array(tokens, ranks.token)
 
 
 def write_shards(
@@ -80,7 +81,8 @@ def write_shards(
 ) -> DataFrame:
     """Write the tokens of all whole texts to ``path`` in training order and say where each document went.
 
-    Sequences have ``length`` tokens of 16 bits. Within a partition of ``docs``
+    Sequences have ``length`` tokens of 16 bits, or of 32 if the vocabulary has more
+    than 65,535. Within a partition of ``docs``
     documents follow one another; its last sequence is filled up with end
     tokens. Shard ``n`` is the folder ``shard=n`` with a single file of
     ``shard_sequences`` sequences (the last may have fewer) and one closing line
@@ -119,7 +121,7 @@ def write_shards(
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        index, rest, seen = first.get(part, 0), np.zeros(0, TOKEN), 0
+        index, seen = first.get(part, 0), 0
 
         def cut(tokens: np.ndarray, index: int) -> pa.RecordBatch:
             rows = tokens.reshape(-1, length)
@@ -140,7 +142,7 @@ def write_shards(
         if seen != totals.get(part, 0):
             raise RuntimeError("the documents of a partition changed between two readings; store them first")
         if size:
-            yield cut(np.concatenate([*waiting, np.full(-size % length, ranks.end, TOKEN)]), index)
+            yield cut(np.concatenate([*waiting, np.full(-size % length, ranks.end, ranks.token)]), index)
 
     def join_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts = None, []
@@ -174,6 +176,6 @@ def write_shards(
     return places.mapInArrow(locate, "doc_id long, n_tokens long, first_slot long, last_slot long, offset long")
 
 
-def read_shard(content: bytes, length: int = 1024) -> np.ndarray:
+def read_shard(content: bytes, length: int = 1024, token: np.dtype = NARROW) -> np.ndarray:
     """The sequences of a shard file, one per row."""
-    return np.frombuffer(content, TOKEN, (len(content) - 1) // TOKEN.itemsize).reshape(-1, length)
+    return np.frombuffer(content, token, (len(content) - 1) // token.itemsize).reshape(-1, length)
