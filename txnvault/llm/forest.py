@@ -141,11 +141,21 @@ def linked_components(
     return connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
+#: Shingles that are hashed together.
+RUN_SHINGLES = 50_000
+
+
 def _fine_sketches(shingles: Callable[[np.ndarray], np.ndarray], n_hashes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(np.frombuffer(x.as_buffer(), np.uint8)) for x in batch.column(1)]
-            found = [sketch(minhashes(mix(s), np.zeros(1, np.int64), n_hashes))[0].view(np.int64) for s in sets]
+            found, waiting, size = [], [], 0
+            for i, content in enumerate(batch.column(1), 1):
+                waiting.append(shingles(np.frombuffer(content.as_buffer(), np.uint8)))
+                size += len(waiting[-1])
+                if size >= RUN_SHINGLES or i == batch.num_rows:
+                    starts = np.cumsum([0, *map(len, waiting[:-1])])
+                    found += list(sketch(minhashes(mix(np.concatenate(waiting)), starts, n_hashes)).view(np.int64))
+                    waiting, size = [], 0
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "sketch"])
 
     return make
@@ -162,7 +172,8 @@ def _overlapping(percent: int, shingles: Callable[[np.ndarray], np.ndarray]) ->
                 if b_id != last_id:  # the pairs of an item follow one another
                     last_id, last_set = b_id, shingles(np.frombuffer(b.as_buffer(), np.uint8))
                 b = last_set
-                both = len(np.intersect1d(a, b, assume_unique=True))
+                merged = np.sort(np.concatenate([a, b]))
+                both = np.count_nonzero(merged[1:] == merged[:-1])
                 linked.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 

@@ -66,6 +66,15 @@ def shingles(text: np.ndarray) -> np.ndarray:
     return np.ndarray((max(n, 0),), "<u8", np.ascontiguousarray(text), strides=(1,)).copy() if n > 0 else np.zeros(0, np.uint64)
 
 
+def distinct_shingles(line: np.ndarray) -> np.ndarray:
+    """The different shingles of a line, sorted."""
+    found = shingles(line)
+    found.sort()
+    new = np.ones(len(found), bool)
+    new[1:] = found[1:] != found[:-1]
+    return found[new]
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lines in read_lines(batch.column(1)):
@@ -125,7 +134,6 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         picked = texts.select("text").mapInArrow(pick, "id long, line binary").join(ids, "id", "left_semi")
         return picked.groupBy("id").agg(F.any_value("line").alias("content"))
 
-    distinct_shingles = lambda line: np.unique(shingles(line))
     linked = forest.linked_components(distinct, N_HASHES, percent, contents, distinct_shingles, FINE_HASHES)
     components = stored(linked, "line-components")
     places = stored(texts.mapInArrow(_occurrences, "doc_id long, number int, line long"), "lines")
