@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -206,10 +207,10 @@ def known_languages(docs: DataFrame) -> DataFrame:
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT)) == 0
     model = train_languages(docs.where(~held_out))
     shared = docs.sparkSession.sparkContext.broadcast((model, language_floors(docs.where(held_out), model)))
-    text = docs.columns.index("text")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(in_known_language(batch.column(text).to_pylist(), *shared.value), pa.bool_()))
+    # Only the texts go to Python, and only the verdicts come back.
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series(in_known_language(texts.tolist(), *shared.value))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(known("text"))
