@@ -695,3 +695,18 @@ SELECT outbox_id, transaction_id, outcome,
        CAST(CASE WHEN transaction_id IS NULL THEN 0
                  ELSE count(*) FILTER (outcome = 'landed') OVER (PARTITION BY transaction_id) END AS BIGINT) AS landing_rows
 FROM judged"""
+
+SETTLEMENT_STREAM_SQL = _with(
+    LANDING_CTE,
+    """SELECT transaction_id, pending_since, if(settled, 'settled', 'overdue') AS outcome,
+  if(settled, settled_at, NULL) AS settled_at, if(settled, final_status, NULL) AS final_status
+FROM (
+  SELECT p.transaction_id, p.pending_since, min(l.load_date) AS settled_at, arg_min(l.status, (l.load_date, l.status)) AS final_status,
+    coalesce(min(l.load_date) <= p.pending_since + INTERVAL 72 HOUR, false) AS settled
+  FROM (SELECT transaction_id, min(load_date) AS pending_since FROM landing WHERE status = 'pending' GROUP BY 1) p
+  LEFT JOIN landing l ON l.transaction_id = p.transaction_id AND l.load_date >= p.pending_since
+    AND l.status IN ('completed', 'failed')
+  GROUP BY 1, 2
+) t
+WHERE settled OR pending_since + INTERVAL 72 HOUR < (SELECT max(load_date) FROM landing)""",
+)

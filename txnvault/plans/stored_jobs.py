@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txnvault.functions.times import utc_year_month
 from txnvault.operators import audit, delivery, ingest, marts
 from txnvault.operators.ingest import landing_rows
+from txnvault.plans import amounts, jobs
 from txnvault.plans import refresh as rf
 from txnvault.session import run_dir
 from txnvault.schemas import MESSAGE_SCHEMA
@@ -162,3 +163,9 @@ def outbox_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = run_ingest(read_message_stream(spark, f"{work}/topic"), f"{work}/landing", f"{work}/checkpoint")
     quarantine = delivery.quarantine(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/topic"), f"{work}/quarantine")
     return delivery.account(outbox, landing, quarantine)
+
+
+def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme amounts per category and currency, each payment once, from stored daily summaries."""
+    summaries = amounts.add_days(jobs.keep_first_version(spark, data_dir), f"{run_dir(spark, 'amounts')}/days")
+    return amounts.amount_quantiles(summaries)
