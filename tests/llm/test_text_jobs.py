@@ -141,10 +141,38 @@ def test_mix_reaches_its_targets(spark):
     assert sorted((r.position, r["size"], r.doc_id) for r in again.collect()) == positions
 
 
-def test_budget_is_shared_again_beyond_full_sources():
-    assert share_budget([10, 100, 100], [5, 2, 1], 150, 2) == pytest.approx([20, 130 * 2 / 3, 130 / 3])
-    assert share_budget([10, 0, 5], [1, 1, 1], 100, 2) == [20, 0, 10]
-    assert share_budget([], [], 0, 2) == []
+def test_budget_is_shared_again_beyond_full_sources(spark):
+    def targets(sizes, weights, budget):
+        rows = spark.createDataFrame([*enumerate(zip(sizes, weights))], "i int, s struct<source_size: long, weight: double>")
+        return [r.target for r in share_budget(rows.select("i", "s.*"), budget, 2).orderBy("i").collect()]
+
+    assert targets([10, 100, 100], [5.0, 2.0, 1.0], 150) == pytest.approx([20, 130 * 2 / 3, 130 / 3])
+    assert targets([10, 0, 5], [1.0, 1.0, 1.0], 100) == [20, 0, 10]
+    assert targets([], [], 0) == []
+    # Sizes from one to a million words, so that sources fill up one after the other.
+    sizes, weights = [4**i for i in range(11)], [5.0, 2.0, 1.0] * 3 + [5.0, 2.0]
+    found = targets(sizes, weights, 400_000)
+    assert sum(found) == pytest.approx(400_000)
+    level = max(t / w for t, w in zip(found, weights))
+    assert found == pytest.approx([min(2 * s, w * level) for s, w in zip(sizes, weights)])
+
+
+def test_mix_with_a_source_for_every_few_documents(spark):
+    rows = [(i, "word " * (1 + i % 7), None if i < 3 else f"host{i // 3:04}", None) for i in range(3000)]
+    sizes, mix = mix_documents(frame(spark, rows))
+    found = by_id(sizes)
+    per_source = {}
+    for i, _, source, _ in rows:
+        per_source[source] = per_source.get(source, 0) + 1 + i % 7
+    order = sorted(per_source, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    assert {i: found[i].source_size for i, *_ in rows} == {i: per_source[s] for i, _, s, _ in rows}
+    target = {s: found[i].target for i, _, s, _ in rows}
+    level = max(target[s] / weight[s] for s in order)
+    assert target == pytest.approx({s: min(2 * per_source[s], weight[s] * level) for s in order})
+    total = sum(per_source.values())
+    assert sum(target.values()) == pytest.approx(1.5 * total)
+    assert 1.5 * total - 7 <= sum(r["size"] for r in mix.collect()) <= 1.5 * total
 
 
 def test_languages_are_told_apart(spark):

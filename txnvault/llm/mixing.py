@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnvault.llm.store import stored
+from txnvault.operators.marts import global_rank
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Sources whose targets are worked out together on the driver.
-MAX_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -27,24 +26,30 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def share_budget(sizes: list[int], weights: list[float], budget: float, max_repeats: int) -> list[float]:
-    """Split the budget by weight; no share exceeds ``max_repeats`` times its size, and the excess is shared again."""
-    targets = [0.0] * len(sizes)
-    open_ = [i for i, size in enumerate(sizes) if size > 0]
-    while open_:
-        unit = budget / sum(weights[i] for i in open_)
-        full = [i for i in open_ if weights[i] * unit >= max_repeats * sizes[i]]
-        for i in full or open_:
-            targets[i] = float(max_repeats * sizes[i]) if full else weights[i] * unit
-        budget -= sum(targets[i] for i in full)
-        open_ = [i for i in open_ if i not in set(full)] if full else []
-    return targets
+def share_budget(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
+    """Add ``target``: the budget split by ``weight`` (positive), but at most ``max_repeats`` times ``source_size``.
+
+    What the full sources can't take is shared again among the others. Each turn
+    raises the budget per unit of weight, until no further source is full; only
+    sums come to the driver, so there may be any number of sources.
+    """
+    most = max_repeats * F.col("source_size")
+    per_weight, n_full = 0.0, -1
+    while True:
+        full = most <= F.col("weight") * per_weight
+        sums = sources.where("source_size > 0").agg(
+            F.count_if(full).alias("n_full"), F.sum(F.when(full, most)).alias("taken"), F.sum(F.when(~full, F.col("weight"))).alias("weight")
+        )
+        row = sums.first()
+        if row.n_full == n_full:
+            return sources.withColumn("target", F.least(most.cast("double"), F.col("weight") * per_weight))
+        n_full = row.n_full
+        per_weight = (budget - (row.taken or 0)) / row.weight if row.weight else float("inf")
 
 
-def repeating_weights(sources: list[str | None], cycle: tuple[float, ...] = (5, 2, 1)) -> dict[str | None, float]:
-    """Weights for the sources in code point order, null last, repeating ``cycle``."""
-    ordered = sorted(sources, key=lambda s: (s is None, s or ""))
-    return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered)}
+def repeating_weight(cycle: tuple[float, ...] = (5, 2, 1)) -> Column:
+    """The weight of a source by its number (``queue``), repeating ``cycle``."""
+    return F.get(F.array(*map(F.lit, cycle)), F.pmod("queue", F.lit(len(cycle)))).cast("double")
 
 
 def _sum_before(rows: DataFrame, group: list[str], slice_: str, order: list[str], size: str, out: str) -> DataFrame:
@@ -58,14 +63,15 @@ def _sum_before(rows: DataFrame, group: list[str], slice_: str, order: list[str]
 
 
 def mix_documents(
-    docs: DataFrame, budget_share: float = 1.5, max_repeats: int = 2, weights=repeating_weights, seed: int = 17
+    docs: DataFrame, budget_share: float = 1.5, max_repeats: int = 2, weight: Column | None = None, seed: int = 17
 ) -> tuple[DataFrame, DataFrame]:
     """Choose the documents, and how often each, that bring the sources to their target weights.
 
-    The budget is ``budget_share`` of all words. ``weights`` maps the list of
-    sources to a weight for each; the budget is shared by weight, but a source
-    gives at most ``max_repeats`` times its words. There may be at most
-    ``MAX_SOURCES`` sources.
+    The budget is ``budget_share`` of all words. It is shared by ``weight``, a
+    positive value for each source from its ``source`` and ``queue`` (its number
+    from 0 in code point order, null last; by default see
+    :func:`repeating_weight`), but a source gives at most ``max_repeats`` times
+    its words.
 
     Returns two tables. The first has one row per row of ``docs``: ``doc_id``,
     ``size`` (words), ``source_size`` and ``target``. The second is the mix, a
@@ -73,24 +79,18 @@ def mix_documents(
     ``position``, the number of words before it; sort by ``position`` for the
     training order. The choice depends only on the rows and ``seed``, not on
     partitions. Documents without words are in no mix. Null is a source like
-    any other. Columns other than ``doc_id``, ``text`` and ``source`` are ignored.
+    any other. Rows that repeat a ``doc_id`` are documents of their own, which the
+    mix can't tell apart. Columns other than ``doc_id``, ``text`` and ``source`` are ignored.
     """
     spark = docs.sparkSession
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    totals.sort(key=lambda r: (r.source is None, r.source or ""))
-    by_source = weights([r.source for r in totals])
-    budget = budget_share * sum(r.size for r in totals)
-    targets = share_budget([r.size for r in totals], [by_source[r.source] for r in totals], budget, max_repeats)
-    shares = spark.createDataFrame(
-        [(i, r.source, r.size, t) for i, (r, t) in enumerate(zip(totals, targets))],
-        "queue int, source string, source_size long, target double",
-    )
-    sized = sizes.join(F.broadcast(shares), sizes["source"].eqNullSafe(shares["source"])).select(
-        "doc_id", "queue", "size", "source_size", "target"
-    )
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    numbered = global_rank(totals, [F.asc_nulls_last("source")], "queue").withColumn("queue", F.col("queue") - 1)
+    sources = stored(numbered.withColumn("weight", repeating_weight() if weight is None else weight), "sources")
+    budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    # Spark broadcasts the sources if they are few, and splits large ones if not.
+    shares = stored(share_budget(sources, budget, max_repeats), "source-targets").withColumnRenamed("source", "shared_source")
+    sized = sizes.join(shares, F.col("source").eqNullSafe(F.col("shared_source"))).select("doc_id", "queue", "size", "source_size", "target")
 
     bits = max(4, (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
     shuffled = sized.where("size > 0").withColumn("shuffle", F.xxhash64("doc_id", F.lit(seed)))
