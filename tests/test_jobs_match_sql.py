@@ -78,6 +78,8 @@ CASES = {
     "post_load_checks": (jobs.post_load_checks, sql.POST_LOAD_CHECKS_SQL, None),
     "fraud_features": (jobs.fraud_features, sql.FRAUD_FEATURES_SQL, None),
     "payment_sessions": (jobs.payment_sessions, sql.PAYMENT_SESSIONS_SQL, None),
+    "pending_by_day": (jobs.pending_by_day, sql.PENDING_BY_DAY_SQL, None),
+    "schema_drift": (jobs.schema_drift, sql.SCHEMA_DRIFT_SQL, None),
     "outbox_delivery": (stored_jobs.outbox_delivery, sql.OUTBOX_DELIVERY_SQL, None),
     "burst_payments": (jobs.burst_payments, sql.BURST_PAYMENTS_SQL, None),
     "outbox_reenqueued": (jobs.outbox_reenqueued, sql.OUTBOX_REENQUEUED_SQL, None),

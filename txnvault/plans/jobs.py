@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.functions.hashing import null_safe_hash_key
-from txnvault.operators import activity, audit, ingest, marts, monitoring, payments, vault
+from txnvault.operators import activity, audit, drift, exposure, ingest, marts, monitoring, payments, vault
 from txnvault.operators.dedup import keep_one
 from txnvault.schemas import CUSTOMER_ATTRIBUTES, HASH_KEYS, LANDING_SORT_KEY
 from txnvault.sources.topic import CATALOG_TABLE, OUTBOX_TABLE, read_messages, table_path, to_messages
@@ -337,9 +337,19 @@ def payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.payment_sessions(landing(spark, data_dir))
 
 
+def pending_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and money still pending at the end of each day, per currency."""
+    return exposure.pending_by_day(sat_transaction_details_consecutive(spark, data_dir))
+
+
 # Feed health and fraud patterns
 
 
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and value type that events carry, and how often parsing loses the value."""
+    return drift.schema_drift(read_messages(spark, data_dir))
+
+
 def burst_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments within seconds of the previous one of the same customer at the same merchant."""
     return monitoring.burst_payments(landing(spark, data_dir))

@@ -10,7 +10,7 @@ nulls first, text by bytes).
 
 from __future__ import annotations
 
-from txnvault.schemas import LANDING_COLUMNS, LANDING_ORDER, LANDING_TIE_BREAK
+from txnvault.schemas import EVENT_COLUMNS, LANDING_COLUMNS, LANDING_ORDER, LANDING_TIE_BREAK
 
 _ORDER_COLS = LANDING_ORDER + LANDING_TIE_BREAK
 FIRST_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in _ORDER_COLS)
@@ -710,3 +710,35 @@ FROM (
 ) t
 WHERE settled OR pending_since + INTERVAL 72 HOUR < (SELECT max(load_date) FROM landing)""",
 )
+
+PENDING_BY_DAY_SQL = _with(
+    VAULT_CTE,
+    """SELECT CAST(day AS DATE) AS day, currency, count(*) AS pending_count,
+      CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(20, 2))) AS DOUBLE) AS pending_amount
+    FROM (
+      SELECT d.day, v.*
+      FROM (SELECT unnest(generate_series(date_trunc('day', min(load_date)), max(load_date), INTERVAL 1 DAY)) AS day
+            FROM sat_transaction_details_consecutive) d
+      JOIN sat_transaction_details_consecutive v ON v.load_date < d.day + INTERVAL 1 DAY
+      QUALIFY row_number() OVER (PARTITION BY d.day, v.link_hash_key ORDER BY v.load_date DESC) = 1
+    )
+    WHERE status = 'pending' GROUP BY ALL""",
+)
+SCHEMA_DRIFT_SQL = _with(
+    PARSED_CTE,
+    f"""SELECT field_name, json_type, count(*) AS row_count,
+      count(*) FILTER (json_type <> 'null' AND NOT coalesce(list_contains(reached, field_name), false)) AS lost_count,
+      min(load_date) AS first_load_date, max(load_date) AS last_load_date
+    FROM (
+      SELECT load_date, field_name, reached,
+        CASE json_type(json_extract(_j, '$."' || field_name || '"'))
+          WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+          WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+      FROM (
+        SELECT _j, timezone('UTC', load_date) AS load_date, unnest(json_keys(_j)) AS field_name,
+          [{", ".join(f"CASE WHEN {c} IS NOT NULL THEN '{c}' END" for c in EVENT_COLUMNS)}] AS reached
+        FROM parsed_all WHERE _j IS NOT NULL
+      )
+    )
+    GROUP BY ALL""",
+)
