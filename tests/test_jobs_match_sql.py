@@ -80,6 +80,7 @@ CASES = {
     "payment_sessions": (jobs.payment_sessions, sql.PAYMENT_SESSIONS_SQL, None),
     "pending_by_day": (jobs.pending_by_day, sql.PENDING_BY_DAY_SQL, None),
     "schema_drift": (jobs.schema_drift, sql.SCHEMA_DRIFT_SQL, None),
+    "recover_rejected": (stored_jobs.recover_rejected, sql.RECOVER_REJECTED_SQL, None),
     "outbox_delivery": (stored_jobs.outbox_delivery, sql.OUTBOX_DELIVERY_SQL, None),
     "burst_payments": (jobs.burst_payments, sql.BURST_PAYMENTS_SQL, None),
     "outbox_reenqueued": (jobs.outbox_reenqueued, sql.OUTBOX_REENQUEUED_SQL, None),

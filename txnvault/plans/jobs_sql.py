@@ -48,7 +48,7 @@ obj AS (
 ),
 parsed_all AS (
   SELECT
-    topic, "partition", "offset", timezone('UTC', "timestamp") AS broker_time, value, _j,
+    topic, "partition", "offset", timezone('UTC', "timestamp") AS broker_time, key, value, _j,
     {_text('transaction_id')}, {_text('customer_id')}, {_text('account_id')}, {_text('merchant_id')},
     CASE
       WHEN json_type(_j, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
@@ -236,11 +236,7 @@ def _with(cte: str, body: str) -> str:
 
 PARSE_EVENTS_SQL = _with(PARSED_CTE, "SELECT * FROM parsed")
 FILTER_VALID_SQL = _with(VALID_CTE, "SELECT * FROM valid")
-REJECTED_EVENTS_SQL = _with(
-    PARSED_CTE,
-    """
-SELECT "partition", "offset", load_date, reason FROM (
-  SELECT *, CASE
+_REJECTION = """CASE
     WHEN _j IS NULL THEN 'unparsable'
     WHEN transaction_id IS NULL THEN 'missing_transaction_id'
     WHEN customer_id IS NULL THEN 'missing_customer_id'
@@ -248,7 +244,12 @@ SELECT "partition", "offset", load_date, reason FROM (
     WHEN amount IS NULL THEN 'missing_amount'
     WHEN NOT isnan(amount) AND amount <= 0 THEN 'non_positive_amount'
     WHEN isnan(amount) OR amount >= 1e16 THEN 'amount_out_of_range'
-  END AS reason
+  END"""
+REJECTED_EVENTS_SQL = _with(
+    PARSED_CTE,
+    f"""
+SELECT "partition", "offset", load_date, reason FROM (
+  SELECT *, {_REJECTION} AS reason
   FROM parsed_all p
 ) WHERE reason IS NOT NULL""",
 )
@@ -742,3 +743,28 @@ SCHEMA_DRIFT_SQL = _with(
     )
     GROUP BY ALL""",
 )
+RECOVER_REJECTED_SQL = _with(
+    PARSED_CTE,
+    f"""SELECT "partition", "offset", load_date, reason,
+      CASE WHEN ok THEN 'recovered' ELSE 'rejected' END AS outcome,
+      CASE WHEN ok THEN id END AS transaction_id, CASE WHEN ok THEN paid END AS amount
+    FROM (
+      SELECT *, coalesce(id IS NOT NULL AND json_extract_string(event, '$.customer_id') IS NOT NULL
+        AND json_extract_string(event, '$.merchant_id') IS NOT NULL AND paid > 0 AND paid < 1e16, false) AS ok
+      FROM (
+        SELECT * EXCLUDE (amount, transaction_id),
+          coalesce(json_extract_string(event, '$.transaction_id'), nullif(try(decode(key)), '')) AS id,
+          CASE WHEN json_type(event, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+              OR regexp_full_match(json_extract_string(event, '$.amount'), '[0-9]+([.][0-9]+)?')
+            THEN TRY_CAST(json_extract_string(event, '$.amount') AS DOUBLE) END AS paid
+        FROM (
+          SELECT *, {_REJECTION} AS reason,
+            CASE WHEN _j IS NOT NULL THEN CAST(_j AS JSON)
+              WHEN NOT coalesce(json_valid(try(decode(value))), false) THEN NULL
+              WHEN json_array_length(try(decode(value))) = 1 AND json_type(try(decode(value)), '$[0]') = 'OBJECT'
+                THEN json_extract(try(decode(value)), '$[0]') END AS event
+          FROM parsed_all
+        ) WHERE reason IS NOT NULL
+      )
+    )""",
+)

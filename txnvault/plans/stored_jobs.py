@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.functions.times import utc_year_month
-from txnvault.operators import audit, delivery, ingest, marts
+from txnvault.operators import audit, delivery, ingest, marts, recovery
 from txnvault.operators.ingest import landing_rows
 from txnvault.plans import amounts, jobs
 from txnvault.plans import refresh as rf
@@ -169,3 +169,10 @@ def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme amounts per category and currency, each payment once, from stored daily summaries."""
     summaries = amounts.add_days(jobs.keep_first_version(spark, data_dir), f"{run_dir(spark, 'amounts')}/days")
     return amounts.amount_quantiles(summaries)
+
+
+def recover_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine what validation drops, repair and load what can be, and say what became of each message."""
+    work = run_dir(spark, "recovery")
+    quarantined = delivery.quarantine(read_messages(spark, data_dir), f"{work}/quarantine")
+    return recovery.recover(quarantined, f"{work}/recovered", f"{work}/landing")
