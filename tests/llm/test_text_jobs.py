@@ -62,6 +62,14 @@ def test_repeated_passages_equal_brute_force(spark):
     assert removed > 1000
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    passage, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    texts = [(1, passage), (2, f"{other} {passage} end"), (2, "short"), (2, None), (3, f"new {other}"), (None, f"{passage} kept"), (None, "kept too")]
+    found = without_repeated_passages(frame(spark, [(i, text, None, None) for i, text in texts])).collect()
+    expected = [(1, 0, passage), (2, 60, f"{other} end"), (2, 0, "short"), (2, 0, ""), (3, 60, "new"), (None, 60, "kept"), (None, 0, "kept too")]
+    assert sorted(((r.doc_id, r.n_removed, r.text) for r in found), key=str) == sorted(expected, key=str)
+
+
 def test_repeated_lines_equal_brute_force(spark):
     lines = [(doc_id, n, line) for doc_id, text, *_ in ROWS for n, line in enumerate((text or "").split("\n")) if words(line)]
     first = {}

@@ -91,9 +91,19 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed``
     and ``text``, the words left, joined by single spaces. A null text has no
-    words. Other columns are ignored. ``doc_id`` must be unique.
+    words. Other columns are ignored. If a ``doc_id`` is missing or repeated, each
+    row is a document of its own, in the order of the ids (nulls last) and then of a hash of the text.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    if texts.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return _without_repeats(texts, length)
+    ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    rows = stored(ordered.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-texts")
+    left = _without_repeats(rows.select(F.col("row").alias("doc_id"), "text"), length).withColumnRenamed("doc_id", "row")
+    return rows.select("row", "doc_id").join(left, "row").drop("row")
+
+
+def _without_repeats(texts: DataFrame, length: int) -> DataFrame:
     repeats = repeated_windows(texts, length)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
