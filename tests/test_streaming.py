@@ -29,6 +29,19 @@ def test_stream_source_delivers_every_message(spark, sf001):
     assert Counter(rows_of(got)) == Counter(rows_of(read_messages(spark, sf001)))
 
 
+@pytest.fixture(scope="module")
+def folder_feed(spark, sf001) -> str:
+    """The same messages with the table stored as a folder of several files."""
+    feed = tempfile.mkdtemp(prefix="txnvault-folder-")
+    read_messages(spark, sf001).repartition(3).write.parquet(f"{feed}/txn_messages.parquet")
+    return feed
+
+
+def test_alerts_of_a_table_stored_as_a_folder(spark, sf001, folder_feed):
+    alerts = rows_of(stream_jobs.stream_anomaly_alerts(spark, folder_feed))
+    assert alerts and Counter(alerts) == Counter(rows_of(stream_jobs.stream_anomaly_alerts(spark, sf001)))
+
+
 def test_restart_loses_and_doubles_nothing(spark, sf001):
     work = tempfile.mkdtemp(prefix="txnvault-restart-")
     topic, landing, checkpoint = f"{work}/topic", f"{work}/landing", f"{work}/checkpoint"
