@@ -42,6 +42,10 @@ def test_alerts_of_a_table_stored_as_a_folder(spark, sf001, folder_feed):
     assert alerts and Counter(alerts) == Counter(rows_of(stream_jobs.stream_anomaly_alerts(spark, sf001)))
 
 
+def test_stream_source_reads_a_table_stored_as_a_folder(spark, sf001, folder_feed):
+    assert Counter(rows_of(stream_jobs.stream_source(spark, folder_feed))) == Counter(rows_of(read_messages(spark, sf001)))
+
+
 def test_restart_loses_and_doubles_nothing(spark, sf001):
     work = tempfile.mkdtemp(prefix="txnvault-restart-")
     topic, landing, checkpoint = f"{work}/topic", f"{work}/landing", f"{work}/checkpoint"
