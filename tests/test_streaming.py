@@ -46,6 +46,12 @@ def test_stream_source_reads_a_table_stored_as_a_folder(spark, sf001, folder_fee
     assert Counter(rows_of(stream_jobs.stream_source(spark, folder_feed))) == Counter(rows_of(read_messages(spark, sf001)))
 
 
+def test_vault_load_streams_a_table_stored_as_a_folder(spark, sf001, folder_feed):
+    counts = {r["table_name"]: r["row_count"] for r in stream_jobs.stream_vault_load(spark, folder_feed).collect()}
+    built = rf.build_vault(jobs.landing(spark, sf001))
+    assert counts == {name: table.count() for name, table in built.items()}
+
+
 def test_restart_loses_and_doubles_nothing(spark, sf001):
     work = tempfile.mkdtemp(prefix="txnvault-restart-")
     topic, landing, checkpoint = f"{work}/topic", f"{work}/landing", f"{work}/checkpoint"
