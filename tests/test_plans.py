@@ -6,9 +6,9 @@ import re
 
 import pytest
 
-from txnvault.operators import payments
+from txnvault.operators import payments, vault
 from txnvault.plans import jobs
-from txnvault.plans.refresh import high_water_mark, rows_since
+from txnvault.plans.refresh import high_water_mark, rows_since, shared
 from txnvault.sources.tables import append_raw, read_landing
 
 PLANNED = [
@@ -110,3 +110,18 @@ def test_hot_customer_is_salted_in_the_anomaly_joins(spark, sf001):
 def test_status_changes_read_the_messages_at_most_twice(spark, sf001):
     plan = _plan(jobs.status_corrections(spark, sf001))
     assert len(re.findall(r"FileScan parquet", plan)) <= 2
+
+
+@pytest.mark.parametrize("build", [vault.link_transaction, vault.sat_transaction_details])
+def test_transaction_tables_need_no_shuffle_of_their_own(spark, sf001, build):
+    with shared(vault.by_transaction(jobs.landing(spark, sf001))) as rows:
+        built = build(rows)
+        assert built.collect()
+        final = _plan(built).split("== Initial Plan ==")[0]
+        assert len(re.findall(r"Exchange \w+partitioning", final)) == 1
+
+
+def test_moved_rows_leave_derivable_keys_behind(spark, sf001):
+    plan = _plan(vault.by_transaction(jobs.landing(spark, sf001)))
+    before_the_move = plan[plan.index("Exchange hashpartitioning") :]
+    assert "md5" in before_the_move and "account_hash_key" not in before_the_move

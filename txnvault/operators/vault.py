@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 
 from txnvault.functions.hashing import hashdiff
 from txnvault.operators.dedup import consecutive_changes, keep_one
+from txnvault.operators.ingest import move
 from txnvault.schemas import (
     CUSTOMER_ATTRIBUTES,
+    HASH_KEYS,
     HUB_ACCOUNT_COLUMNS,
     HUB_CUSTOMER_COLUMNS,
     HUB_MERCHANT_COLUMNS,
@@ -53,10 +55,34 @@ def with_hashdiffs(landing: DataFrame) -> DataFrame:
     )
 
 
+def by_transaction(landing: DataFrame) -> DataFrame:
+    """Landing rows with all rows of a transaction in one partition, so that
+    tables that group by transaction need no further shuffle."""
+    return move(landing, lambda rows: rows.repartition("transaction_hash_key"))
+
+
+def in_short(landing: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Landing rows with ``key`` and ``columns`` unchanged, and of the rest only what their order depends on.
+
+    Columns that follow from an earlier one in the landing order decide nothing.
+    Hash keys take half the room as bytes, and sort the same.
+    """
+    needed = {key, *columns}
+    implied = {"transaction_hash_key", "customer_id", "merchant_id", "load_month"} - needed
+    packed = {k: F.unhex(k) for k in HASH_KEYS if k not in needed | implied}
+    return landing.drop(*implied).withColumns(packed)
+
+
+def landing_order(rows: DataFrame) -> list[str]:
+    """The landing sort key, as far as ``rows`` has its columns."""
+    return [c for c in LANDING_SORT_KEY if c in rows.columns]
+
+
 def hub(landing: DataFrame, key: str, columns: Sequence[str], keep: str = "last") -> DataFrame:
     """One row per hash key, its columns taken from the key's last (or first)
     landing row in landing order."""
-    return keep_one(landing, [key], LANDING_SORT_KEY, keep).select(*columns)
+    rows = in_short(landing, key, columns)
+    return keep_one(rows, [key], landing_order(rows), keep).select(*columns)
 
 
 def hub_customer(landing: DataFrame, keep: str = "last") -> DataFrame:
@@ -88,7 +114,7 @@ def satellite_versions(
     changes: str = "distinct",
     bucket: str | None = "day",
 ) -> DataFrame:
-    """Versions of a parent's attributes, as full landing rows plus ``hashdiff``.
+    """Versions of a parent's attributes, as the given landing rows plus ``hashdiff``.
 
     ``distinct``: the first row of each (parent, hashdiff), then the last of
     those per (parent, load_date); a return to an earlier value is not stored
@@ -97,11 +123,12 @@ def satellite_versions(
     parent with very many versions (see ``with_previous``).
     """
     rows = landing.withColumn("hashdiff", digest)
+    order = landing_order(rows)
     if changes == "distinct":
-        first_seen = keep_one(rows, [parent_key, "hashdiff"], LANDING_SORT_KEY, "first")
-        return keep_one(first_seen, [parent_key, "load_date"], LANDING_SORT_KEY, "last")
+        first_seen = keep_one(rows, [parent_key, "hashdiff"], order, "first")
+        return keep_one(first_seen, [parent_key, "load_date"], order, "last")
     if changes == "consecutive":
-        per_load = keep_one(rows, [parent_key, "load_date"], LANDING_SORT_KEY, "last")
+        per_load = keep_one(rows, [parent_key, "load_date"], order, "last")
         return consecutive_changes(per_load, parent_key, "load_date", "hashdiff", bucket)
     raise ValueError("changes must be 'distinct' or 'consecutive'")
 
@@ -115,7 +142,8 @@ def sat_transaction_details(landing: DataFrame, changes: str = "distinct") -> Da
 
 def sat_customer_info(landing: DataFrame, changes: str = "distinct") -> DataFrame:
     """Customer satellite keyed by (customer_hash_key, load_date)."""
-    versions = satellite_versions(landing, "customer_hash_key", customer_hashdiff(), changes)
+    rows = in_short(landing, "customer_hash_key", [])
+    versions = satellite_versions(rows, "customer_hash_key", customer_hashdiff(), changes)
     return versions.select(*SAT_CUSTOMER_COLUMNS)
 
 

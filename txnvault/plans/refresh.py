@@ -23,21 +23,25 @@ share a load second. The write cost follows the increment; every
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnvault.operators import marts, payments, vault
 from txnvault.operators.dedup import keep_one
 from txnvault.operators.ingest import load_month
-from txnvault.schemas import LANDING_SORT_KEY, SAT_CUSTOMER_COLUMNS, SAT_DETAILS_COLUMNS
+from txnvault.schemas import SAT_CUSTOMER_COLUMNS, SAT_DETAILS_COLUMNS
 from txnvault.sources import tables
 
 HUBS = ["hub_customer", "hub_account", "hub_merchant"]
 LINKS = ["link_transaction"]
 SATELLITES = ["sat_transaction_details", "sat_customer_info"]
 VAULT_TABLES = HUBS + LINKS + SATELLITES
+#: Tables that group landing rows by transaction; one shuffle serves them all.
+PER_TRANSACTION = ["link_transaction", "sat_transaction_details"]
 MARTS = ["spending_by_category", "top_merchants", "anomaly_transactions"]
 #: One row per payment; not among the marts that every refresh writes.
 PAYMENT_MART = "payment_facts"
@@ -152,6 +156,16 @@ def with_retries(action: Callable[[], object], retries: int = 3, wait_seconds: f
     return None
 
 
+@contextmanager
+def shared(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors' disks while several tables are made from it."""
+    stored = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield stored
+    finally:
+        stored.unpersist()
+
+
 def high_water_mark(df: DataFrame, column: str = "load_date") -> int | None:
     """Greatest value of a timestamp column, as microseconds since the epoch
     (None when the table is empty). One small aggregate; the value is exact
@@ -215,9 +229,10 @@ def build_marts(v: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _satellite_rows(landing: DataFrame, name: str) -> DataFrame:
     parent, digest, _ = _SAT_SPECS[name]
-    rows = landing
     if parent == "link_hash_key":
-        rows = rows.withColumn("link_hash_key", F.col("transaction_hash_key"))
+        rows = landing.withColumn("link_hash_key", F.col("transaction_hash_key"))
+    else:
+        rows = vault.in_short(landing, parent, [])
     return rows.withColumn("hashdiff", digest())
 
 
@@ -235,7 +250,7 @@ def _first_seen(landing: DataFrame, name: str, old_seen: DataFrame | None = None
     """First landing row of each (parent, hashdiff) not already seen."""
     parent = _SAT_SPECS[name][0]
     rows = _satellite_rows(landing, name)
-    first = keep_one(rows, [parent, "hashdiff"], LANDING_SORT_KEY, "first")
+    first = keep_one(rows, [parent, "hashdiff"], vault.landing_order(rows), "first")
     if old_seen is None:
         return first
     fresh = first.join(old_seen.select(parent, "hashdiff"), [parent, "hashdiff"], "left_anti")
@@ -244,14 +259,15 @@ def _first_seen(landing: DataFrame, name: str, old_seen: DataFrame | None = None
 
 def _satellite_from_first(first: DataFrame, name: str) -> DataFrame:
     parent, _, columns = _SAT_SPECS[name]
-    return keep_one(first, [parent, "load_date"], LANDING_SORT_KEY, "last").select(*columns)
+    return keep_one(first, [parent, "load_date"], vault.landing_order(first), "last").select(*columns)
 
 
-def satellite_tables(landing: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def satellite_tables(landing: DataFrame, name: str, old_seen: DataFrame | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
     """A distinct-version satellite and its first-seen side table, built from
-    all the given landing rows."""
-    first = _first_seen(landing, name)
-    return _satellite_from_first(first, name), first.select(_SAT_SPECS[name][0], "hashdiff", "load_date")
+    the given landing rows without the versions in ``old_seen``."""
+    with shared(_first_seen(landing, name, old_seen)) as first:
+        yield _satellite_from_first(first, name), first.select(_SAT_SPECS[name][0], "hashdiff", "load_date")
 
 
 def _load_satellite(wh: Warehouse, rows: DataFrame, name: str, mark: int | None, end: int) -> None:
@@ -265,17 +281,16 @@ def _load_satellite(wh: Warehouse, rows: DataFrame, name: str, mark: int | None,
     """
     seen_name = f"_seen/{name}"
     if mark is None:
-        sat, seen = satellite_tables(rows, name)
-        wh.write(name, sat, end=end)
-        wh.write(seen_name, seen, end=end)
+        with satellite_tables(rows, name) as (sat, seen):
+            wh.write(name, sat, end=end)
+            wh.write(seen_name, seen, end=end)
         return
     old_seen = wh.read(seen_name).filter(F.col("load_date") < mark_timestamp(mark))
-    first = _first_seen(rows, name, old_seen)
-    sat = _satellite_from_first(first, name)
-    # Write the satellite first: a seen table ahead of its satellite would
-    # move the mark past rows the satellite never received.
-    wh.write_delta(name, sat, start=mark, end=end)
-    wh.write_delta(seen_name, first.select(_SAT_SPECS[name][0], "hashdiff", "load_date"), start=mark, end=end)
+    with satellite_tables(rows, name, old_seen) as (sat, seen):
+        # Write the satellite first: a seen table ahead of its satellite would
+        # move the mark past rows the satellite never received.
+        wh.write_delta(name, sat, start=mark, end=end)
+        wh.write_delta(seen_name, seen, start=mark, end=end)
 
 
 def _table_mark(wh: Warehouse, name: str) -> int | None:
@@ -311,13 +326,18 @@ def load_vault(
     end = high_water_mark(rows_since(landing, lowest))
     if end is None:
         return wh
-    for name in tables_to_load:
-        mark = marks[name]
-        rows = rows_since(landing, mark)
-        load = _load_satellite if name in SATELLITES else _load_keyed
-        with_retries(lambda n=name, r=rows, m=mark: load(wh, r, n, m, end), retries, wait_seconds)
-        for table in [name, f"_seen/{name}"] if name in SATELLITES else [name]:
-            wh.compact(table, compact_after)
+    with ExitStack() as stack:
+        moved = {
+            mark: stack.enter_context(shared(vault.by_transaction(rows_since(landing, mark))))
+            for mark in {marks[name] for name in tables_to_load if name in PER_TRANSACTION}
+        }
+        for name in tables_to_load:
+            mark = marks[name]
+            rows = moved[mark] if name in PER_TRANSACTION else rows_since(landing, mark)
+            load = _load_satellite if name in SATELLITES else _load_keyed
+            with_retries(lambda n=name, r=rows, m=mark: load(wh, r, n, m, end), retries, wait_seconds)
+            for table in [name, f"_seen/{name}"] if name in SATELLITES else [name]:
+                wh.compact(table, compact_after)
     return wh
 
 
@@ -343,20 +363,24 @@ def refresh(
         with_retries(lambda: wh.write("raw_transactions", landing), retries)
         written.append("raw_transactions")
     snapshot = wh.read("raw_transactions") if wh.has("raw_transactions") else landing
-    built = build_vault(snapshot)
     vault_layers = [layer for layer in ("hubs", "links", "satellites") if layer in layers]
     end = (high_water_mark(snapshot) or 0) if vault_layers else 0
-    for layer, names in (("hubs", HUBS), ("links", LINKS)):
-        if layer in layers:
-            for name in names:
-                with_retries(lambda n=name: wh.write(n, built[n], end=end), retries)
-                written.append(name)
-    if "satellites" in layers:
-        for name in SATELLITES:
-            sat, seen = satellite_tables(snapshot, name)
-            with_retries(lambda n=name, d=sat: wh.write(n, d, end=end), retries)
-            with_retries(lambda n=name, d=seen: wh.write(f"_seen/{n}", d, end=end), retries)
+    if "hubs" in layers:
+        for name in HUBS:
+            with_retries(lambda n=name: wh.write(n, _BUILDERS[n](snapshot), end=end), retries)
             written.append(name)
+    if "links" in layers or "satellites" in layers:
+        with shared(vault.by_transaction(snapshot)) as moved:
+            if "links" in layers:
+                for name in LINKS:
+                    with_retries(lambda n=name: wh.write(n, _BUILDERS[n](moved), end=end), retries)
+                    written.append(name)
+            if "satellites" in layers:
+                for name in SATELLITES:
+                    with satellite_tables(moved if name in PER_TRANSACTION else snapshot, name) as (sat, seen):
+                        with_retries(lambda n=name, d=sat: wh.write(n, d, end=end), retries)
+                        with_retries(lambda n=name, d=seen: wh.write(f"_seen/{n}", d, end=end), retries)
+                    written.append(name)
     if "marts" in layers:
         written += publish_marts(wh, retries)
     return wh.row_counts(written)
@@ -372,7 +396,8 @@ def publish_marts(wh: Warehouse, retries: int = 3, names: Sequence[str] = MARTS)
 def publish_payment_facts(wh: Warehouse) -> DataFrame:
     """Rebuild the payment mart from the stored snapshot, replace it in full and return it."""
     rows = wh.read("raw_transactions")
-    wh.write(PAYMENT_MART, payments.payment_facts(rows, vault.sat_customer_info(rows, changes="consecutive")))
+    with shared(vault.by_transaction(rows)) as moved:
+        wh.write(PAYMENT_MART, payments.payment_facts(moved, vault.sat_customer_info(rows, changes="consecutive")))
     return wh.read(PAYMENT_MART)
 
 
