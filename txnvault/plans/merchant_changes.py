@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from txnvault.functions.money import cents, mean_amount
 from txnvault.operators.dedup import keep_one
-from txnvault.operators.vault import details_hashdiff
+from txnvault.operators.vault import by_transaction, details_hashdiff
+from txnvault.plans.refresh import shared
 from txnvault.schemas import LANDING_SORT_KEY
 from txnvault.sources.tables import append_batch, batch_committed, batch_name, read_appended
 
@@ -53,36 +54,41 @@ class MerchantMart:
         if load > 1 and not self._has("totals", load - 1):
             raise ValueError(f"load {load - 1} has not been added")
         if not self._has("totals", load):
-            before = lambda name: self._stored(name).where(F.col("load") < load)
-            previous = lambda name: self._stored(name).where(F.col("load") == load - 1).drop("load")
-
-            # A version counts from its first row on; one that was seen before is no news.
-            versions = keep_one(landing.withColumn("hashdiff", details_hashdiff()), [PAYMENT, "hashdiff"], LANDING_SORT_KEY, "first")
-            if load > 1:
-                versions = versions.join(before("versions").select(PAYMENT, "hashdiff"), [PAYMENT, "hashdiff"], "left_anti")
-            self._store("versions", load, versions.select(PAYMENT, "hashdiff"))
-
-            merchants = landing.select("merchant_hash_key", "merchant_id", "merchant_name", *_missing(LANDING_SORT_KEY))
-            if load > 1:
-                merchants = merchants.unionByName(previous("merchants"))
-            self._store("merchants", load, keep_one(merchants, ["merchant_hash_key"], LANDING_SORT_KEY, "last"))
-
-            details = keep_one(versions, [PAYMENT], LANDING_SORT_KEY, "last").select(PAYMENT, F.struct(*DETAILS).alias("details"))
-            link = keep_one(landing, [PAYMENT], LANDING_SORT_KEY, "last").select(PAYMENT, "merchant_hash_key")
-            touched = link.join(details, PAYMENT, "left")
-            changes = None
-            if load > 1:
-                counted = before("payments").join(link.select(PAYMENT), PAYMENT, "left_semi")
-                old = keep_one(counted, [PAYMENT], ["load"], "last").drop("load")
-                old_details = old.select(PAYMENT, F.col("details").alias("old_details"))
-                touched = touched.join(old_details, PAYMENT, "left").withColumn("details", F.coalesce("details", "old_details")).drop("old_details")
-                changes = _measures(old, -1)
-            added = _measures(self._store("payments", load, touched), 1)
-            changes = added if changes is None else added.unionByName(changes).unionByName(previous("totals"))
-            sums = [F.sum(c).alias(c) for c in COUNTS] + [F.sum("total").cast("decimal(38,2)").alias("total")]
-            self._store("totals", load, changes.groupBy(*GROUP).agg(*sums).where("transaction_count > 0"))
+            with shared(by_transaction(landing)) as moved:
+                self._load(moved, load)
         return self.read(load)
 
+    def _load(self, landing: DataFrame, load: int) -> None:
+        """Write the load's part of every table, from its landing rows by transaction."""
+        before = lambda name: self._stored(name).where(F.col("load") < load)
+        previous = lambda name: self._stored(name).where(F.col("load") == load - 1).drop("load")
+
+        # A version counts from its first row on; one that was seen before is no news.
+        versions = keep_one(landing.withColumn("hashdiff", details_hashdiff()), [PAYMENT, "hashdiff"], LANDING_SORT_KEY, "first")
+        if load > 1:
+            versions = versions.join(before("versions").select(PAYMENT, "hashdiff"), [PAYMENT, "hashdiff"], "left_anti")
+        self._store("versions", load, versions.select(PAYMENT, "hashdiff"))
+
+        merchants = landing.select("merchant_hash_key", "merchant_id", "merchant_name", *_missing(LANDING_SORT_KEY))
+        if load > 1:
+            merchants = merchants.unionByName(previous("merchants"))
+        self._store("merchants", load, keep_one(merchants, ["merchant_hash_key"], LANDING_SORT_KEY, "last"))
+
+        details = keep_one(versions, [PAYMENT], LANDING_SORT_KEY, "last").select(PAYMENT, F.struct(*DETAILS).alias("details"))
+        link = keep_one(landing, [PAYMENT], LANDING_SORT_KEY, "last").select(PAYMENT, "merchant_hash_key")
+        touched = link.join(details, PAYMENT, "left")
+        changes = None
+        if load > 1:
+            counted = before("payments").join(link.select(PAYMENT), PAYMENT, "left_semi")
+            old = keep_one(counted, [PAYMENT], ["load"], "last").drop("load")
+            old_details = old.select(PAYMENT, F.col("details").alias("old_details"))
+            touched = touched.join(old_details, PAYMENT, "left").withColumn("details", F.coalesce("details", "old_details")).drop("old_details")
+            changes = _measures(old, -1)
+        added = _measures(self._store("payments", load, touched), 1)
+        changes = added if changes is None else added.unionByName(changes).unionByName(previous("totals"))
+        sums = [F.sum(c).alias(c) for c in COUNTS] + [F.sum("total").cast("decimal(38,2)").alias("total")]
+        self._store("totals", load, changes.groupBy(*GROUP).agg(*sums).where("transaction_count > 0"))
+
     def read(self, load: int) -> DataFrame:
         """The mart as it was stored with a load."""
         of = lambda name: self._stored(name).where(F.col("load") == load)
