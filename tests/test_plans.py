@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnvault.operators import payments, vault
 from txnvault.plans import jobs
@@ -125,3 +127,15 @@ def test_moved_rows_leave_derivable_keys_behind(spark, sf001):
     plan = _plan(vault.by_transaction(jobs.landing(spark, sf001)))
     before_the_move = plan[plan.index("Exchange hashpartitioning") :]
     assert "md5" in before_the_move and "account_hash_key" not in before_the_move
+
+
+@pytest.mark.parametrize("build", [vault.hub_customer, vault.hub_account, vault.sat_customer_info])
+def test_ranked_rows_move_without_the_columns_that_break_ties(spark, sf001, build):
+    landed = jobs.landing(spark, sf001)
+    # Ties made up for the test: rows that landed together and differ only behind the leading columns.
+    tied = landed.withColumns({"customer_name": F.reverse("customer_name"), "record_source": F.lit("copy")})
+    landing = landed.unionByName(tied)
+    with shared(vault.ranked_by_transaction(landing)) as rows:
+        built = build(rows)
+        assert Counter(built.collect()) == Counter(build(landing).collect())
+        assert "merchant_name" not in _plan(built).split("== Initial Plan ==")[0].split("InMemoryTableScan")[0]
