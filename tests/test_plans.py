@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from txnvault.operators import payments, vault
+from txnvault.operators import audit, payments, vault
 from txnvault.plans import jobs
 from txnvault.plans.refresh import high_water_mark, rows_since, shared
 from txnvault.sources.tables import append_raw, read_landing
@@ -139,3 +139,13 @@ def test_ranked_rows_move_without_the_columns_that_break_ties(spark, sf001, buil
         built = build(rows)
         assert Counter(built.collect()) == Counter(build(landing).collect())
         assert "merchant_name" not in _plan(built).split("== Initial Plan ==")[0].split("InMemoryTableScan")[0]
+
+
+def test_key_checks_join_no_tables(spark, sf001):
+    checks = _plan(audit.post_load_checks({name: _keys_only(spark, name) for name in audit.VAULT_KEYS}))
+    assert "Join" not in checks
+
+
+def _keys_only(spark, name):
+    columns = {*audit.VAULT_KEYS[name], *(column for child, column, *_ in audit.VAULT_PARENTS if child == name)}
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in sorted(columns)))

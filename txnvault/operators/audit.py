@@ -138,6 +138,35 @@ VAULT_PARENTS: Sequence[tuple[str, str, str, str]] = [
 ]
 
 
+def _key_checks(
+    tables: Mapping[str, DataFrame], name: str, cols: Sequence[str], children: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Violations of one table's key, and the rows of its child tables that lack it, from one grouping by the key."""
+    any_null = F.lit(False)
+    for c in cols:
+        any_null = any_null | F.col(c).isNull()
+    rows = tables[name].select(*cols, F.lit(0).alias("_from"))
+    for i, (child, column) in enumerate(children, 1):
+        rows = rows.unionByName(tables[child].select(F.col(column).alias(cols[0]), F.lit(i).alias("_from")))
+    per_key = rows.groupBy(*cols).agg(*[F.count_if(F.col("_from") == i).alias(f"_n{i}") for i in range(len(children) + 1)])
+    own = F.col("_n0")
+    found = [
+        ("unique", name, ",".join(cols), F.sum(own) - F.count_if(own > 0)),
+        ("not_null", name, ",".join(cols), F.sum(F.when(any_null, own))),
+    ]
+    for i, (child, column) in enumerate(children, 1):
+        found.append(("parent_exists", child, column, F.sum(F.when(any_null | (own == 0), F.col(f"_n{i}")))))
+    stats = per_key.agg(*[F.coalesce(value, F.lit(0)).cast("long").alias(f"_v{i}") for i, (*_, value) in enumerate(found)])
+    named = [
+        F.struct(
+            F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"), F.col(f"_v{i}").alias("violations"),
+        )
+        for i, (check, table, column, _) in enumerate(found)
+    ]
+    return stats.select(F.inline(F.array(*named)))
+
+
 def post_load_checks(
     tables: Mapping[str, DataFrame],
     keys: Mapping[str, Sequence[str]] = VAULT_KEYS,
@@ -150,44 +179,11 @@ def post_load_checks(
     """
     checks = []
     for name, cols in keys.items():
-        cols = list(cols)
-        any_null = F.lit(False)
-        for c in cols:
-            any_null = any_null | F.col(c).isNull()
-        per_key = tables[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        stats = per_key.agg(
-            (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).alias("unique"),
-            F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("not_null"),
-        )
-        column_name = ",".join(cols)
-        checks.append(
-            stats.select(
-                F.explode(
-                    F.array(
-                        F.struct(F.lit("unique").alias("check_name"), F.col("unique").alias("violations")),
-                        F.struct(F.lit("not_null").alias("check_name"), F.col("not_null").alias("violations")),
-                    )
-                ).alias("c")
-            ).select(
-                F.col("c.check_name").alias("check_name"),
-                F.lit(name).alias("table_name"),
-                F.lit(column_name).alias("column_name"),
-                F.col("c.violations").cast("long").alias("violations"),
-            )
-        )
-    for child, child_col, parent, parent_col in parents:
-        parent_keys = tables[parent].select(F.col(parent_col).alias("_parent_key"))
-        orphans = tables[child].join(
-            parent_keys, tables[child][child_col] == parent_keys["_parent_key"], "left_anti"
-        )
-        checks.append(
-            orphans.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-                F.lit("parent_exists").alias("check_name"),
-                F.lit(child).alias("table_name"),
-                F.lit(child_col).alias("column_name"),
-                "violations",
-            )
-        )
+        children = [(child, column) for child, column, parent, key in parents if (parent, [key]) == (name, list(cols))]
+        checks.append(_key_checks(tables, name, list(cols), children))
+    for child, column, parent, key in parents:
+        if list(keys.get(parent, [])) != [key]:
+            checks.append(_key_checks(tables, parent, [key], [(child, column)]).where("check_name = 'parent_exists'"))
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)

@@ -387,8 +387,16 @@ def refresh(
 
 def publish_marts(wh: Warehouse, retries: int = 3, names: Sequence[str] = MARTS) -> list[str]:
     """Rebuild marts from the stored vault tables, replacing each in full."""
-    for name in names:
-        with_retries(lambda n=name: wh.write(n, build_mart(n, wh.read)), retries)
+    with ExitStack() as stack:
+        # All marts join the link and the details; several marts share one shuffle of each.
+        moved = {}
+        if len(names) > 1:
+            for table in PER_TRANSACTION:
+                rows = wh.read(table).drop("account_hash_key", "hashdiff", "record_source")
+                moved[table] = stack.enter_context(shared(rows.repartition("link_hash_key")))
+        for name in names:
+            read = lambda table: moved[table] if table in moved else wh.read(table)
+            with_retries(lambda n=name: wh.write(n, build_mart(n, read)), retries)
     return list(names)
 
 
