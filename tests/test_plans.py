@@ -129,6 +129,12 @@ def test_moved_rows_leave_derivable_keys_behind(spark, sf001):
     assert "md5" in before_the_move and "account_hash_key" not in before_the_move
 
 
+def test_moved_rows_leave_every_hash_key_behind(spark, sf001):
+    plan = _plan(vault.by_transaction(jobs.landing(spark, sf001)))
+    before_the_move = plan[plan.index("Exchange hashpartitioning") :]
+    assert "hash_key" not in before_the_move
+
+
 @pytest.mark.parametrize("build", [vault.hub_customer, vault.hub_account, vault.sat_customer_info])
 def test_ranked_rows_move_without_the_columns_that_break_ties(spark, sf001, build):
     landed = jobs.landing(spark, sf001)

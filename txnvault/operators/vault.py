@@ -62,7 +62,7 @@ def with_hashdiffs(landing: DataFrame) -> DataFrame:
 def by_transaction(landing: DataFrame) -> DataFrame:
     """Landing rows with all rows of a transaction in one partition, so that
     tables that group by transaction need no further shuffle."""
-    return move(landing, lambda rows: rows.repartition("transaction_hash_key"))
+    return move(landing, ["transaction_hash_key"])
 
 
 def ranked_by_transaction(landing: DataFrame) -> DataFrame:
