@@ -8,11 +8,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, frame
-from txnvault.llm.bpe import MergeAutomaton, encode_documents, read_vocabulary
+from txnvault.llm.bpe import BATCH_CHARS, MergeAutomaton, encode_batches, encode_documents, read_vocabulary
 from txnvault.llm.token_shards import WIDE, permute, read_shard, write_shards
 
 
@@ -54,6 +55,15 @@ def test_repeated_letters_merge_from_the_left():
     assert automaton.word_tokens(b"aaaaa") == [256, 256, 97]
 
 
+def test_nothing_is_remembered_after_a_task():
+    automaton = MergeAutomaton({bytes([b]): b for b in range(256)} | {b"aa": 256}, [(b"a", b"a")], {})
+    texts = ["aaaaa b", None, "c" * BATCH_CHARS, "aab"]
+    batches = list(encode_batches(automaton, iter([pa.record_batch([pa.array(range(4)), pa.array(texts)], ["doc_id", "text"])])))
+    assert [text for batch in batches for text in batch.column("decoded").to_pylist()] == ["aaaaa b", "", "c" * BATCH_CHARS, "aab"]
+    assert [batch.num_rows for batch in batches] == [2, 1, 1]
+    assert not automaton.words and not automaton.closed
+
+
 def test_invalid_bytes_decode_to_replacement_characters(folder):
     automaton = MergeAutomaton(*read_vocabulary(f"{folder}/byte_bpe_50k.json"))
     half = automaton.encode("é")[:4] if len(automaton.encode("é")) > 4 else np.array([automaton.arcs[b"\xc3"]], "<u4").tobytes()

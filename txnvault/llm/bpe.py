@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,12 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies split text into words before merging. Letters come first, as most words are of letters.
 WORD_PATTERN = r""" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 
-#: Words and arcs a Python worker remembers; beyond that it starts afresh, so memory stays bounded.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_ARCS = 2_000_000
+#: Words and arcs a Python worker remembers; beyond that, and after each task, it starts afresh, so memory stays bounded.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_ARCS = 300_000
 
 #: Characters of text that are encoded between two output batches.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 ENCODED = "doc_id long, n_tokens long, ids binary, decoded string"
 
@@ -150,6 +151,11 @@ class MergeAutomaton:
             known.clear()
         return ids
 
+    def forget(self) -> None:
+        """Free the memory of remembered words and arcs."""
+        self.words.clear()
+        self.closed.clear()
+
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers. A special token's text becomes that token."""
         if self.special_pattern is None:
@@ -199,16 +205,37 @@ def _compiled(shared: SharedAutomaton) -> MergeAutomaton:
     return MergeAutomaton(*shared.parts.value)
 
 
-def runs_of_text(texts: list[str | None], limit: int = BATCH_CHARS) -> Iterator[slice]:
+def runs_of_text(lengths: list[int], limit: int = BATCH_CHARS) -> Iterator[slice]:
     """Slices of consecutive texts of about ``limit`` characters; a longer text is a slice of its own."""
     start, chars = 0, 0
-    for i, text in enumerate(texts):
-        if chars and chars + len(text or "") > limit:
+    for i, length in enumerate(lengths):
+        if chars and chars + length > limit:
             yield slice(start, i)
             start, chars = i, 0
-        chars += len(text or "")
-    if start < len(texts):
-        yield slice(start, len(texts))
+        chars += length
+    if start < len(lengths):
+        yield slice(start, len(lengths))
+
+
+def encode_batches(automaton: MergeAutomaton, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encode and decode the texts of one task, of which only some are Python strings at a time."""
+    try:
+        for batch in batches:
+            lengths = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist()
+            for run in runs_of_text(lengths):
+                part = batch.slice(run.start, run.stop - run.start)
+                ids = [automaton.encode(text.as_py() or "") for text in part.column(1)]
+                yield pa.record_batch(
+                    [
+                        part.column(0),
+                        pa.array([len(x) // 4 for x in ids], pa.int64()),
+                        pa.array(ids, pa.binary()),
+                        pa.array(map(automaton.decode, ids), pa.string()),
+                    ],
+                    ["doc_id", "n_tokens", "ids", "decoded"],
+                )
+    finally:  # the worker stays for other tasks
+        automaton.forget()
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -222,19 +249,6 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = SharedAutomaton(docs.sparkSession, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.get()
-        for batch in batches:
-            doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for run in runs_of_text(texts):
-                ids = [automaton.encode(text or "") for text in texts[run]]
-                yield pa.record_batch(
-                    [
-                        doc_ids[run.start : run.stop],
-                        pa.array([len(x) // 4 for x in ids], pa.int64()),
-                        pa.array(ids, pa.binary()),
-                        pa.array(map(automaton.decode, ids), pa.string()),
-                    ],
-                    ["doc_id", "n_tokens", "ids", "decoded"],
-                )
+        return encode_batches(shared.get(), batches)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED)
