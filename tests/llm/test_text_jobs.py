@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import SCHEMA, components, documents, frame, words
+from txnvault.llm import forest
 from txnvault.llm.components import connected_components
 from txnvault.llm.host_quality import judge_documents
 from txnvault.llm.language import known_languages, predict_languages, train_languages
@@ -100,6 +101,24 @@ def test_repeated_lines_equal_brute_force(spark):
             assert texts[doc_id] == text
 
 
+def test_large_groups_of_similar_lines_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"word{i}" for i in range(40)]
+    # Made-up variants of one line: most pairs overlap by a little less than the limit.
+    variants = [" ".join(w if rng.random() > 0.05 else f"other{rng.randrange(10**6)}" for w in base) for _ in range(60)]
+    docs = frame(spark, [(i, text, None, None) for i, text in enumerate(variants)])
+    sets = [{text[i : i + 8] for i in range(len(text) - 7)} for text in variants]
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    first = components(range(len(sets)), links)
+    assert 1 < len(set(first.values())) < len(sets)
+    compared = []
+    monkeypatch.setattr(forest, "LARGE", 2)
+    monkeypatch.setattr(forest, "BLOCK", 5)
+    monkeypatch.setattr(forest, "_linked_blocks", lambda *args, make=forest._linked_blocks: compared.append(args) or make(*args))
+    assert {r.doc_id: r.repeats for r in repeated_lines(docs).collect()} == {i: [0] if x != i else [] for i, x in first.items()}
+    assert compared
+
+
 def test_quality_counts_equal_brute_force(spark):
     found = by_id(judge_documents(frame(spark, ROWS)))
     failed = Counter()

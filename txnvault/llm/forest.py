@@ -13,7 +13,8 @@ comparisons, not n * n:
    of longer common prefixes. It is compared with the likeliest of them all.
 2. In the regions whose items are still in different components, every pair from
    different components is compared. So no link that matters for the components
-   is lost to the first round.
+   is lost to the first round. The items of a large region are dealt into blocks,
+   and each pair of blocks is compared at once, in one task.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnvault.llm.components import connected_components
+from txnvault.llm.id_filter import IdFilter
 from txnvault.llm.store import stored
 from txnvault.llm.words import mix
 
@@ -35,6 +38,10 @@ WIDE = 8  #: items from which on a region is also entered more deeply
 DEEPER = (0xFF, 0xFFFFFF, -1)
 #: Hashes in the sketches that sort out the pairs of the second round.
 FINE_HASHES = 1024
+#: Items from which on a region is compared in blocks, and the items and shingles that a block has about.
+LARGE, BLOCK, BLOCK_SHINGLES = 256, 2048, 2_000_000
+#: Bits that a set's shingles are dealt over; each tells whether it got an odd number of them.
+PARITY_BITS = 1024
 
 
 def minhashes(hashes: np.ndarray, starts: np.ndarray, n_hashes: int) -> np.ndarray:
@@ -82,6 +89,18 @@ def sketch_limit(n_hashes: int, similarity: float) -> int:
     return int(n_hashes * p + 4.3 * (n_hashes * p * (1 - p)) ** 0.5)
 
 
+def parities(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For consecutive runs of distinct 64-bit hashes, which of ``PARITY_BITS`` bits get an odd number of them.
+
+    Hashes that two runs share change no bit between them, so at least as many
+    hashes are in only one of the two as they have differing bits.
+    """
+    runs = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
+    bits = runs * PARITY_BITS + (hashes % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(bits, minlength=len(starts) * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(len(starts), PARITY_BITS), axis=1).view(np.uint64)
+
+
 def linked_components(
     items: DataFrame,
     n_hashes: int,
@@ -94,7 +113,7 @@ def linked_components(
 
     Two items are linked if their shingle sets share at least ``percent``
     hundredths of their union. ``items`` has ``id``, ``keys`` (its region in
-    each tree) and ``sketch``. ``contents`` takes the ids that share a region
+    each tree) and ``sketch``; equal rows count as one item. ``contents`` takes the ids that share a region
     with others and returns their ``id`` and ``content``; ``shingles`` turns the
     bytes of a content into its distinct shingles. ``fine_hashes`` is the size
     of the sketches that sort out the pairs of the second round.
@@ -105,11 +124,12 @@ def linked_components(
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         return rows.select("key", *(F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in ("id", "sketch", *more)))
 
-    # The regions that hold more than one item.
-    keys = items.select("id", F.posexplode("keys").alias("tree", "key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("id").alias("n")).where("n > 1")
-    members = keys.join(stored(shared, "regions"), "key").join(items.select("id", "sketch"), "id")
-    members = stored(members, "region-items")
+    # The regions that hold more than one item. Most keys are in one place only, and are dropped where they are read.
+    regions = items.select("id", F.explode("keys").alias("key")).groupBy("key")
+    shared = regions.agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("id").alias("n")).where("first < last").drop("last")
+    shared = stored(shared, "regions")
+    entries = items.select("id", "keys", "sketch").mapInArrow(_entries(IdFilter(shared, "key")), "id long, tree int, key long, sketch array<long>")
+    members = stored(entries.distinct().join(shared, "key"), "region-items")
     full = stored(contents(members.select("id").distinct()), "contents")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -132,15 +152,41 @@ def linked_components(
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     undecided = labelled.join(stored(mixed.select("key"), "mixed-regions"), "key")
     undecided = stored(undecided.groupBy("id", "component").agg(F.collect_list("key").alias("regions")), "undecided")
-    sketches = full.join(undecided.select("id"), "id", "left_semi").mapInArrow(_fine_sketches(shingles, fine_hashes), "id long, sketch array<long>")
+    sketches = full.join(undecided.select("id"), "id", "left_semi").mapInArrow(_fine_sketches(shingles, fine_hashes), "id long, sketch array<long>, size long")
     undecided = stored(undecided.join(sketches, "id").select("*", F.explode("regions").alias("key")), "undecided-items")
+    regions = undecided.groupBy("key").agg(F.count("id").alias("n"), F.sum("size").alias("shingles")).where(F.col("n") > LARGE)
+    n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    large = stored(regions.select("key", n_blocks.alias("n_blocks")), "large-regions")
     apart = (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component"))
     once = F.array_min(F.array_intersect("a_regions", "b_regions")) == F.col("key")  # in one of the regions that both are in
-    pairs = side(undecided, "a", "component", "regions").join(side(undecided, "b", "component", "regions"), "key")
-    more = confirmed(pairs.where(apart & close(128) & close(fine_hashes) & once))
+    small = undecided.join(large, "key", "left_anti")
+    pairs = side(small, "a", "component", "regions").join(side(small, "b", "component", "regions"), "key")
+    more = confirmed(pairs.where(apart & close(min(128, fine_hashes)) & close(fine_hashes) & once))
+
+    block = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
+    blocks = undecided.select("id", "component", "key").join(large, "key").withColumn("block", block).join(full, "id")
+    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    blocks = blocks.select("id", "component", "content", "block", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    more = more.unionByName(blocks.groupBy("key", "low", "high").applyInArrow(_linked_blocks(percent, shingles), "a long, b long"))
     return connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
+def _entries(shared: IdFilter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each key of an item that other items may share."""
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys, sketches = batch.columns
+            flat = keys.flatten()
+            hit = np.flatnonzero(shared.may_have(flat.to_numpy()))
+            items = pc.list_parent_indices(keys).to_numpy()
+            trees = hit - np.searchsorted(items, items[hit])
+            at = pa.array(items[hit])
+            yield pa.record_batch([ids.take(at), pa.array(trees, pa.int32()), flat.take(pa.array(hit)), sketches.take(at)], ["id", "tree", "key", "sketch"])
+
+    return enter
+
+
 #: Shingles that are hashed together.
 RUN_SHINGLES = 50_000
 
@@ -148,15 +194,16 @@ RUN_SHINGLES = 50_000
 def _fine_sketches(shingles: Callable[[np.ndarray], np.ndarray], n_hashes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, waiting, size = [], [], 0
+            found, sizes, waiting, size = [], [], [], 0
             for i, content in enumerate(batch.column(1), 1):
                 waiting.append(shingles(np.frombuffer(content.as_buffer(), np.uint8)))
-                size += len(waiting[-1])
+                sizes.append(len(waiting[-1]))
+                size += sizes[-1]
                 if size >= RUN_SHINGLES or i == batch.num_rows:
-                    starts = np.cumsum([0, *map(len, waiting[:-1])])
-                    found += list(sketch(minhashes(mix(np.concatenate(waiting)), starts, n_hashes)).view(np.int64))
+                    hashes, starts = mix(np.concatenate(waiting)), np.cumsum([0, *map(len, waiting[:-1])])
+                    found += list(sketch(minhashes(hashes, starts, n_hashes)).view(np.int64))
                     waiting, size = [], 0
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "sketch"])
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64())), pa.array(sizes, pa.int64())], ["id", "sketch", "size"])
 
     return make
 
@@ -178,3 +225,41 @@ def _overlapping(percent: int, shingles: Callable[[np.ndarray], np.ndarray]) ->
             yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return keep
+
+
+def _linked_blocks(percent: int, shingles: Callable[[np.ndarray], np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+    """Links between the items of two blocks, or of one, as far as they join different components."""
+
+    def link(items: pa.Table) -> pa.Table:
+        items = items.combine_chunks()
+        ids, components, blocks = (items.column(c).to_numpy() for c in ("id", "component", "block"))
+        sets = [shingles(np.frombuffer(content.as_buffer(), np.uint8)) for content in items.column("content")]
+        sizes = np.array([len(x) for x in sets])
+        starts = np.cumsum(sizes) - sizes
+        found, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        bits = parities(mix(np.concatenate(sets)), starts)
+        components, marked, links = components.copy(), np.zeros(len(found), bool), []
+        high = blocks.max()
+        for i in np.flatnonzero(blocks == blocks.min()):
+            others = (components != components[i]) & (blocks == high)
+            if blocks.min() == high:
+                others[: i + 1] = False
+            others = np.flatnonzero(others)
+            differing = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
+            others = others[differing * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)]
+            if not len(others):
+                continue
+            own = codes[starts[i] : starts[i] + sizes[i]]
+            marked[own] = True
+            ends = np.cumsum(sizes[others])
+            places = np.arange(ends[-1]) + np.repeat(starts[others] - ends + sizes[others], sizes[others])
+            both = np.add.reduceat(marked[codes[places]], ends - sizes[others], dtype=np.int64)
+            marked[own] = False
+            for j in others[100 * both >= percent * (sizes[others] + sizes[i] - both)]:
+                if components[j] != components[i]:
+                    links.append((ids[i], ids[j]))
+                    components[components == components[j]] = components[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return link

@@ -1,7 +1,7 @@
 """Remove lines that repeat another line of the corpus, exactly or nearly.
 
-Equal lines are reduced to one first, by a 64-bit hash, so a line that stands
-in very many documents costs no more than any other. The distinct lines get
+Equal lines count as one, by a 64-bit hash, so a line that stands in very many
+documents is compared no more often than any other. The lines get
 MinHash signatures of their character shingles (eight UTF-8 bytes each) and are
 banded with high recall; pairs are confirmed on their full shingle sets, and
 union-find joins them. Of each component only the first line stays.
@@ -27,7 +27,7 @@ SHINGLE = 8
 #: Eight bands of three hashes: a pair of similarity 0.8 is found 997 times in 1,000, one of 0.9 always.
 N_HASHES, BAND_HASHES = 24, 3
 #: Lines can be long, so the sketches of doubtful ones are shorter than those of documents.
-FINE_HASHES = 256
+FINE_HASHES = 128
 
 
 @dataclass
@@ -75,34 +75,29 @@ def distinct_shingles(line: np.ndarray) -> np.ndarray:
     return found[new]
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lines in read_lines(batch.column(1)):
-            ids = batch.column(0).take(pa.array(lines.texts))
-            yield pa.record_batch([ids, pa.array(lines.numbers, pa.int32()), signed(lines.hashes)], ["doc_id", "number", "line"])
-
-
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line with its place; of equal lines read together, the first has the keys of its bands."""
     n_bands = N_HASHES // BAND_HASHES
     for batch in batches:
         for lines in read_lines(batch.column(1)):
-            sizes = np.maximum(lines.ends - lines.starts - SHINGLE + 1, 0)
-            long = np.flatnonzero(sizes)
-            keys = np.zeros((len(long), n_bands), np.uint64)
+            sizes = lines.ends - lines.starts - SHINGLE + 1
+            banded = np.zeros(len(sizes), bool)  # a short line has no bands
+            banded[np.unique(lines.hashes, return_index=True)[1]] = True
+            banded &= sizes > 0
+            keys = np.zeros((np.count_nonzero(banded), n_bands), np.uint64)
             sketches = np.zeros((len(sizes), 1), np.uint64)
-            if len(long):
-                change = np.zeros(len(lines.data) + 1, np.int8)
-                change[lines.starts[long]] += 1
-                change[lines.starts[long] + sizes[long]] -= 1
-                inside = np.cumsum(change[: len(lines.data) - SHINGLE + 1], dtype=np.int8).astype(bool)
-                starts = np.concatenate([[0], np.cumsum(sizes[long])[:-1]])
-                signature = forest.minhashes(mix(shingles(lines.data)[inside]), starts, N_HASHES)
+            if len(keys):
+                hashes = mix(shingles(lines.data))
+                bounds = np.stack([lines.starts[banded], lines.starts[banded] + sizes[banded]], 1).reshape(-1)
+                bounds = bounds[:-1] if bounds[-1] == len(hashes) else bounds
+                signature = forest.minhashes(hashes, bounds, N_HASHES)[::2]  # every other run lies between two lines
                 keys = forest.region_keys(signature, BAND_HASHES, BAND_HASHES)
-                sketches[long] = forest.sketch(signature)
-            bands = np.concatenate([[0], np.cumsum((sizes > 0) * n_bands)]).astype(np.int32)  # a short line has none
-            columns = [signed(lines.hashes), pa.ListArray.from_arrays(bands, signed(np.ascontiguousarray(keys).reshape(-1)))]
+                sketches[banded] = forest.sketch(signature)
+            bands = np.concatenate([[0], np.cumsum(banded * n_bands)]).astype(np.int32)
+            columns = [batch.column(0).take(pa.array(lines.texts)), pa.array(lines.numbers, pa.int32()), signed(lines.hashes)]
+            columns.append(pa.ListArray.from_arrays(bands, signed(np.ascontiguousarray(keys).reshape(-1))))
             columns.append(pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32), signed(sketches.reshape(-1))))
-            yield pa.record_batch(columns, ["id", "keys", "sketch"])
+            yield pa.record_batch(columns, ["doc_id", "number", "line", "keys", "sketch"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -118,8 +113,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``doc_id`` and ``text`` are ignored. ``doc_id`` must be unique.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signatures = texts.mapInArrow(_signatures, "id long, keys array<long>, sketch array<long>")
-    distinct = stored(signatures.groupBy("id").agg(F.any_value("keys").alias("keys"), F.any_value("sketch").alias("sketch")), "distinct-lines")
+    places = stored(texts.mapInArrow(_read, "doc_id long, number int, line long, keys array<long>, sketch array<long>"), "lines")
+    items = places.select(F.col("line").alias("id"), "keys", "sketch")
+    places = places.select("doc_id", "number", "line")
 
     def contents(ids: DataFrame) -> DataFrame:
         chosen = IdFilter(ids, "id")
@@ -134,9 +130,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         picked = texts.select("text").mapInArrow(pick, "id long, line binary").join(ids, "id", "left_semi")
         return picked.groupBy("id").agg(F.any_value("line").alias("content"))
 
-    linked = forest.linked_components(distinct, N_HASHES, percent, contents, distinct_shingles, FINE_HASHES)
+    linked = forest.linked_components(items, N_HASHES, percent, contents, distinct_shingles, FINE_HASHES)
     components = stored(linked, "line-components")
-    places = stored(texts.mapInArrow(_occurrences, "doc_id long, number int, line long"), "lines")
     place = F.struct("doc_id", "number")
     firsts = places.groupBy("line").agg(F.min(place).alias("first"), F.count("line").alias("n"))
     firsts = firsts.join(components, F.col("line") == F.col("node"), "left").where("n > 1 or component is not null")

@@ -30,9 +30,11 @@ _BASE, _STEP = (int(x) | 1 for x in _random.integers(1, 2**64, 2, np.uint64))
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of a 64-bit number over all bits."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    x = x ^ (x >> np.uint64(32))
+    for _ in range(2):
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= x >> np.uint64(32)
+    return x
 
 
 class Powers:
