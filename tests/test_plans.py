@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txnvault.operators import audit, payments, vault
 from txnvault.plans import jobs
-from txnvault.plans.refresh import high_water_mark, rows_since, shared
+from txnvault.plans.refresh import high_water_mark, rows_since, satellite_tables, shared
 from txnvault.sources.tables import append_raw, read_landing
 
 PLANNED = [
@@ -123,6 +123,25 @@ def test_transaction_tables_need_no_shuffle_of_their_own(spark, sf001, build):
         assert len(re.findall(r"Exchange \w+partitioning", final)) == 1
 
 
+def test_new_details_are_not_moved_to_find_the_known_ones(spark, tmp_path, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with shared(vault.ranked_by_transaction(jobs.landing(spark, sf001))) as rows:
+            with satellite_tables(rows, "sat_transaction_details") as (_, seen):
+                seen.where("hashdiff < '8'").write.parquet(f"{tmp_path}/seen")
+                unknown = seen.where("hashdiff >= '8'").collect()
+            known = spark.read.parquet(f"{tmp_path}/seen")
+            with satellite_tables(rows, "sat_transaction_details", known) as (sat, fresh):
+                assert unknown and Counter(fresh.collect()) == Counter(unknown)
+                assert sat.collect()
+                # From the satellite down to the landing rows, the only move is that of the landing rows.
+                down = _plan(sat).split("== Initial Plan ==")[0]
+                assert len(re.findall(r"Exchange \w+partitioning", down)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_moved_rows_leave_derivable_keys_behind(spark, sf001):
     plan = _plan(vault.by_transaction(jobs.landing(spark, sf001)))
     before_the_move = plan[plan.index("Exchange hashpartitioning") :]

@@ -256,6 +256,11 @@ def _first_seen(landing: DataFrame, name: str, old_seen: DataFrame | None = None
         first = vault.keep_one_by_hash(rows, [parent, "hashdiff"], "first")
     if old_seen is None:
         return first
+    if name in PER_TRANSACTION:
+        # Joined by transaction alone, the new rows stay in their partitions, here and in later groupings.
+        digests = old_seen.groupBy(parent).agg(F.collect_set(F.unhex("hashdiff")).alias("_digests"))
+        known = F.coalesce(F.array_contains("_digests", F.unhex("hashdiff")), F.lit(False))
+        return first.join(digests, parent, "left").where(~known).select(*first.columns)
     fresh = first.join(old_seen.select(parent, "hashdiff"), [parent, "hashdiff"], "left_anti")
     return fresh.select(*first.columns)
 
