@@ -112,6 +112,18 @@ def test_large_vocabularies_get_wide_tokens(spark, tmp_path):
     assert b"".join(tokens[i] for i in ids if i < len(tokens)).decode() == "ÿé the end"
 
 
+def test_the_name_of_the_end_token_is_ordinary_text(spark, folder, tmp_path):
+    text = "é<|endoftext|> and <|endoftext|>"  # made up for the test
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    rank_file = f"{folder}/byte_bpe_50k.tiktoken"
+    (row,) = write_shards(spark.read.parquet(f"{tmp_path}/docs"), f"{tmp_path}/shards", rank_file, 64).collect()
+    (file,) = glob.glob(f"{tmp_path}/shards/shard=0/part*")
+    ids = read_shard(open(file, "rb").read(), 64)[0].tolist()
+    labels = {int(rank): base64.b64decode(label) for label, rank in map(bytes.split, open(rank_file, "rb"))}
+    assert ids.index(50256) == row.n_tokens - 1
+    assert b"".join(labels[i] for i in ids[: row.n_tokens - 1]).decode() == text
+
+
 def test_no_documents_give_no_shard(spark, folder, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert write_shards(docs, f"{tmp_path}/none", f"{folder}/byte_bpe_50k.tiktoken").count() == 0

@@ -27,6 +27,8 @@ from txnvault.llm.words import mix
 
 #: How the byte-level rank files split text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Name of the end token. The encoder needs one; in a document it is ordinary text.
+END_TEXT = "<|endoftext|>"
 #: Tokens have 16 bits, or 32 where the vocabulary needs them.
 NARROW, WIDE = np.dtype("<u2"), np.dtype("<u4")
 ROUNDS = 6
@@ -63,7 +65,8 @@ class Ranks:
 
 @functools.lru_cache(maxsize=1)
 def _encoder(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+    end = {END_TEXT: max(ranks.value.values()) + 1}
+    return tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks.value, special_tokens=end)
 
 
 def _token_runs(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
@@ -71,9 +74,10 @@ def _token_runs(batches: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[tup
     encoder = ranks.encoder()
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
-            tokens = encoder.encode_ordinary(text.as_py() or "")
-            tokens.append(ranks.end)
-            yield doc_id.as_py(), np.array(tokens, ranks.token)
+            tokens = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())  # such text is plain text, too
+            closed = np.full(len(tokens) + 1, ranks.end, ranks.token)
+            closed[:-1] = tokens
+            yield doc_id.as_py(), closed
 
 
 def write_shards(
